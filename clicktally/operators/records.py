@@ -58,16 +58,20 @@ def decode_clicks(records: DataFrame, mode: str = "drop", keep: tuple[str, ...]
     """Typed clicks of the records that decode, with the record columns in ``keep`` first.
 
     ``mode="failfast"`` raises on the first record that does not decode instead
-    of dropping it.
+    of dropping it; ``mode="keep"`` keeps every record, with null click fields
+    for those that do not decode.
     """
     p = click_parts(F.col("record_value"))
     cols = [F.col(k) for k in keep] + [p[k].alias(k) for k in CLICK_FIELDS]
     if mode == "drop":
         return records.where(p["reason"].isNull()).select(*cols)
+    if mode == "keep":
+        valid = p["reason"].isNull()
+        return records.select(*[F.col(k) for k in keep], *[F.when(valid, p[k]).alias(k) for k in CLICK_FIELDS])
     if mode == "failfast":
         where = F.concat_ws(":", F.col("topic_partition").cast("string"), F.col("record_offset").cast("string"))
         return records.where(_fail_on(p["reason"], where)).select(*cols)
-    raise ValueError(f"unknown mode {mode!r}; use 'drop' or 'failfast'")
+    raise ValueError(f"unknown mode {mode!r}; use 'drop', 'keep' or 'failfast'")
 
 
 def click_quarantine(records: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from clicktally.operators import clicks as C
 from clicktally.operators.records import click_quarantine, decode_clicks, encode_clicks
+from clicktally.session import scratch_dir
 from clicktally.sources.tables import read_table
+from clicktally.sources.topic import publish_to_log, read_topic_log
 
 log = logging.getLogger(__name__)
 
@@ -184,6 +186,18 @@ def encode_click_records(spark: SparkSession, folder: str) -> DataFrame:
     return encode_clicks(decode_clicks(_records(spark, folder)))
 
 
+def publish_click_records(spark: SparkSession, folder: str, topic_dir: str | None = None, run_id: str = "clicks") -> DataFrame:
+    """Re-encodes each distinct valid click and publishes it as a keyless record.
+
+    Returns the records the topic folder holds afterwards. A retried run with
+    the same ``run_id`` replaces its records instead of adding them again.
+    """
+    topic_dir = topic_dir or scratch_dir(spark, "click-topic")
+    clicks = C.distinct_valid_clicks(_records(spark, folder), ("event_ms", "city", "area", "user_id", "ad_id"))
+    publish_to_log(encode_clicks(clicks, keep=()), topic_dir, run_id)
+    return read_topic_log(spark, topic_dir)
+
+
 def area_city_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid clicks per area, city and UTC event day, with distinct users and ads."""
     clicks = C.distinct_valid_clicks(_records(spark, folder), ("event_ms", "city", "area", "user_id", "ad_id"))
@@ -376,6 +390,12 @@ SELECT topic_partition, record_offset,
 FROM _valid
 """
 
+PUBLISH_CLICK_RECORDS_SQL = _VALID_CLICKS + """
+SELECT NULL::VARCHAR AS record_key,
+       event_ms::VARCHAR || ',' || city || ',' || area || ',' || user_id::VARCHAR || ',' || ad_id::VARCHAR AS record_value
+FROM clicks
+"""
+
 AREA_CITY_DAILY_CLICKS_SQL = _VALID_CLICKS + """
 SELECT area, city,
        (DATE '1970-01-01' + to_days(((event_ms - ((event_ms % 86400000) + 86400000) % 86400000) // 86400000)::INTEGER))::DATE AS event_day,

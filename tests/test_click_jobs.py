@@ -29,6 +29,7 @@ JOBS = [
     ("click_blacklist_event_time", P.CLICK_BLACKLIST_EVENT_TIME_SQL),
     ("encode_click_records", P.ENCODE_CLICK_RECORDS_SQL),
     ("area_city_daily_clicks", P.AREA_CITY_DAILY_CLICKS_SQL),
+    ("publish_click_records", P.PUBLISH_CLICK_RECORDS_SQL),
 ]
 
 
