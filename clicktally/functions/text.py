@@ -42,7 +42,11 @@ def space_tokens(c: Column | str) -> Column:
 
 
 def parse_signed(c: Column | str, type_name: str) -> Column:
-    """The integer value of a field of sign and ASCII digits that fits ``type_name``, else null."""
+    """The integer value of a field of sign and ASCII digits that fits ``type_name``, else null.
+
+    The pattern check runs first, so ``try_cast`` only sees digit strings and
+    fails (to null) only when the value is out of range.
+    """
     c = _col(c)
     return F.when(c.rlike(SIGNED_DIGITS), c.try_cast(type_name))
 

@@ -27,22 +27,29 @@ BAD_NUMBER = "bad_number"
 
 
 def click_parts(value: Column | str = "record_value") -> dict[str, Column]:
-    """The decoded click fields of a record value and the reason it fails, if it does."""
-    fields = split_fields(value, ",")
-    n = F.coalesce(F.size(fields), F.lit(0))
-    event_ms = parse_signed(F.get(fields, 0), "bigint")
-    user_id = parse_signed(F.get(fields, 3), "int")
-    ad_id = parse_signed(F.get(fields, 4), "int")
-    reason = (
-        F.when(n < 5, F.lit(TOO_FEW_FIELDS))
-        .when(event_ms.isNull() | user_id.isNull() | ad_id.isNull(), F.lit(BAD_NUMBER))
-    )
+    """The decoded click fields of a record value and the reason it fails, if it does.
+
+    One split with a limit of six fields serves the hot path: fields 1, 4 and 5
+    must be non-empty numbers, so at least five fields remain after dropping
+    trailing empty ones exactly when they are present. The full field count is
+    only computed to tell ``too_few_fields`` from ``bad_number`` for records
+    that fail.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    parts = F.split(v, ",", 6)
+    event_ms = parse_signed(F.get(parts, 0), "bigint")
+    user_id = parse_signed(F.get(parts, 3), "int")
+    ad_id = parse_signed(F.get(parts, 4), "int")
+    valid = event_ms.isNotNull() & user_id.isNotNull() & ad_id.isNotNull()
+    n = F.coalesce(F.size(split_fields(v, ",")), F.lit(0))
+    reason = F.when(valid, F.lit(None).cast("string")).when(n < 5, F.lit(TOO_FEW_FIELDS)).otherwise(F.lit(BAD_NUMBER))
     return {
         "event_ms": event_ms,
-        "city": F.get(fields, 1),
-        "area": F.get(fields, 2),
+        "city": F.get(parts, 1),
+        "area": F.get(parts, 2),
         "user_id": user_id,
         "ad_id": ad_id,
+        "valid": valid,
         "reason": reason,
     }
 
@@ -64,10 +71,9 @@ def decode_clicks(records: DataFrame, mode: str = "drop", keep: tuple[str, ...]
     p = click_parts(F.col("record_value"))
     cols = [F.col(k) for k in keep] + [p[k].alias(k) for k in CLICK_FIELDS]
     if mode == "drop":
-        return records.where(p["reason"].isNull()).select(*cols)
+        return records.where(p["valid"]).select(*cols)
     if mode == "keep":
-        valid = p["reason"].isNull()
-        return records.select(*[F.col(k) for k in keep], *[F.when(valid, p[k]).alias(k) for k in CLICK_FIELDS])
+        return records.select(*[F.col(k) for k in keep], *[F.when(p["valid"], p[k]).alias(k) for k in CLICK_FIELDS])
     if mode == "failfast":
         where = F.concat_ws(":", F.col("topic_partition").cast("string"), F.col("record_offset").cast("string"))
         return records.where(_fail_on(p["reason"], where)).select(*cols)
@@ -76,8 +82,9 @@ def decode_clicks(records: DataFrame, mode: str = "drop", keep: tuple[str, ...]
 
 def click_quarantine(records: DataFrame) -> DataFrame:
     """The records that do not decode, unchanged, with the reason."""
-    reason = click_parts(F.col("record_value"))["reason"]
-    return records.where(reason.isNotNull()).select(
+    p = click_parts(F.col("record_value"))
+    reason = p["reason"]
+    return records.where(~p["valid"]).select(
         "topic_partition", "record_offset", "record_value", reason.alias("reason")
     )
 
