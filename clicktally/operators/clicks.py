@@ -119,14 +119,8 @@ def fold_steps(windows: DataFrame, priors: DataFrame, threshold: int = THRESHOLD
     return rows.withColumn("applied", (F.col("run") - F.col("n")) < F.lit(threshold))
 
 
-def fold_totals(windows: DataFrame, priors: DataFrame, threshold: int = THRESHOLD, limit: int | None = None) -> DataFrame:
-    """Totals per key of the stored table or the windows after the threshold fold.
-
-    Columns: user_id, ad_id, prior_cnt, cnt, last_window_end (end of the latest
-    applied window, null if none) and blacklisted_at (end of the applied window
-    whose run first reached the threshold, null if none).
-    """
-    steps = fold_steps(windows, priors, threshold, limit)
+def totals_from_steps(steps: DataFrame, priors: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Per-key totals from ``fold_steps`` output, with the keys of ``priors`` that have no window."""
     applied = F.col("applied")
     per_key = steps.groupBy(*KEYS).agg(
         F.first("prior").alias("_prior"),
@@ -145,6 +139,16 @@ def fold_totals(windows: DataFrame, priors: DataFrame, threshold: int = THRESHOL
     )
 
 
+def fold_totals(windows: DataFrame, priors: DataFrame, threshold: int = THRESHOLD, limit: int | None = None) -> DataFrame:
+    """Totals per key of the stored table or the windows after the threshold fold.
+
+    Columns: user_id, ad_id, prior_cnt, cnt, last_window_end (end of the latest
+    applied window, null if none) and blacklisted_at (end of the applied window
+    whose run first reached the threshold, null if none).
+    """
+    return totals_from_steps(fold_steps(windows, priors, threshold, limit), priors, threshold)
+
+
 def fold_trace(windows: DataFrame, priors: DataFrame, threshold: int = THRESHOLD, limit: int | None = None) -> DataFrame:
     """Every window of every key with n, whether it applied, and the total after it.
 
@@ -152,11 +156,9 @@ def fold_trace(windows: DataFrame, priors: DataFrame, threshold: int = THRESHOLD
     their key's final total by a join on the key, which the adaptive planner
     broadcasts when the per-key table is small and splits when a key is skewed.
     """
-    if limit is None:
-        limit = fold_limit(priors, threshold)
     steps = fold_steps(windows, priors, threshold, limit)
     applied_rows = steps.where("applied").select(*KEYS, "window_end", F.col("run").alias("_run"))
-    totals = fold_totals(windows, priors, threshold, limit).select(*KEYS, F.col("cnt").alias("_final"))
+    totals = totals_from_steps(steps, priors, threshold).select(*KEYS, F.col("cnt").alias("_final"))
     all_w = windows.select(*KEYS, "window_end", F.col("cnt").alias("n"))
     traced = all_w.join(applied_rows, KEYS + ["window_end"], "left").join(totals, KEYS, "left")
     return traced.select(
