@@ -11,10 +11,13 @@ count is 0). It runs three ways:
 * ``typed_mean``: the aggregator's own ``reduce`` on Arrow batches in each
   partition (``mapInPandas``), one buffer row per partition, then ``merge``
   and ``finish`` over those few rows. An empty input still gives one row.
-* ``register_sql_mean``: a pandas aggregate registered by name for SQL. Spark
-  does not merge partial results of Python aggregates, so each group (the
-  whole table when ungrouped) is reduced in one Python worker; use it for
-  groups that fit a worker.
+* ``register_sql_mean``: SQL functions by name. ``<name>(value)`` is a pandas
+  aggregate; Spark does not merge partial results of Python aggregates, so it
+  reduces each group in one Python worker and suits groups that fit a worker.
+  For whole tables, ``<name>_partial(TABLE(...))`` reduces each Arrow batch of
+  the table's first column to one buffer row where the data lies, and
+  ``<name>_merge(total, cnt)`` merges those buffers and finishes:
+  ``SELECT my_avg_merge(total, cnt) FROM my_avg_partial(TABLE(SELECT age FROM person))``.
 """
 
 from __future__ import annotations
@@ -45,13 +48,17 @@ class MeanAggregator:
         return MeanBuffer(0, 0)
 
     @staticmethod
-    def reduce(buf: MeanBuffer, values: pd.Series) -> MeanBuffer:
-        v = values.dropna().to_numpy(dtype=np.int64)
+    def reduce_array(buf: MeanBuffer, v: np.ndarray) -> MeanBuffer:
+        """Adds non-null int64 values."""
         # Exact total without int64 overflow: sum the high and low 32 bits apart.
         high = int((v >> 32).sum())
         low = int((v & 0xFFFFFFFF).sum())
         return MeanBuffer(buf.total + (high << 32) + low, buf.cnt + int(v.size))
 
+    @staticmethod
+    def reduce(buf: MeanBuffer, values: pd.Series) -> MeanBuffer:
+        return MeanAggregator.reduce_array(buf, values.dropna().to_numpy(dtype=np.int64))
+
     @staticmethod
     def merge(a: MeanBuffer, b: MeanBuffer) -> MeanBuffer:
         return MeanBuffer(a.total + b.total, a.cnt + b.cnt)
@@ -93,12 +100,36 @@ def typed_mean(df: DataFrame, value: str, out: str = "avg") -> DataFrame:
 
 
 def register_sql_mean(spark: SparkSession, name: str = "my_avg"):
-    """Registers the aggregator under ``name`` for SQL and returns the function."""
+    """Registers ``name``, ``name_partial`` and ``name_merge`` for SQL; returns the first."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
     agg = MeanAggregator
 
     @F.pandas_udf("double")
     def mean_udaf(values: pd.Series) -> float:
         return agg.finish(agg.reduce(agg.zero(), values))
 
+    @F.arrow_udtf(returnType=BUFFER_SCHEMA)
+    class MeanPartial:
+        def eval(self, batch: pa.RecordBatch):
+            values = pc.drop_null(batch.column(0)).cast(pa.int64()).to_numpy(zero_copy_only=False)
+            buf = agg.reduce_array(agg.zero(), values)
+            yield pa.table(
+                {
+                    "total": pa.array([decimal.Decimal(buf.total)], pa.decimal128(38, 0)),
+                    "cnt": pa.array([buf.cnt], pa.int64()),
+                }
+            )
+
+    @F.pandas_udf("double")
+    def mean_merge(total: pd.Series, cnt: pd.Series) -> float:
+        buf = agg.zero()
+        for t, c in zip(total, cnt):
+            buf = agg.merge(buf, MeanBuffer(int(t), int(c)))
+        return agg.finish(buf)
+
     registered = spark.udf.register(name, mean_udaf)
+    spark.udtf.register(f"{name}_partial", MeanPartial)
+    spark.udf.register(f"{name}_merge", mean_merge)
     return registered

@@ -27,11 +27,17 @@ def global_average_age(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_average_udaf(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean age through the aggregator registered as ``my_avg`` and called from SQL."""
+    """Mean age through the aggregator registered for SQL as ``my_avg``.
+
+    The table-wide form reduces each Arrow batch to a buffer where the data
+    lies and merges only the buffers, instead of sending every age to one
+    Python worker. A scalar subquery gives one row also for an empty table.
+    """
     _people(spark, folder).createOrReplaceTempView(VIEW)
     A.register_sql_mean(spark, "my_avg")
-    # A scalar subquery gives one row also when the view is empty.
-    return spark.sql(f"SELECT (SELECT my_avg(age) FROM {VIEW}) AS avg_age")
+    return spark.sql(
+        f"SELECT (SELECT my_avg_merge(total, cnt) FROM my_avg_partial(TABLE(SELECT age FROM {VIEW}))) AS avg_age"
+    )
 
 
 def people_average_typed(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,6 +169,8 @@ def test_mean_routes(spark):
     for data, want in [(df, 1.5), (empty, None)]:
         data.createOrReplaceTempView("mean_input")
         assert spark.sql("SELECT (SELECT my_avg_test(age) FROM mean_input) AS m").first().m == want
+        two_phase = "SELECT (SELECT my_avg_test_merge(total, cnt) FROM my_avg_test_partial(TABLE(SELECT age FROM mean_input))) AS m"
+        assert spark.sql(two_phase).first().m == want
         assert A.typed_mean(data, "age", "m").collect() == [(want,)]
         _, _, mean = A.mean_columns("age")
         assert data.agg(mean.alias("m")).first().m == want
