@@ -25,9 +25,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(folder)
 
 
+# Most split rows to broadcast when numbering lines (one small row per file split).
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(source_file, line_no, line) for every line of every file under ``folder``."""
-    raw = read_lines(spark, folder).select(
+    """(source_file, line_no, line) for every line of every file under ``folder``.
+
+    The per-split table has at most one row per file plus one per read
+    partition, a bound known before anything runs; below
+    ``MAX_BROADCAST_SPLITS`` it is broadcast so the lines are never shuffled.
+    """
+    lines = read_lines(spark, folder)
+    bound = len(lines.inputFiles()) + lines.rdd.getNumPartitions()
+    raw = lines.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -36,6 +47,8 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     blocks = raw.groupBy("source_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    if bound <= MAX_BROADCAST_SPLITS:
+        blocks = F.broadcast(blocks)
     joined = raw.join(blocks, ["source_file", "_block"])
     line_no = F.col("_before") + (F.col("_id") - F.col("_first")) + F.lit(1)
     return joined.select("source_file", line_no.cast("bigint").alias("line_no"), "line")
