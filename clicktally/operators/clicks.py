@@ -196,33 +196,30 @@ def blacklisted(totals: DataFrame, threshold: int = THRESHOLD, count_col: str =
     return totals.where(F.coalesce(F.col(count_col), F.lit(0)) >= F.lit(threshold))
 
 
-def earlier_max(rows: DataFrame, order_col: str, value_col: str) -> DataFrame:
-    """For each distinct ``order_col`` instant, the largest ``value_col`` of rows strictly earlier.
-
-    A running maximum over a global order, computed as a prefix in three levels
-    (instant within second, second within hour, hour) so that no task sees more
-    than one hour of seconds or one second of instants. Only the last level,
-    one row per hour of the data's span, is ordered in a single task.
-    Returns (``order_col``, earlier_max).
+def mark_late(clicks: DataFrame, lateness_ms: int, time_col: str = "event_ms", order_col: str = "arrival_ts") -> DataFrame:
+    """Adds ``late``: the event time is more than ``lateness_ms`` before the largest
+    event time among clicks that arrived strictly earlier.
+
+    That largest earlier event time is a running maximum over the global
+    arrival order, built in levels: within a click's own second a window
+    ordered by arrival (rows of the same instant excluded), earlier seconds of
+    the same hour from a window over one row per second, and earlier hours from
+    one row per hour, the only level ordered in a single task. The clicks are
+    shuffled once, by second.
     """
-    t = F.col(order_col)
-    inst = rows.groupBy(order_col).agg(F.max(value_col).alias("_m0"))
-    inst = inst.withColumn("_sec", F.expr(f"unix_micros(`{order_col}`) div 1000000"))
-    inst = inst.withColumn("_hour", F.expr("_sec div 3600"))
     before = Window.unboundedPreceding, -1
-    inst = inst.withColumn("_in_sec", F.max("_m0").over(Window.partitionBy("_sec").orderBy(order_col).rowsBetween(*before)))
-    secs = inst.groupBy("_sec", "_hour").agg(F.max("_m0").alias("_m1"))
+    us = F.unix_micros(F.col(order_col))
+    c = clicks.withColumn("_us", us).withColumn("_sec", F.expr("_us div 1000000"))
+    in_sec = F.max(time_col).over(Window.partitionBy("_sec").orderBy("_us").rangeBetween(*before))
+    c = c.withColumn("_in_sec", in_sec)
+    secs = c.groupBy("_sec").agg(F.max(time_col).alias("_m1")).withColumn("_hour", F.expr("_sec div 3600"))
     secs = secs.withColumn("_in_hour", F.max("_m1").over(Window.partitionBy("_hour").orderBy("_sec").rowsBetween(*before)))
     hours = secs.groupBy("_hour").agg(F.max("_m1").alias("_m2"))
     hours = hours.withColumn("_earlier_hours", F.max("_m2").over(Window.orderBy("_hour").rowsBetween(*before)))
-    joined = inst.join(secs.select("_sec", "_in_hour"), "_sec").join(hours.select("_hour", "_earlier_hours"), "_hour")
-    return joined.select(order_col, F.greatest("_in_sec", "_in_hour", "_earlier_hours").alias("earlier_max"))
-
-
-def mark_late(clicks: DataFrame, lateness_ms: int, time_col: str = "event_ms", order_col: str = "arrival_ts") -> DataFrame:
-    """Adds ``late``: the event time is more than ``lateness_ms`` before the largest event
-    time among clicks that arrived strictly earlier."""
-    prefix = earlier_max(clicks, order_col, time_col)
-    marked = clicks.join(prefix, order_col, "left")
-    late = F.coalesce(F.col(time_col) < F.col("earlier_max") - F.lit(lateness_ms), F.lit(False))
-    return marked.withColumn("late", late).drop("earlier_max")
+    prefix = secs.join(hours.select("_hour", "_earlier_hours"), "_hour").select(
+        "_sec", F.greatest("_in_hour", "_earlier_hours").alias("_before_sec")
+    )
+    marked = c.join(prefix, "_sec", "left")
+    earlier = F.greatest(F.col("_in_sec"), F.col("_before_sec"))
+    late = F.coalesce(F.col(time_col) < earlier - F.lit(lateness_ms), F.lit(False))
+    return marked.withColumn("late", late).drop("_us", "_sec", "_in_sec", "_before_sec")
