@@ -402,3 +402,48 @@ SELECT area, city,
        count(*) AS clicks, count(DISTINCT user_id) AS users, count(DISTINCT ad_id) AS ads
 FROM clicks GROUP BY ALL
 """
+
+
+def topic_hourly_quality(spark: SparkSession, folder: str, late_ms: int = LATE_LIMIT_MS) -> DataFrame:
+    """Per topic partition and arrival hour: records held, distinct records, redelivered
+    copies, undecodable records and valid records arriving more than ``late_ms`` late.
+
+    Records are first collapsed to one row per offset with their number of
+    copies, so each later count is a plain partial aggregate.
+    """
+    from clicktally.operators.records import click_parts
+
+    p = click_parts(F.col("record_value"))
+    lag = F.try_subtract(F.unix_millis("arrival_ts"), p["event_ms"])
+    per_record = _records(spark, folder).groupBy(*C.RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("arrival_ts").alias("arrival_ts"),
+        F.first(~p["valid"]).alias("bad"),
+        F.first(p["valid"] & (lag > F.lit(late_ms))).alias("late"),
+    )
+    hour = F.date_trunc("hour", F.col("arrival_ts")).alias("hour_start")
+    agg = per_record.groupBy("topic", "topic_partition", hour).agg(
+        F.sum("copies").alias("records"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.count(F.when(F.col("bad"), F.lit(1))).alias("undecodable"),
+        F.count(F.when(F.col("late"), F.lit(1))).alias("late"),
+    )
+    return agg.select(
+        "topic", "topic_partition", "hour_start", "records", "distinct_records",
+        (F.col("records") - F.col("distinct_records")).alias("redelivered"), "undecodable", "late",
+    )
+
+
+TOPIC_HOURLY_QUALITY_SQL = _VALID_CLICKS + """,
+per AS (
+  SELECT d.topic, d.topic_partition, d.record_offset, count(*) AS copies, any_value(d.arrival_ts) AS arrival_ts,
+         bool_or(v.record_offset IS NULL) AS bad,
+         bool_or(v.record_offset IS NOT NULL AND epoch_ms(d.arrival_ts) - v.event_ms > 600000) AS late
+  FROM _dec d LEFT JOIN (SELECT DISTINCT topic, topic_partition, record_offset, event_ms FROM _valid) v
+    ON d.topic = v.topic AND d.topic_partition = v.topic_partition AND d.record_offset = v.record_offset
+  GROUP BY d.topic, d.topic_partition, d.record_offset)
+SELECT topic, topic_partition, date_trunc('hour', arrival_ts)::TIMESTAMP AS hour_start,
+       sum(copies)::BIGINT AS records, count(*) AS distinct_records, (sum(copies) - count(*))::BIGINT AS redelivered,
+       count(*) FILTER (WHERE bad) AS undecodable, count(*) FILTER (WHERE late) AS late
+FROM per GROUP BY ALL
+"""

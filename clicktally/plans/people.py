@@ -145,3 +145,53 @@ SENSOR_AVERAGE_BY_NAME_SQL = """
 SELECT name, count(*) AS readings, count(temperature) AS temps, avg(temperature) AS avg_temp
 FROM sensor_readings GROUP BY name
 """
+
+
+# Shapes of the sensor time text and how each is read: (name, pattern, datetime format).
+# Times without an offset are read in the session time zone.
+SENSOR_TIME_FORMATS = [
+    ("datetime", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
+    ("slash_minutes", r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$", "yyyy/MM/dd HH:mm"),
+    ("iso_offset", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ssXXX"),
+]
+
+
+def sensor_time_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor reading with its time text read as a timestamp and the shape it had.
+
+    Shapes: ``datetime``, ``slash_minutes``, ``iso_offset``, ``epoch_seconds``
+    (ten digits or fewer), ``empty`` (empty or null) and ``unknown``; a text of a
+    known shape that is no real time (a 13th month) gets a null timestamp.
+    """
+    sensors = read_table(spark, folder, "sensor_readings")
+    t = F.col("time")
+    shape = F.when(t.isNull() | (t == F.lit("")), F.lit("empty"))
+    ts = F.lit(None).cast("timestamp")
+    for name, pattern, fmt in SENSOR_TIME_FORMATS:
+        shape = shape.when(t.rlike(pattern), F.lit(name))
+        ts = F.when(t.rlike(pattern), F.try_to_timestamp(t, F.lit(fmt))).otherwise(ts)
+    epoch = t.rlike(r"^[0-9]{1,10}$")
+    shape = shape.when(epoch, F.lit("epoch_seconds")).otherwise(F.lit("unknown"))
+    ts = F.when(epoch, F.timestamp_seconds(t.cast("bigint"))).otherwise(ts)
+    return sensors.select("name", "time", ts.alias("reading_ts"), shape.alias("time_format"))
+
+
+SENSOR_TIME_PARSED_SQL = """
+SELECT name, time,
+  CASE
+    WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(time, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_full_match(time, '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}') THEN try_strptime(time, '%Y/%m/%d %H:%M')
+    WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}')
+      THEN (try_strptime(time, '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC')
+    WHEN regexp_full_match(time, '[0-9]{1,10}') THEN make_timestamp(time::BIGINT * 1000000)
+  END AS reading_ts,
+  CASE
+    WHEN time IS NULL OR time = '' THEN 'empty'
+    WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN 'datetime'
+    WHEN regexp_full_match(time, '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}') THEN 'slash_minutes'
+    WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}') THEN 'iso_offset'
+    WHEN regexp_full_match(time, '[0-9]{1,10}') THEN 'epoch_seconds'
+    ELSE 'unknown'
+  END AS time_format
+FROM sensor_readings
+"""

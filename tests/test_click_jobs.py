@@ -30,6 +30,7 @@ JOBS = [
     ("encode_click_records", P.ENCODE_CLICK_RECORDS_SQL),
     ("area_city_daily_clicks", P.AREA_CITY_DAILY_CLICKS_SQL),
     ("publish_click_records", P.PUBLISH_CLICK_RECORDS_SQL),
+    ("topic_hourly_quality", P.TOPIC_HOURLY_QUALITY_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ JOBS = [
     (PP, "decode_user_lines", PP.DECODE_USER_LINES_SQL),
     (PP, "user_line_quarantine", PP.USER_LINE_QUARANTINE_SQL),
     (PP, "sensor_average_by_name", PP.SENSOR_AVERAGE_BY_NAME_SQL),
+    (PP, "sensor_time_parsed", PP.SENSOR_TIME_PARSED_SQL),
 ]
 
 
