@@ -170,6 +170,16 @@ def fold_trace(windows: DataFrame, priors: DataFrame, threshold: int = THRESHOLD
     )
 
 
+def split_by_blacklist(clicks: DataFrame, priors: DataFrame, threshold: int = THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """(kept, blacklisted): clicks whose (user, ad) is below the threshold in ``priors``, and the others.
+
+    Both sides are key-only semi and anti joins against the blacklisted keys,
+    which the planner broadcasts when they are few.
+    """
+    black = blacklisted(priors, threshold, "prior").select(*KEYS)
+    return clicks.join(black, KEYS, "left_anti"), clicks.join(black, KEYS, "left_semi")
+
+
 def slot_counts(clicks: DataFrame, slot: str = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:
     """Clicks per (user, ad, slot start) in tumbling slots, partially aggregated."""
     w = F.window(time_col, slot)

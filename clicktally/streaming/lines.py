@@ -42,6 +42,12 @@ def _by_batch_id(out_dir: str, show: int = 0):
     return write
 
 
+def start_console(stream: DataFrame, rows: int = 10, trigger: str = BATCH, output_mode: str = "append") -> StreamingQuery:
+    """Prints the first ``rows`` rows of every micro-batch with Spark's console sink (for watching a job)."""
+    writer = stream.writeStream.format("console").option("numRows", rows).option("truncate", "false").outputMode(output_mode)
+    return writer.trigger(processingTime=trigger).start()
+
+
 def land(stream: DataFrame, path: str, checkpoint: str, trigger: str = BATCH, available_now: bool = False) -> StreamingQuery:
     """Appends every row of ``stream`` to a Parquet folder, exactly once across restarts."""
     writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append")

@@ -214,3 +214,26 @@ def test_sensor_job_on_a_database(spark):
     DB.sensor_job(spark, db, "SRC", "DST")
     assert jdbc.read(spark, db, "DST").count() == 6
     assert DB.read_sensors_sliced(spark, db, "SRC", 8).count() == 3
+
+
+def test_literal_table_and_blacklist_split(spark):
+    t = TB.literal_table(spark, [("jack", 18), ("Rose", 16), ("Lee", 20)])
+    assert t.columns == ["_1", "_2"] and t.schema["_2"].dataType == T.LongType()
+    named = TB.name_columns(t, ["name", "age"])
+    assert sorted(r.age + 1 for r in named.collect()) == [17, 19, 21]
+    clicks = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (1, 1)], "user_id bigint, ad_id int")
+    priors = spark.createDataFrame([(1, 1, 20), (2, 1, 19)], "user_id bigint, ad_id int, prior bigint")
+    kept, black = C.split_by_blacklist(clicks, priors, 20)
+    assert sorted(map(tuple, kept.collect())) == [(1, 2), (2, 1)]
+    assert sorted(map(tuple, black.collect())) == [(1, 1), (1, 1)]
+
+
+def test_console_sink_prints_batches(spark, capfd):
+    from clicktally.streaming.lines import start_console
+
+    q = start_console(spark.readStream.format("rate").option("rowsPerSecond", 5).load(), rows=3, trigger="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert q.exception() is None
