@@ -99,8 +99,30 @@ def load_json_people(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON Lines under ``folder`` with the schema Spark infers from the data."""
-    return spark.read.option("recursiveFileLookup", "true").option("lineSep", LINE_SEP).json(folder)
+    """JSON Lines under ``folder`` with the schema Spark infers from the data.
+
+    JSON keys are exact, but Spark columns resolve without case, so keys that
+    differ only by case (``Age`` beside ``age``) cannot both be columns. The
+    schema is inferred with case-sensitive names (the setting is restored
+    afterwards); of names that differ only by case, the lower-case spelling (or
+    else the first) is kept, and the files are read with that schema, so each
+    column holds exactly its own key. Lines that are not JSON land in
+    ``_corrupt_record``.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", LINE_SEP)
+    key = "spark.sql.caseSensitive"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        inferred = reader.json(folder).schema
+    finally:
+        spark.conf.set(key, before)
+    keeper: dict[str, str] = {}
+    for f in inferred.fields:
+        if f.name.lower() not in keeper or f.name == f.name.lower():
+            keeper[f.name.lower()] = f.name
+    schema = T.StructType([f for f in inferred.fields if keeper[f.name.lower()] == f.name])
+    return reader.schema(schema).json(folder)
 
 
 # CSV ----------------------------------------------------------------------
