@@ -49,8 +49,3 @@ def parse_signed(c: Column | str, type_name: str) -> Column:
     """
     c = _col(c)
     return F.when(c.rlike(SIGNED_DIGITS), c.try_cast(type_name))
-
-
-def is_signed(c: Column | str, type_name: str) -> Column:
-    """True when ``parse_signed`` would give a value."""
-    return F.coalesce(parse_signed(c, type_name).isNotNull(), F.lit(False))

@@ -421,7 +421,8 @@ def topic_hourly_quality(spark: SparkSession, folder: str, late_ms: int = LATE_L
         F.first(~p["valid"]).alias("bad"),
         F.first(p["valid"] & (lag > F.lit(late_ms))).alias("late"),
     )
-    hour = F.date_trunc("hour", F.col("arrival_ts")).alias("hour_start")
+    # Hours since the epoch, whatever the session time zone.
+    hour = F.timestamp_micros(F.expr("unix_micros(arrival_ts) - pmod(unix_micros(arrival_ts), 3600000000)")).alias("hour_start")
     agg = per_record.groupBy("topic", "topic_partition", hour).agg(
         F.sum("copies").alias("records"),
         F.count(F.lit(1)).alias("distinct_records"),

@@ -147,12 +147,12 @@ FROM sensor_readings GROUP BY name
 """
 
 
-# Shapes of the sensor time text and how each is read: (name, pattern, datetime format).
-# Times without an offset are read in the session time zone.
+# Shapes of the sensor time text and how each is read: (name, pattern, datetime format,
+# suffix appended before parsing). Times without an offset are read as UTC.
 SENSOR_TIME_FORMATS = [
-    ("datetime", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
-    ("slash_minutes", r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$", "yyyy/MM/dd HH:mm"),
-    ("iso_offset", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ssXXX"),
+    ("datetime", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ssXXX", "+00:00"),
+    ("slash_minutes", r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$", "yyyy/MM/dd HH:mmXXX", "+00:00"),
+    ("iso_offset", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ssXXX", ""),
 ]
 
 
@@ -167,9 +167,9 @@ def sensor_time_parsed(spark: SparkSession, folder: str) -> DataFrame:
     t = F.col("time")
     shape = F.when(t.isNull() | (t == F.lit("")), F.lit("empty"))
     ts = F.lit(None).cast("timestamp")
-    for name, pattern, fmt in SENSOR_TIME_FORMATS:
+    for name, pattern, fmt, suffix in SENSOR_TIME_FORMATS:
         shape = shape.when(t.rlike(pattern), F.lit(name))
-        ts = F.when(t.rlike(pattern), F.try_to_timestamp(t, F.lit(fmt))).otherwise(ts)
+        ts = F.when(t.rlike(pattern), F.try_to_timestamp(F.concat(t, F.lit(suffix)), F.lit(fmt))).otherwise(ts)
     epoch = t.rlike(r"^[0-9]{1,10}$")
     shape = shape.when(epoch, F.lit("epoch_seconds")).otherwise(F.lit("unknown"))
     ts = F.when(epoch, F.timestamp_seconds(t.cast("bigint"))).otherwise(ts)

@@ -59,10 +59,6 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 PERSON_FIELDS = (("name", "string"), ("age", "bigint"))
 
 
-def _json_kind(v):
-    return F.schema_of_variant(v)
-
-
 def parse_json_objects(lines: DataFrame, fields=PERSON_FIELDS, line_col: str = "line") -> DataFrame:
     """Parses each non-blank line as one JSON object and extracts typed fields.
 
@@ -78,14 +74,14 @@ def parse_json_objects(lines: DataFrame, fields=PERSON_FIELDS, line_col: str = "
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     obj = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
-    ok = F.coalesce(obj.isNotNull() & second.isNull() & _json_kind(obj).startswith("OBJECT"), F.lit(False))
+    ok = F.coalesce(obj.isNotNull() & second.isNull() & F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
     cols = [F.col(c) for c in lines.columns]
     out = kept.select(*cols, ok.alias("_ok"), obj.alias("_obj"))
     picks = []
     for name, typ in fields:
         v = F.try_variant_get(F.col("_obj"), f"$.{name}", "variant")
         want = {"string": "STRING", "bigint": "BIGINT"}[typ]
-        picks.append(F.when(_json_kind(v) == F.lit(want), F.try_variant_get(v, "$", typ)).alias(name))
+        picks.append(F.when(F.schema_of_variant(v) == F.lit(want), F.try_variant_get(v, "$", typ)).alias(name))
     return out.select(*cols, "_ok", *picks)
 
 

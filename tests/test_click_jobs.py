@@ -39,3 +39,22 @@ JOBS = [
 def test_job_matches_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same(getattr(P, name)(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd, zone):
+    from clicktally.plans import people as PP
+
+    jobs = [
+        (P.topic_hourly_quality, P.TOPIC_HOURLY_QUALITY_SQL),
+        (P.area_city_daily_clicks, P.AREA_CITY_DAILY_CLICKS_SQL),
+        (PP.sensor_time_parsed, PP.SENSOR_TIME_PARSED_SQL),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        frames = [(job(spark, odd), sql) for job, sql in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for df, sql in frames:
+        assert_same(df, odd, sql)
