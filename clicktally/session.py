@@ -54,3 +54,40 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+    """SQL settings sized for jobs reading about ``input_bytes``.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input
+    (at least 200, at most ``max_partitions``) and the adaptive planner merges
+    small ones after measuring them; file splits are half that size, so a scan
+    task's decoded rows fit in memory; skewed join partitions are split, and
+    only sides measured under 64 MiB are broadcast.
+    """
+    parts = min(max(200, -(-input_bytes // partition_bytes)), max_partitions)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
+# State for the streaming jobs (deduplication, window counts) kept in RocksDB
+# on local disk, so it can grow past executor memory.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Sets runtime SQL settings on the session (stream settings before the stream starts)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -237,3 +237,13 @@ def test_console_sink_prints_batches(spark, capfd):
     finally:
         q.stop()
     assert q.exception() is None
+
+
+def test_scale_settings():
+    from clicktally.session import scale_settings
+
+    small = scale_settings(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    huge = scale_settings(100 << 40)
+    assert huge["spark.sql.shuffle.partitions"] == "100000"
+    assert int(scale_settings(1 << 40)["spark.sql.shuffle.partitions"]) == 4096
