@@ -259,11 +259,12 @@ s AS (
   FROM w LEFT JOIN pri p ON w.user_id = p.user_id AND w.ad_id = p.ad_id),
 k AS (
   SELECT user_id, ad_id, max(run) FILTER (WHERE run - n < 20) AS cnt,
-         min(we) FILTER (WHERE run - n < 20 AND run >= 20) AS hit_we
+         min(we) FILTER (WHERE run - n < 20 AND run >= 20) AS hit_we,
+         max(we) FILTER (WHERE run - n < 20) AS last_we
   FROM s GROUP BY user_id, ad_id),
 t AS (
   SELECT coalesce(k.user_id, p.user_id) AS user_id, coalesce(k.ad_id, p.ad_id) AS ad_id,
-         coalesce(p.prior, 0)::BIGINT AS prior_cnt, coalesce(k.cnt, p.prior, 0)::BIGINT AS cnt, k.hit_we
+         coalesce(p.prior, 0)::BIGINT AS prior_cnt, coalesce(k.cnt, p.prior, 0)::BIGINT AS cnt, k.hit_we, k.last_we
   FROM k FULL JOIN pri p ON k.user_id = p.user_id AND k.ad_id = p.ad_id)
 """
 
@@ -312,6 +313,10 @@ CLICK_BLACKLIST_BATCH_SQL = _VALID_CLICKS + _SLIDING + _FOLD + """
 SELECT user_id, ad_id, cnt FROM t
 """
 
+CLICK_BLACKLIST_STREAM_SQL = _VALID_CLICKS + _SLIDING + _FOLD + """
+SELECT user_id, ad_id, cnt, make_timestamp(last_we) AS last_window_end FROM t
+"""
+
 CLICK_BLACKLIST_TUMBLING_SQL = _VALID_CLICKS + """,
 w AS (
   SELECT user_id, ad_id, (epoch_us(arrival_ts) // 10000000) * 10000000 + 10000000 AS we, count(*) AS n
