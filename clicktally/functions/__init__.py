@@ -1,0 +1 @@
+"""Column expressions shared by many jobs: splitting text fields and parsing integers."""
