@@ -9,9 +9,11 @@ kept exactly as written.
 User lines are ``name age`` split on single spaces; a line decodes when it has at
 least two tokens, which are kept as text even when empty.
 
-Each decoder has three modes: ``"drop"`` keeps only the rows that decode,
-``"failfast"`` stops the job on the first row that does not, and the matching
-``*_quarantine`` function lists the rows that do not, with the reason.
+Each decoder has a ``"drop"`` mode that keeps only the rows that decode and a
+``"failfast"`` mode that stops the job on the first row that does not; click
+decoding also has ``"keep"``, which keeps every row with null fields where it
+fails. The matching ``*_quarantine`` function lists the rows that do not
+decode, with the reason.
 """
 
 from __future__ import annotations
