@@ -247,3 +247,58 @@ def test_scale_settings():
     huge = scale_settings(100 << 40)
     assert huge["spark.sql.shuffle.partitions"] == "100000"
     assert int(scale_settings(1 << 40)["spark.sql.shuffle.partitions"]) == 4096
+
+
+def _decode_by_the_rule(value):
+    """The click decoding rule written out plainly: split on every comma, drop trailing empty fields."""
+    import re
+
+    fields = value.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if len(fields) < 5:
+        return "too_few_fields"
+
+    def num(s, bits):
+        if not re.fullmatch(r"[+-]?[0-9]+", s):
+            return None
+        v = int(s)
+        return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+    e, u, a = num(fields[0], 64), num(fields[3], 32), num(fields[4], 32)
+    if e is None or u is None or a is None:
+        return "bad_number"
+    return (e, fields[1], fields[2], u, a)
+
+
+def test_decode_matches_the_rule_on_random_values(spark):
+    rng = random.Random(11)
+    pieces = ["", "0", "7", "-3", "+12", "2147483647", "2147483648", "-2147483649", "99999999999999999999",
+              "9223372036854775807", "9223372036854775808", " 1", "1 ", "a", "x y", "\r", "1\r", "\t", '"', "é", "北京"]
+    values = []
+    for _ in range(3000):
+        values.append(",".join(rng.choice(pieces) for _ in range(rng.randint(0, 8))) + rng.choice(["", "", ",", ",,", "\r"]))
+    df = records(spark, values)
+    good = {r.record_offset: (r.event_ms, r.city, r.area, r.user_id, r.ad_id) for r in decode_clicks(df).collect()}
+    bad = {r.record_offset: r.reason for r in click_quarantine(df).collect()}
+    for i, v in enumerate(values):
+        want = _decode_by_the_rule(v)
+        got = good.get(i, bad.get(i))
+        assert got == want, (v, got, want)
+        assert (i in good) != (i in bad)
+
+
+def test_tokens_match_the_rule_on_random_lines(spark):
+    rng = random.Random(5)
+    pieces = ["a", "B", " ", "  ", "\t", "é", "é", "ﬁ", ",", "😀", ""]
+    lines = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 9))) for _ in range(2000)]
+
+    def rule(line):
+        if line == "":
+            return [""]
+        kept = line.rstrip(" ")
+        return [] if kept == "" else kept.split(" ")
+
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
+    got = {r.i: r.t for r in df.select("i", space_tokens("line").alias("t")).collect()}
+    assert all(got[i] == rule(l) for i, l in enumerate(lines))
