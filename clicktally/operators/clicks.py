@@ -219,10 +219,11 @@ def mark_late(clicks: DataFrame, lateness_ms: int, time_col: str = "event_ms", o
     """
     before = Window.unboundedPreceding, -1
     us = F.unix_micros(F.col(order_col))
-    c = clicks.withColumn("_us", us).withColumn("_sec", F.expr("_us div 1000000"))
+    base = clicks.withColumn("_us", us).withColumn("_sec", F.expr("_us div 1000000"))
     in_sec = F.max(time_col).over(Window.partitionBy("_sec").orderBy("_us").rangeBetween(*before))
-    c = c.withColumn("_in_sec", in_sec)
-    secs = c.groupBy("_sec").agg(F.max(time_col).alias("_m1")).withColumn("_hour", F.expr("_sec div 3600"))
+    c = base.withColumn("_in_sec", in_sec)
+    # One row per second, aggregated before its (small) shuffle.
+    secs = base.groupBy("_sec").agg(F.max(time_col).alias("_m1")).withColumn("_hour", F.expr("_sec div 3600"))
     secs = secs.withColumn("_in_hour", F.max("_m1").over(Window.partitionBy("_hour").orderBy("_sec").rowsBetween(*before)))
     hours = secs.groupBy("_hour").agg(F.max("_m1").alias("_m2"))
     hours = hours.withColumn("_earlier_hours", F.max("_m2").over(Window.orderBy("_hour").rowsBetween(*before)))
