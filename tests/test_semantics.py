@@ -302,3 +302,18 @@ def test_tokens_match_the_rule_on_random_lines(spark):
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
     got = {r.i: r.t for r in df.select("i", space_tokens("line").alias("t")).collect()}
     assert all(got[i] == rule(l) for i, l in enumerate(lines))
+
+
+def test_merge_statements_per_dialect():
+    cols = ["user_id", "ad_id", "cnt"]
+    ansi = jdbc.merge_statement(jdbc.Database("jdbc:x"), "T", "S", ["user_id", "ad_id"], cols)
+    assert ansi == (
+        'MERGE INTO T t USING S s ON t."user_id" = s."user_id" AND t."ad_id" = s."ad_id" '
+        'WHEN MATCHED THEN UPDATE SET "cnt" = s."cnt" '
+        'WHEN NOT MATCHED THEN INSERT ("user_id", "ad_id", "cnt") VALUES (s."user_id", s."ad_id", s."cnt")'
+    )
+    mysql = jdbc.merge_statement(jdbc.Database("jdbc:mysql://h/db", dialect="mysql"), "T", "S", ["user_id", "ad_id"], cols)
+    assert mysql == (
+        "INSERT INTO T (`user_id`, `ad_id`, `cnt`) SELECT `user_id`, `ad_id`, `cnt` FROM S "
+        "ON DUPLICATE KEY UPDATE `cnt` = VALUES(`cnt`)"
+    )
