@@ -231,12 +231,15 @@ def test_literal_table_and_blacklist_split(spark):
 def test_console_sink_prints_batches(spark, capfd):
     from clicktally.streaming.lines import start_console
 
+    # The rate source never ends, so the query runs for a few seconds and is stopped.
     q = start_console(spark.readStream.format("rate").option("rowsPerSecond", 5).load(), rows=3, trigger="1 second")
     try:
-        q.processAllAvailable()
+        q.awaitTermination(6)
+        progress = q.recentProgress
     finally:
         q.stop()
     assert q.exception() is None
+    assert any(p["numInputRows"] > 0 for p in progress)
 
 
 def test_scale_settings():
