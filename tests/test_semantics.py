@@ -228,7 +228,7 @@ def test_literal_table_and_blacklist_split(spark):
     assert sorted(map(tuple, black.collect())) == [(1, 1), (1, 1)]
 
 
-def test_console_sink_prints_batches(spark, capfd):
+def test_console_sink_prints_batches(spark):
     from clicktally.streaming.lines import start_console
 
     # The rate source never ends, so the query runs for a few seconds and is stopped.
