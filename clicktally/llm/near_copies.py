@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from clicktally.llm.tokens import mix, shingle_hashes, shingle_sets, slices, wor
 SHINGLE_WORDS, PERCENT = 5, 80
 #: Shingles are counted in so many places, by the leading bits of their hash.
 COUNT_BITS = 20
+#: Stands for a missing ``doc_id`` in the filter of documents.
+NO_ID = -(1 << 62)
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
@@ -73,7 +76,7 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 order = np.lexsort((rank, owners))
                 place, enough = np.arange(len(owners)) - firsts[:-1][owners], -(-PERCENT * sizes // 100)
                 short = place <= (sizes - enough)[owners]
-                cost = np.bincount(owners[short], np.maximum(often[order][short] - 1.5, 0), len(sizes))
+                cost = np.bincount(owners[short], np.maximum(often[order][short] - 2, 0), len(sizes))
                 more = np.minimum(1 + np.log2(1 + cost).astype(np.int64), np.maximum(enough, 1))
                 use = place < (sizes - enough + more)[owners]
                 ends = np.searchsorted(owners[use], np.arange(len(sizes) + 1)).astype(np.int32)
@@ -85,25 +88,22 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def wanted_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """The whole sets whose ids are in the filter: ``id`` and ``shingles``, their hashes in rising order, once for each id."""
+    """The whole sets of the documents in the filter: ``id`` and ``shingles``, their hashes in rising order, once for each id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
         for batch in batches:
-            for piece in slices(batch):
+            found = maybe_in(wanted, np.asarray(pc.fill_null(batch["doc_id"], NO_ID)).view(np.uint64))
+            for piece in slices(batch.take(pa.array(found))):
                 shingles, firsts = shingle_sets(piece["text"], SHINGLE_WORDS)
-                ids = _set_ids(shingles, firsts)
-                new = {int(ids[i]): i for i in maybe_in(wanted, ids) if int(ids[i]) not in sent}
-                sent |= set(new)
-                sets = [shingles[firsts[i] : firsts[i + 1]].tobytes() for i in new.values()]
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(list(new), np.uint64).view(np.int64)), pa.array(sets, pa.binary())], ["id", "shingles"])
+                sets = [shingles[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, firsts).view(np.int64)), pa.array(sets, pa.binary())], ["id", "shingles"])
 
-    rows = docs.selectExpr("cast(text as string) text").mapInArrow(cut, "id long, shingles binary")
+    rows = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(cut, "id long, shingles binary")
     return rows.groupBy("id").agg(F.first("shingles").alias("shingles"))
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose whole sets are similar."""
+def similar(pairs: DataFrame, docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of the pairs of ids (``a``, ``b``) whose whole sets are similar. ``known`` names a document, ``first``, for each id."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,8 +114,11 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
+    pairs = saved(pairs.select("a", "b"), "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = saved(wanted_sets(docs, filter_of(known.join(ids, "id").select(F.coalesce("first", F.lit(NO_ID)).alias("first")), "first")), "sets")
     of = lambda pair, name: sets.select(F.col("id").alias(pair), F.col("shingles").alias(name))
-    return pairs.select("a", "b").join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
+    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
 
 def _needed(size_a: Column, size_b: Column, more_a: Column, more_b: Column) -> Column:
@@ -156,31 +159,34 @@ def find_groups(docs: DataFrame) -> DataFrame:
     null where it has none.
     """
     texts = saved(prefixes(docs, shingle_counts(docs)), "prefixes")
-    rows = texts.where("size > 0").select(F.explode("prefix").alias("shingle"), "id", "size", "more", "cost").distinct()
+    sized = texts.where("size > 0")
+    known = saved(sized.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("size").alias("size"), F.max("more").alias("more")), "known-sets")
+    one = known.select(F.col("id").alias("of"), "first")
+    rows = sized.join(one, (sized.id == one.of) & sized.doc_id.eqNullSafe(one["first"])).select(F.explode("prefix").alias("shingle"), "id", "cost")
     typical = Window.partitionBy("shingle").orderBy(F.desc("cost"), "id")
     rows = rows.withColumns({"leader": F.first("id").over(typical), "before": F.lag("id").over(typical), "after": F.lead("id").over(typical)})
-    shared = saved(rows.where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after"), "shared-shingles")
-    sets = saved(wanted_sets(docs, filter_of(shared, "id")), "sets")
+    shared = saved(rows.where("before != id OR after != id").select("shingle", "id", "leader").distinct(), "shared-shingles")
 
-    best = shared.where("leader != id").groupBy("id", "leader").count()
-    best = best.groupBy(F.col("id").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
-    near = saved(similar(best, sets), "leader-links")
+    info = lambda side: known.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("more").alias(f"more_{side}"))
+    needed = _needed(F.col("size_a"), F.col("size_b"), F.col("more_a"), F.col("more_b"))
+    best = shared.where("leader != id").groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).count().join(info("a"), "a").join(info("b"), "b")
+    best = best.where(2 * F.col("count") >= needed).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    near = saved(similar(best, docs, known), "leader-links")
     step = near.select(F.col("a").alias("from"), F.col("b").alias("to"))
     label = near.select(F.col("a").alias("id"), F.col("b").alias("label"))
     for _ in range(3):  # a leader may have a leader
         label = label.join(step, label.label == step["from"], "left").select("id", F.coalesce("to", "label").alias("label"))
 
-    held = shared.groupBy("id").agg(F.count("*").alias("held"))
-    known = shared.join(held, "id").join(saved(label, "labels"), "id", "left").withColumn("label", F.coalesce("label", "id")).drop("leader", "cost")
-    open_ = known.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("shingle")
-    known = saved(known.join(open_, "shingle", "left_semi"), "open-shingles")
-    a, b = (known.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "more", "label", "held"))) for side in "ab")
-    needed = _needed(F.col("size_a"), F.col("size_b"), F.col("more_a"), F.col("more_b"))
+    held = shared.groupBy("id").agg(F.count("*").alias("held")).join(saved(label, "labels"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    left = shared.select("shingle", "id").join(held.join(known.drop("first"), "id"), "id")
+    open_ = left.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("shingle")
+    left = saved(left.join(open_, "shingle", "left_semi"), "open-shingles")
+    a, b = (left.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "more", "label", "held"))) for side in "ab")
     pairs = a.join(b, (a.shingle == b.shingle) & (F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b")) & (F.least("held_a", "held_b") >= needed))
     pairs = pairs.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("common"), F.first(needed).alias("needed")).where("common >= needed")
-    links = near.unionByName(similar(pairs, sets))
+    links = near.unionByName(similar(pairs, docs, known))
 
-    groups = texts.where("size > 0").groupBy("id").agg(F.min("doc_id").alias("first")).join(components(links), "id", "left")
+    groups = known.join(components(links), "id", "left")
     groups = saved(groups.select("id", F.coalesce("root", "id").alias("root"), "first"), "groups")
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     named = saved(groups.join(smallest, "root").select(F.col("id").alias("of"), "component_id"), "named-groups")
