@@ -131,6 +131,11 @@ def _needed(size_a: Column, size_b: Column, more_a: Column, more_b: Column) -> C
     return F.greatest(F.least(more_a, more_b), overlap - F.greatest(rest(size_a, more_a), rest(size_b, more_b)))
 
 
+def _fit(size_a: Column, size_b: Column) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return 100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b)
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: ``id``, ``root``.
 
@@ -170,7 +175,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
     info = lambda side: known.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("more").alias(f"more_{side}"))
     needed = _needed(F.col("size_a"), F.col("size_b"), F.col("more_a"), F.col("more_b"))
     best = shared.where("leader != id").groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).count().join(info("a"), "a").join(info("b"), "b")
-    best = best.where(2 * F.col("count") >= needed).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    fit = _fit(F.col("size_a"), F.col("size_b"))
+    best = best.where(fit & (2 * F.col("count") >= needed)).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     near = saved(similar(best, docs, known), "leader-links")
     step = near.select(F.col("a").alias("from"), F.col("b").alias("to"))
     label = near.select(F.col("a").alias("id"), F.col("b").alias("label"))
@@ -182,7 +188,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     open_ = left.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("shingle")
     left = saved(left.join(open_, "shingle", "left_semi"), "open-shingles")
     a, b = (left.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "more", "label", "held"))) for side in "ab")
-    pairs = a.join(b, (a.shingle == b.shingle) & (F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b")) & (F.least("held_a", "held_b") >= needed))
+    pairs = a.join(b, (a.shingle == b.shingle) & (F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b")) & fit & (F.least("held_a", "held_b") >= needed))
     pairs = pairs.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("common"), F.first(needed).alias("needed")).where("common >= needed")
     links = near.unionByName(similar(pairs, docs, known))
 
