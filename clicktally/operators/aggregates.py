@@ -87,7 +87,8 @@ def typed_mean(df: DataFrame, value: str, out: str = "avg") -> DataFrame:
             buf = agg.reduce(buf, pdf[value])
         yield pd.DataFrame({"total": [decimal.Decimal(buf.total)], "cnt": [buf.cnt]})
 
-    buffers = df.select(value).mapInPandas(partial, BUFFER_SCHEMA)
+    # Without nulls the ages reach pandas as integers, not as rounded floats.
+    buffers = df.select(value).where(F.col(value).isNotNull()).mapInPandas(partial, BUFFER_SCHEMA)
     zero = df.sparkSession.range(1).select(F.lit(0).cast("decimal(38,0)").alias("total"), F.lit(0).cast("bigint").alias("cnt"))
 
     def final(pdf: pd.DataFrame) -> pd.DataFrame:

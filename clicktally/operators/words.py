@@ -58,9 +58,10 @@ def approx_distinct_tokens(lines: DataFrame, group_col: str, line_col: str = "li
     Each group keeps a mergeable HLL sketch (exact while a group holds few
     distinct tokens, about 1% error at lg_k 14); the overall estimate is the
     union of the group sketches, so the lines are read and aggregated once.
+    Words go in as hashes, because sketches of text skip the empty token.
     """
     words = lines.select(group_col, F.explode(space_tokens(line_col)).alias("word"))
-    sketches = words.groupBy(group_col).agg(F.hll_sketch_agg("word", lg_k).alias("_s")).cache()
+    sketches = words.groupBy(group_col).agg(F.hll_sketch_agg(F.xxhash64("word"), lg_k).alias("_s")).cache()
     per_group = sketches.select(group_col, F.hll_sketch_estimate("_s").alias("words"))
     overall = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("_s")).alias("words")).select(
         F.lit(None).cast(lines.schema[group_col].dataType).alias(group_col), "words"

@@ -201,7 +201,7 @@ def publish_click_records(spark: SparkSession, folder: str, topic_dir: str | Non
 def area_city_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid clicks per area, city and UTC event day, with distinct users and ads."""
     clicks = C.distinct_valid_clicks(_records(spark, folder), ("event_ms", "city", "area", "user_id", "ad_id"))
-    days = F.expr("(event_ms - pmod(event_ms, 86400000)) div 86400000")
+    days = F.expr("event_ms div 86400000 - if(event_ms % 86400000 < 0, 1, 0)")
     day = F.date_from_unix_date(days.try_cast("int"))
     return clicks.groupBy("area", "city", day.alias("event_day")).agg(
         F.count(F.lit(1)).alias("clicks"),

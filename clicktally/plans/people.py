@@ -23,20 +23,20 @@ def _people(spark: SparkSession, folder: str) -> DataFrame:
 
 def global_average_age(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of the non-null ages, one row even for an empty table."""
-    return _people(spark, folder).agg(F.avg("age").cast("double").alias("avg_age"))
+    return _people(spark, folder).agg(A.mean_columns("age")[2].alias("avg_age"))
 
 
 def people_average_udaf(spark: SparkSession, folder: str) -> DataFrame:
     """Mean age through the aggregator registered for SQL as ``my_avg``.
 
     The table-wide form reduces each Arrow batch to a buffer where the data
-    lies and merges only the buffers, instead of sending every age to one
-    Python worker. A scalar subquery gives one row also for an empty table.
+    lies. Spark sums the buffers, and a Python worker finishes the one that is left. A scalar subquery gives one row also for an empty table.
     """
     _people(spark, folder).createOrReplaceTempView(VIEW)
     A.register_sql_mean(spark, "my_avg")
     return spark.sql(
-        f"SELECT (SELECT my_avg_merge(total, cnt) FROM my_avg_partial(TABLE(SELECT age FROM {VIEW}))) AS avg_age"
+        f"SELECT (SELECT my_avg_merge(total, cnt) FROM (SELECT coalesce(sum(total), 0) AS total, coalesce(sum(cnt), 0) AS cnt "
+        f"FROM my_avg_partial(TABLE(SELECT age FROM {VIEW})))) AS avg_age"
     )
 
 

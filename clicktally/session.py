@@ -3,8 +3,8 @@
 Jobs never create their own session; the caller passes one in. ``local_session``
 is a convenience for tests, scripts and single-machine runs. ``scratch_dir``
 returns a folder for intermediate tables and stream checkpoints: the shared
-folder the cluster names in its checkpoint setting, or, only when none is set,
-a fresh folder that this call creates and registers as the checkpoint folder.
+folder the cluster names in its checkpoint setting, or, only on a
+single machine without one, a fresh folder that this call creates and registers as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="clicktally-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -1 +1 @@
-"""Sources and sinks: Parquet tables, text/JSON/CSV folders, JDBC databases, topics, line streams and simulated clicks."""
+"""Sources and sinks: Parquet tables, text/JSON/CSV folders, JDBC databases, topics and line streams."""
