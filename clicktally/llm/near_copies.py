@@ -25,6 +25,8 @@ from clicktally.llm.tokens import mix, shingle_hashes, shingle_sets, slices, wor
 SHINGLE_WORDS, PERCENT = 5, 80
 #: Shingles are counted in so many places, by the leading bits of their hash.
 COUNT_BITS = 20
+#: A set's sketch has so many 64-bit numbers.
+SKETCH = 8
 #: Stands for a missing ``doc_id`` in the filter of documents.
 NO_ID = -(1 << 62)
 
@@ -61,9 +63,16 @@ def _set_ids(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.where(np.diff(firsts) > 0, mix(sums[firsts[1:]] - sums[firsts[:-1]]), np.uint64(0))
 
 
+def _sketches(shingles: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:
+    """A row of bits for each set; every shingle flips one, so two sets differ by at least as many shingles as their sketches do by bits."""
+    bits, spread = np.zeros(sets * SKETCH, np.uint64), mix(shingles + np.uint64(2))
+    np.bitwise_xor.at(bits, owners * SKETCH + (spread >> np.uint64(6)).astype(np.int64) % SKETCH, np.uint64(1) << (spread & np.uint64(63)))
+    return bits
+
+
 def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """For each document its set and prefix: ``doc_id``, ``id``, ``size``, ``more`` (shingles to be shared), ``cost``, ``prefix``."""
-    schema = "doc_id long, id long, size long, more long, cost double, prefix array<long>"
+    """For each document its set and prefix: ``doc_id``, ``id``, ``size``, ``more`` (shingles to be shared), ``cost``, ``prefix``, ``sketch``."""
+    schema = "doc_id long, id long, size long, more long, cost double, prefix array<long>, sketch array<long>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,7 +90,8 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 use = place < (sizes - enough + more)[owners]
                 ends = np.searchsorted(owners[use], np.arange(len(sizes) + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(rank[order][use].view(np.int64)))
-                columns = [piece["doc_id"], pa.array(_set_ids(shingles, firsts).view(np.int64)), pa.array(sizes), pa.array(more), pa.array(cost), lists]
+                sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH), pa.array(_sketches(shingles, owners, len(sizes)).view(np.int64)))
+                columns = [piece["doc_id"], pa.array(_set_ids(shingles, firsts).view(np.int64)), pa.array(sizes), pa.array(more), pa.array(cost), lists, sketches]
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(cut, schema)
@@ -136,6 +146,12 @@ def _fit(size_a: Column, size_b: Column) -> Column:
     return 100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b)
 
 
+def _close(size_a: Column, size_b: Column, sketch_a: Column, sketch_b: Column) -> Column:
+    """Whether the sketches leave room for similar sets: those differ by no more than what they needn't share."""
+    differing = sum((F.bit_count(F.get(sketch_a, F.lit(i)).bitwiseXOR(F.get(sketch_b, F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    return differing <= size_a + size_b - 2 * F.ceil(PERCENT * (size_a + size_b) / (100 + PERCENT))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: ``id``, ``root``.
 
@@ -165,7 +181,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     """
     texts = saved(prefixes(docs, shingle_counts(docs)), "prefixes")
     sized = texts.where("size > 0")
-    known = saved(sized.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("size").alias("size"), F.max("more").alias("more")), "known-sets")
+    known = saved(sized.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("size").alias("size"), F.max("more").alias("more"), F.max("sketch").alias("sketch")), "known-sets")
     one = known.select(F.col("id").alias("of"), "first")
     rows = sized.join(one, (sized.id == one.of) & sized.doc_id.eqNullSafe(one["first"])).select(F.explode("prefix").alias("shingle"), "id", "cost")
     typical = Window.partitionBy("shingle").orderBy(F.desc("cost"), "id")
@@ -187,8 +203,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     left = shared.select("shingle", "id").join(held.join(known.drop("first"), "id"), "id")
     open_ = left.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("shingle")
     left = saved(left.join(open_, "shingle", "left_semi"), "open-shingles")
-    a, b = (left.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "more", "label", "held"))) for side in "ab")
-    pairs = a.join(b, (a.shingle == b.shingle) & (F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b")) & fit & (F.least("held_a", "held_b") >= needed))
+    a, b = (left.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "more", "label", "held", "sketch"))) for side in "ab")
+    apart = (F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b"))
+    close = _close(*(F.col(c) for c in ("size_a", "size_b", "sketch_a", "sketch_b")))
+    pairs = a.join(b, (a.shingle == b.shingle) & apart & fit & (F.least("held_a", "held_b") >= needed) & close)
     pairs = pairs.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("common"), F.first(needed).alias("needed")).where("common >= needed")
     links = near.unionByName(similar(pairs, docs, known))
 
