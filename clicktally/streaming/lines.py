@@ -2,6 +2,7 @@
 
 Batches are the 5-second spans ``[s, s + 5 s)`` of arrival time, so the
 results do not depend on how the stream happens to be cut into micro-batches.
+No job waits for a watermark, so a line or record counts however late it comes.
 Sinks that Spark does not make exactly-once themselves are written per
 micro-batch id and replaced when a micro-batch is retried.
 """
@@ -10,16 +11,14 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clicktally.functions.text import space_tokens
-from clicktally.operators.clicks import RECORD_KEY
 from clicktally.operators.records import user_line_quarantine
 from clicktally.operators.words import word_counts
+from clicktally.streaming.offsets import each_record_once
 
 BATCH = "5 seconds"
 BATCH_US = 5_000_000
@@ -31,15 +30,17 @@ def _trigger(writer, trigger: str | None, available_now: bool):
     return writer.trigger(processingTime=trigger or BATCH)
 
 
-def _by_batch_id(out_dir: str, show: int = 0):
-    """A foreachBatch body writing each micro-batch under its id (replaced on retry)."""
+def _written(df: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """Writes a micro-batch's rows under its id (replaced on retry) and reads them back."""
+    path = os.path.join(out_dir, f"batch={batch_id}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        if show:
-            df.show(show, truncate=False)
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
 
-    return write
+def _print_rows(rows: DataFrame) -> None:
+    """Prints every row, holding one partition at a time."""
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def start_console(stream: DataFrame, rows: int = 10, trigger: str = BATCH, output_mode: str = "append") -> StreamingQuery:
@@ -54,10 +55,14 @@ def land(stream: DataFrame, path: str, checkpoint: str, trigger: str = BATCH, av
     return _trigger(writer, trigger, available_now).start()
 
 
-def land_records_once(records: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes", trigger: str = BATCH, available_now: bool = False) -> StreamingQuery:
-    """Lands topic records, each (topic, partition, offset) once, also when redelivered."""
-    once = records.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return land(once, path, checkpoint, trigger, available_now)
+def land_records_once(records: DataFrame, path: str, checkpoint: str, trigger: str = BATCH, available_now: bool = False) -> StreamingQuery:
+    """Lands topic records, each (topic, partition, offset) once, also when redelivered, late or after a restart."""
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        new.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_record_once(write, checkpoint + "-offsets"))
+    return _trigger(writer, trigger, available_now).start()
 
 
 def start_batch_counts(
@@ -65,34 +70,22 @@ def start_batch_counts(
     out_dir: str,
     checkpoint: str,
     quarantine_dir: str | None = None,
-    delay: str = "30 seconds",
     trigger: str = BATCH,
     available_now: bool = False,
-    show: int = 20,
 ) -> list[StreamingQuery]:
     """Counts valid ``name age`` lines per 5-second batch of arrival time.
 
     A line is valid with at least two space-separated tokens. Each micro-batch
-    prints and writes the batches whose count changed, with the new count;
-    ``batch_counts`` reads the latest count of every batch. Invalid lines go
-    to ``quarantine_dir`` when given.
+    writes and prints what it adds to the count of each batch; ``batch_counts``
+    adds these up. Invalid lines go to ``quarantine_dir`` when given.
     """
     valid = F.coalesce(F.size(space_tokens("line")), F.lit(0)) >= 2
-    counts = (
-        lines.withWatermark("arrival_ts", delay)
-        .groupBy(F.window("arrival_ts", BATCH).alias("b"))
-        .agg(F.count(F.when(valid, F.lit(1))).alias("cnt"))
-        .select(F.col("b.start").alias("batch_start"), F.col("b.end").alias("batch_end"), "cnt")
-    )
 
     def write(df: DataFrame, batch_id: int) -> None:
-        if show:
-            df.orderBy("batch_start").show(show, truncate=False)
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch={batch_id}")
-        )
+        counts = df.groupBy(F.window("arrival_ts", BATCH).start.alias("batch_start")).agg(F.count(F.when(valid, F.lit(1))).alias("cnt"))
+        _print_rows(_written(counts, out_dir, batch_id).orderBy("batch_start"))
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     queries = [_trigger(writer, trigger, available_now).start()]
     if quarantine_dir:
         bad = user_line_quarantine(lines)
@@ -102,9 +95,9 @@ def start_batch_counts(
 
 
 def batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest count of every counted batch, and 0 for each empty batch between the first and the last."""
-    changes = spark.read.option("recursiveFileLookup", "true").parquet(out_dir)
-    counts = changes.groupBy("batch_start").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    """The count of every batch with lines, and 0 for each empty batch between the first and the last."""
+    added = spark.read.option("recursiveFileLookup", "true").parquet(out_dir)
+    counts = added.groupBy("batch_start").agg(F.sum("cnt").alias("cnt"))
     bounds = counts.agg(F.min(F.unix_micros("batch_start")), F.max(F.unix_micros("batch_start"))).first()
     if bounds is None or bounds[0] is None:
         return counts.select("batch_start", (F.col("batch_start") + F.expr(f"INTERVAL {BATCH}")).alias("batch_end"), "cnt")
@@ -117,48 +110,30 @@ def batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def _preview_state(rows: int):
-    def keep_first(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        shown = state.get[0] if state.exists else 0
-        for pdf in batches:
-            if shown >= rows:
-                continue
-            take = pdf.head(rows - shown)
-            shown += len(take)
-            yield take[["batch_start", "arrival_ts", "line"]]
-        state.update((shown,))
-        end_ms = int(pd.Timestamp(key[0]).value // 1_000_000) + BATCH_US // 1000
-        state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))
-
-    return keep_first
-
-
 def start_console_preview(
     lines: DataFrame,
     out_dir: str,
     checkpoint: str,
     rows: int = 10,
-    delay: str = "30 seconds",
     trigger: str = BATCH,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Prints up to ``rows`` lines of each 5-second batch once, as a console sink does.
+    """Prints up to ``rows`` lines of each 5-second batch once, as a console sink does, and keeps them in ``out_dir``.
 
-    Per batch the state is only the number of lines shown so far, kept until
-    the watermark passes the batch's end.
+    A batch whose lines come in several micro-batches is filled up from each of them; what it already shows is counted from ``out_dir``.
     """
-    keyed = lines.withWatermark("arrival_ts", delay).withColumn("batch_start", F.window("arrival_ts", BATCH).start)
-    shown = keyed.groupBy("batch_start").applyInPandasWithState(
-        _preview_state(rows),
-        "batch_start timestamp, arrival_ts timestamp, line string",
-        "shown int",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = shown.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_by_batch_id(out_dir, rows))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        keyed = df.select(F.window("arrival_ts", BATCH).start.alias("batch_start"), "arrival_ts", "line")
+        first = Window.partitionBy("batch_start").orderBy("arrival_ts")
+        few = keyed.withColumn("place", F.row_number().over(first)).where(F.col("place") <= rows)
+        if batch_id:
+            earlier = df.sparkSession.read.schema("batch_start timestamp, batch bigint").parquet(out_dir).where(F.col("batch") < batch_id)
+            few = few.join(earlier.groupBy("batch_start").agg(F.count("*").alias("shown")), "batch_start", "left")
+            few = few.where(F.col("place") + F.coalesce("shown", F.lit(0)) <= rows)
+        _print_rows(_written(few.select(keyed.columns), out_dir, batch_id).orderBy("batch_start", "arrival_ts"))
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger, available_now).start()
 
 
