@@ -5,7 +5,7 @@ shingles are. Where the shingles of a prefix are frequent, so that many candidat
 as many more of its shingles must be shared. The frequencies are estimates from a table of fixed size; they steer the work, not the result.
 
 Groups of copies do not become pairs. Documents with the same set count as one. Each set is first compared to the most
-typical set it shares shingles with; sets linked that way need no comparing among themselves. Only what is left is joined.
+typical set it shares shingles with, the one that holds most shingles of others; sets linked that way need no comparing among themselves. Only what is left is joined.
 """
 
 from __future__ import annotations
@@ -71,8 +71,8 @@ def _sketches(shingles: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray
 
 
 def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """For each document its set and prefix: ``doc_id``, ``id``, ``size``, ``more`` (shingles to be shared), ``cost``, ``prefix``, ``sketch``."""
-    schema = "doc_id long, id long, size long, more long, cost double, prefix array<long>, sketch array<long>"
+    """For each document its set and prefix: ``doc_id``, ``id``, ``size``, ``more`` (shingles to be shared), ``prefix``, ``sketch``."""
+    schema = "doc_id long, id long, size long, more long, prefix array<long>, sketch array<long>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +91,7 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 ends = np.searchsorted(owners[use], np.arange(len(sizes) + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(rank[order][use].view(np.int64)))
                 sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH), pa.array(_sketches(shingles, owners, len(sizes)).view(np.int64)))
-                columns = [piece["doc_id"], pa.array(_set_ids(shingles, firsts).view(np.int64)), pa.array(sizes), pa.array(more), pa.array(cost), lists, sketches]
+                columns = [piece["doc_id"], pa.array(_set_ids(shingles, firsts).view(np.int64)), pa.array(sizes), pa.array(more), lists, sketches]
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(cut, schema)
@@ -152,6 +152,17 @@ def _close(size_a: Column, size_b: Column, sketch_a: Column, sketch_b: Column) -
     return differing <= size_a + size_b - 2 * F.ceil(PERCENT * (size_a + size_b) / (100 + PERCENT))
 
 
+def holders(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Which sets hold shingles that sets of other labels hold too: ``holders``, ``id`` and ``shingles``.
+
+    The shingles of a passage are mostly held by the same sets. Such shingles count as one, named by a 128-bit digest of the ids
+    that hold them; ``shingles`` says how many they are.
+    """
+    digest = F.struct(*(F.bit_xor(F.xxhash64("id", F.lit(seed))) for seed in (1, 2)))
+    lists = shared.join(labels, "id").groupBy("shingle").agg(digest.alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return shared.join(lists.where("low != high").select("shingle", "holders"), "shingle").groupBy("holders", "id").agg(F.count("*").alias("shingles"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: ``id``, ``root``.
 
@@ -183,14 +194,16 @@ def find_groups(docs: DataFrame) -> DataFrame:
     sized = texts.where("size > 0")
     known = saved(sized.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("size").alias("size"), F.max("more").alias("more"), F.max("sketch").alias("sketch")), "known-sets")
     one = known.select(F.col("id").alias("of"), "first")
-    rows = sized.join(one, (sized.id == one.of) & sized.doc_id.eqNullSafe(one["first"])).select(F.explode("prefix").alias("shingle"), "id", "cost")
-    typical = Window.partitionBy("shingle").orderBy(F.desc("cost"), "id")
-    rows = rows.withColumns({"leader": F.first("id").over(typical), "before": F.lag("id").over(typical), "after": F.lead("id").over(typical)})
-    shared = saved(rows.where("before != id OR after != id").select("shingle", "id", "leader").distinct(), "shared-shingles")
+    rows = sized.join(one, (sized.id == one.of) & sized.doc_id.eqNullSafe(one["first"])).select(F.explode("prefix").alias("shingle"), "id")
+    inside = Window.partitionBy("shingle").orderBy("id")
+    rows = rows.withColumns({"before": F.lag("id").over(inside), "after": F.lead("id").over(inside)})
+    shared = saved(rows.where("before != id OR after != id").select("shingle", "id").distinct(), "shared-shingles")
+    held = saved(shared.groupBy("id").agg(F.count("*").alias("held")), "held")
+    leaders = shared.join(held, "id").groupBy("shingle").agg(F.max_by("id", F.struct("held", "id")).alias("leader"))
 
     info = lambda side: known.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("more").alias(f"more_{side}"))
     needed = _needed(F.col("size_a"), F.col("size_b"), F.col("more_a"), F.col("more_b"))
-    best = shared.where("leader != id").groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).count().join(info("a"), "a").join(info("b"), "b")
+    best = shared.join(leaders, "shingle").where("leader != id").groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).count().join(info("a"), "a").join(info("b"), "b")
     fit = _fit(F.col("size_a"), F.col("size_b"))
     best = best.where(fit & (2 * F.col("count") >= needed)).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     near = saved(similar(best, docs, known), "leader-links")
@@ -199,15 +212,14 @@ def find_groups(docs: DataFrame) -> DataFrame:
     for _ in range(3):  # a leader may have a leader
         label = label.join(step, label.label == step["from"], "left").select("id", F.coalesce("to", "label").alias("label"))
 
-    held = shared.groupBy("id").agg(F.count("*").alias("held")).join(saved(label, "labels"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    left = shared.select("shingle", "id").join(held.join(known.drop("first"), "id"), "id")
-    open_ = left.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("shingle")
-    left = saved(left.join(open_, "shingle", "left_semi"), "open-shingles")
-    a, b = (left.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "more", "label", "held", "sketch"))) for side in "ab")
+    held = held.join(saved(label, "labels"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    left = holders(shared, held.select("id", "label"))
+    left = saved(left.join(held.join(known.drop("first"), "id"), "id"), "open-shingles")
+    a, b = (left.select("holders", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "more", "label", "held", "sketch", "shingles"))) for side in "ab")
     apart = (F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b"))
     close = _close(*(F.col(c) for c in ("size_a", "size_b", "sketch_a", "sketch_b")))
-    pairs = a.join(b, (a.shingle == b.shingle) & apart & fit & (F.least("held_a", "held_b") >= needed) & close)
-    pairs = pairs.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("common"), F.first(needed).alias("needed")).where("common >= needed")
+    pairs = a.join(b, (a.holders == b.holders) & apart & fit & (F.least("held_a", "held_b") >= needed) & close)
+    pairs = pairs.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.sum("shingles_a").alias("common"), F.first(needed).alias("needed")).where("common >= needed")
     links = near.unionByName(similar(pairs, docs, known))
 
     groups = known.join(components(links), "id", "left")
