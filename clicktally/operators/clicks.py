@@ -35,15 +35,14 @@ THRESHOLD = 20
 def distinct_valid_clicks(records: DataFrame, columns: tuple[str, ...] = ("arrival_ts", "user_id", "ad_id")) -> DataFrame:
     """One row per distinct (topic, partition, offset) among records that decode.
 
-    ``columns`` picks the decoded or record columns to keep; user_id becomes BIGINT.
+    ``columns`` picks the decoded or record columns to keep; user_id becomes BIGINT. Rows of one offset are
+    copies, so whole rows are compared: Spark then aggregates by hash and sorts nothing.
     """
-    keep = tuple(dict.fromkeys(("topic", "topic_partition", "record_offset", "arrival_ts")))
-    clicks = decode_clicks(records, keep=keep)
-    clicks = clicks.dropDuplicates(RECORD_KEY)
+    clicks = decode_clicks(records, keep=(*RECORD_KEY, "arrival_ts"))
     out = []
     for c in dict.fromkeys(RECORD_KEY + list(columns)):
         out.append(F.col(c).cast("bigint").alias(c) if c == "user_id" else F.col(c))
-    return clicks.select(*out)
+    return clicks.select(*out).distinct()
 
 
 def window_counts(clicks: DataFrame, length: str = "10 seconds", slide: str | None = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:
@@ -60,21 +59,17 @@ def window_counts(clicks: DataFrame, length: str = "10 seconds", slide: str | No
 
 
 def numeric_window_counts(clicks: DataFrame, time_col: str, length: int, slide: int) -> DataFrame:
-    """Like ``window_counts`` on an integer time column (for example epoch milliseconds)."""
+    """Like ``window_counts`` on an integer time column (for example epoch milliseconds).
+
+    ``window_end`` counts slides since time 0, so that the windows of the smallest and largest times fit too.
+    """
     if length % slide:
         raise ValueError("the window length must be a multiple of the slide")
-    t = F.col(time_col)
-    base = t - F.pmod(t, F.lit(slide))
-    starts = F.array(*[base - F.lit(k * slide) for k in range(length // slide)])
-    exploded = clicks.select(F.explode(starts).alias("window_start"), *KEYS)
-    counted = exploded.groupBy("window_start", *KEYS).agg(F.count(F.lit(1)).alias("cnt"))
-    return counted.select(
-        "window_start",
-        (F.col("window_start") + F.lit(length)).alias("window_end"),
-        F.col("user_id").cast("bigint").alias("user_id"),
-        F.col("ad_id").cast("int").alias("ad_id"),
-        "cnt",
-    )
+    slot = F.expr(f"{time_col} div {slide} - if({time_col} % {slide} < 0, 1, 0)")
+    ends = F.array(*[slot + F.lit(k + 1) for k in range(length // slide)])
+    exploded = clicks.select(F.explode(ends).alias("window_end"), *KEYS)
+    counted = exploded.groupBy("window_end", *KEYS).agg(F.count(F.lit(1)).alias("cnt"))
+    return counted.select("window_end", F.col("user_id").cast("bigint").alias("user_id"), F.col("ad_id").cast("int").alias("ad_id"), "cnt")
 
 
 def prior_totals(totals: DataFrame, count_col: str = "click_count") -> DataFrame:
@@ -232,5 +227,5 @@ def mark_late(clicks: DataFrame, lateness_ms: int, time_col: str = "event_ms", o
     )
     marked = c.join(prefix, "_sec", "left")
     earlier = F.greatest(F.col("_in_sec"), F.col("_before_sec"))
-    late = F.coalesce(F.col(time_col) < earlier - F.lit(lateness_ms), F.lit(False))
+    late = F.coalesce(F.col(time_col) < F.try_subtract(earlier, F.lit(lateness_ms)), F.lit(False))
     return marked.withColumn("late", late).drop("_us", "_sec", "_in_sec", "_before_sec")

@@ -9,19 +9,17 @@ compare the two.
 
 from __future__ import annotations
 
-import logging
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.operators import clicks as C
 from clicktally.operators.records import click_quarantine, decode_clicks, encode_clicks
-from clicktally.session import scratch_dir
+from clicktally.session import saved, scratch_dir
 from clicktally.sources.tables import read_table
 from clicktally.sources.topic import publish_to_log, read_topic_log
 
-log = logging.getLogger(__name__)
-
 THRESHOLD = 20
 LATE_LIMIT_MS = 10 * 60 * 1000
 
@@ -44,22 +42,19 @@ def decode_click_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that do not decode, with the reason."""
-    return click_quarantine(_records(spark, folder))
+    """Records that do not decode, with the reason, written to a table of their own in the shared scratch folder."""
+    return saved(click_quarantine(_records(spark, folder)), "click-quarantine")
 
 
 def dedup_click_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (topic, partition, offset), valid or not."""
-    return _records(spark, folder).dropDuplicates(C.RECORD_KEY).select(
-        "topic", "topic_partition", "record_offset", "arrival_ts", "record_key", "record_value"
-    )
+    return _records(spark, folder).select(*C.RECORD_KEY, "arrival_ts", "record_key", "record_value").distinct()
 
 
 def inspect_click_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the topic log once, with partition, offset, key and value text."""
-    return _records(spark, folder).dropDuplicates(C.RECORD_KEY).select(
-        "topic_partition", "record_offset", "record_key", "record_value"
-    )
+    records = _records(spark, folder).select(*C.RECORD_KEY, "record_key", "record_value").distinct()
+    return records.drop("topic")
 
 
 def topic_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,15 +163,16 @@ def late_click_records(spark: SparkSession, folder: str) -> DataFrame:
     return late.select("topic_partition", "record_offset", *C.KEYS, "arrival_ts", "lag_ms")
 
 
-def click_blacklist_event_time(spark: SparkSession, folder: str, lateness_ms: int = LATE_LIMIT_MS) -> DataFrame:
+def click_blacklist_event_time(
+    spark: SparkSession, folder: str, lateness_ms: int = LATE_LIMIT_MS, late: Observation | None = None
+) -> DataFrame:
     """Blacklist totals over sliding windows of event time, dropping records that arrive too late.
 
-    The number of late records dropped is logged.
+    The number of late records dropped is ``late.get["dropped"]`` once the result is computed; without ``late``,
+    query listeners find it under the name ``late_clicks``.
     """
     clicks = C.distinct_valid_clicks(_records(spark, folder), ("arrival_ts", "event_ms", "user_id", "ad_id"))
-    marked = C.mark_late(clicks, lateness_ms).cache()
-    late = marked.where("late").count()
-    log.info("click_blacklist_event_time dropped %d late records", late)
+    marked = C.mark_late(clicks, lateness_ms).observe(late or "late_clicks", F.count_if("late").alias("dropped"))
     windows = C.numeric_window_counts(marked.where(~F.col("late")), "event_ms", 10_000, 5_000)
     return C.fold_totals(windows, _priors(spark, folder), THRESHOLD).select(*C.KEYS, "cnt")
 
@@ -186,13 +182,16 @@ def encode_click_records(spark: SparkSession, folder: str) -> DataFrame:
     return encode_clicks(decode_clicks(_records(spark, folder)))
 
 
-def publish_click_records(spark: SparkSession, folder: str, topic_dir: str | None = None, run_id: str = "clicks") -> DataFrame:
-    """Re-encodes each distinct valid click and publishes it as a keyless record.
+def publish_click_records(
+    spark: SparkSession, folder: str, topic: str = "ad-clicks", log_dir: str | None = None, run_id: str = "clicks"
+) -> DataFrame:
+    """Re-encodes each distinct valid click and publishes it as a keyless record of ``topic``.
 
-    Returns the records the topic folder holds afterwards. A retried run with
+    ``log_dir`` holds a folder for each topic; without it, a new one is made in the shared scratch folder.
+    Returns the records the topic holds afterwards. A retried run with
     the same ``run_id`` replaces its records instead of adding them again.
     """
-    topic_dir = topic_dir or scratch_dir(spark, "click-topic")
+    topic_dir = os.path.join(log_dir or scratch_dir(spark, "topics"), topic)
     clicks = C.distinct_valid_clicks(_records(spark, folder), ("event_ms", "city", "area", "user_id", "ad_id"))
     publish_to_log(encode_clicks(clicks, keep=()), topic_dir, run_id)
     return read_topic_log(spark, topic_dir)
@@ -203,8 +202,9 @@ def area_city_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
     clicks = C.distinct_valid_clicks(_records(spark, folder), ("event_ms", "city", "area", "user_id", "ad_id"))
     days = F.expr("event_ms div 86400000 - if(event_ms % 86400000 < 0, 1, 0)")
     day = F.date_from_unix_date(days.try_cast("int"))
-    return clicks.groupBy("area", "city", day.alias("event_day")).agg(
-        F.count(F.lit(1)).alias("clicks"),
+    pairs = clicks.groupBy("area", "city", day.alias("event_day"), "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+    return pairs.groupBy("area", "city", "event_day").agg(
+        F.sum("clicks").alias("clicks"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("ad_id").alias("ads"),
     )

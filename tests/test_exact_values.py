@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 
 from clicktally.operators.aggregates import typed_mean
 from clicktally.operators.words import approx_distinct_tokens
 from clicktally.plans import clicks, people
+from clicktally.sources import jdbc
 
 AGES = [2**62 + 1, -(2**62), None]
 
@@ -35,3 +37,27 @@ def test_days_of_extreme_event_times(spark, folder):
     rows = clicks.area_city_daily_clicks(spark, folder).collect()
     assert sum(r.clicks for r in rows) == 4
     assert {"1969-12-31", "1970-01-01"} <= {str(r.event_day) for r in rows if r.event_day and r.event_day.year in (1969, 1970)}
+
+
+def test_windows_of_extreme_event_times(spark, folder):
+    spark.createDataFrame([(1, 2, 3)], "user_id int, ad_id int, click_count int").write.parquet(f"{folder}/ad_click_totals.parquet")
+    late = Observation("late")
+    rows = clicks.click_blacklist_event_time(spark, folder, late=late).collect()
+    assert [tuple(r) for r in rows] == [(1, 2, 3 + 2 * 4)]  # each click is in two windows
+    assert late.get["dropped"] == 0
+
+
+def test_clicks_are_deduplicated_without_sorting(spark, folder):
+    spark.createDataFrame([(1, 2, 3)], "user_id int, ad_id int, click_count int").write.mode("overwrite").parquet(f"{folder}/ad_click_totals.parquet")
+    for job in (clicks.dedup_click_records, clicks.inspect_click_topic, clicks.drop_blacklisted_clicks, clicks.area_city_daily_clicks):
+        assert "SortAggregate" not in job(spark, folder)._jdf.queryExecution().toString()
+
+
+def test_database_slices_hold_about_as_many_rows_each(spark):
+    db = jdbc.Database("jdbc:derby:memory:slices;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    rows = spark.range(4000).selectExpr("id", "case when id % 50 = 0 then null when id % 40 = 1 then 9999.0 else id % 300 / 10.0 end reading")
+    jdbc.overwrite(rows.selectExpr("id", "cast(reading as double) reading"), db, "READINGS")
+    found = jdbc.read_sliced(spark, db, "READINGS", "reading", 8)
+    sizes = [r["count"] for r in found.selectExpr("spark_partition_id() slice").groupBy("slice").count().collect()]
+    assert sum(sizes) == 4000 == found.select("id").distinct().count()
+    assert max(sizes) <= 1000
