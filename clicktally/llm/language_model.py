@@ -1,16 +1,14 @@
-"""Scoring texts with a smoothed n-gram model, laid out as a weighted automaton.
+"""Scoring texts with a smoothed n-gram model, laid out as a weighted automaton in a table.
 
-A state is a history of up to two words. It has an arc for each word often seen after it, and a failure arc, taken at a
-cost, to the state with the shorter history. One walk from left to right carries the state and adds up log-probabilities.
-
-The automaton knows words above a fixed share of the corpus, so its size is bounded whatever the corpus. All rarer words
-are one word to it; which of them it was is worth its share among the rare words. Their counts stay in a table, joined to the texts by word.
+A state is a history of up to two words. It has an arc for each word seen after it more than once, and a failure arc, taken at a
+cost, to the state with the shorter history. Every path pays the failure arcs in advance and an arc gives back what it is worth
+more, so the weight of a text is a sum over its n-grams, whatever their order. States and arcs are rows keyed by the hash of
+their words: they grow with the corpus, and the texts' n-grams are joined to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,167 +17,126 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.llm.frames import saved
-from clicktally.llm.tokens import slices, word_hashes
+from clicktally.llm.tokens import mix, slices, word_hashes
 
-#: The share of all words from which on a word has arcs of its own, and an n-gram gets one.
-COMMON, ARC = 5e-6, 5e-6
-#: An n-gram is counted when each of its words has this share, by length.
-FREQUENT = {2: 1e-4, 3: 1e-3}
+#: Words in the longest n-gram.
+LONGEST = 3
 DISCOUNT = 0.5
 #: Stands for the end of a text among the hashes of words.
 END = 1
 #: Rows of counts that a task gathers before it passes them on.
 GATHERED = 2_000_000
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _gather(parts: Iterator[tuple[np.ndarray, np.ndarray]], name: str) -> Iterator[pa.RecordBatch]:
-    """Add up (key, count) arrays and pass them on in large pieces."""
-    keys, counts = [], []
-
-    def added() -> pa.RecordBatch:
-        found, at = np.unique(np.concatenate(keys), return_inverse=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(at, np.concatenate(counts)).astype(np.int64))], [name, "n"])
-
-    for key, count in parts:
-        keys.append(key)
-        counts.append(count)
-        if sum(map(len, keys)) > GATHERED:
-            yield added()
-            keys, counts = [], []
-    if keys:
-        yield added()
-
+def joined(history: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The hash of an n-gram from those of all its words but the last and of all but the first."""
+    return mix(history * _FACTOR + shorter)
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Occurrences of each word (as ``word``, a hash) in all texts, with one end for each text: ``word``, ``n``."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _gather((np.unique(np.r_[word_hashes(p["text"])[0], np.full(len(p), END, np.uint64)], return_counts=True) for b in batches for p in slices(b)), "word")
-
-    return docs.selectExpr("cast(text as string) text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Vocabulary:
-    """Common words by rising hash with their counts; ``total`` and ``different`` count all words."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    total: int
-    different: int
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1, the hashes of the n-grams at all words, each text with its end, and the text of each; -1 if it runs into the next."""
+    words, firsts = word_hashes(texts)
+    grams = np.insert(words, firsts[1:], np.uint64(END))
+    owners = np.repeat(np.arange(len(texts)), np.diff(firsts) + 1)
+    for length in range(1, LONGEST + 1):
+        yield grams, np.where(owners[: len(grams)] == owners[length - 1 :], owners[: len(grams)], -1)
+        grams = joined(grams[:-1], grams[1:])
 
-    @property
-    def rare(self) -> int:
-        """The number that stands for all rarer words."""
-        return len(self.words)
 
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        found, at = np.unique(words, return_inverse=True)
-        place = np.searchsorted(self.words, found)
-        known = self.words[np.minimum(place, self.rare - 1)] == found if self.rare else np.zeros(len(found), bool)
-        return np.where(known, place, self.rare)[at]
+def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) if isinstance(c, np.ndarray) else c for c in columns.values()], list(columns))
 
 
-def common_words(counts: DataFrame) -> Vocabulary:
-    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = counts.where((F.col("n") >= COMMON * total) | (F.col("word") == END)).toArrow()
-    words, n = rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(words)
-    return Vocabulary(words[order], n[order], total, different)
+def _gather(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Count equal (length, history, shorter) rows and pass them on in large pieces."""
+    held, rows = [], 0
 
+    def added() -> pa.RecordBatch:
+        length, history, shorter, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        _, first, at = np.unique(joined(history, shorter), return_index=True, return_inverse=True)
+        return _batch({"length": length[first], "history": history[first], "shorter": shorter[first], "n": np.bincount(at, n).astype(np.int64)})
+
+    for length, history, shorter in parts:
+        _, first, n = np.unique(joined(history, shorter), return_index=True, return_counts=True)
+        held.append((np.full(len(first), length), history[first], shorter[first], n))
+        rows += len(first)
+        if rows > GATHERED:
+            yield added()
+            held, rows = [], 0
+    if held:
+        yield added()
 
-def _sentences(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers and hashes of the words of all texts, each text with its end, and where each text begins."""
-    words, firsts = word_hashes(texts)
-    words = np.insert(words, firsts[1:], np.uint64(END))
-    return vocabulary.numbers(words), words, firsts + np.arange(len(firsts))
 
+def count_ngrams(docs: DataFrame) -> DataFrame:
+    """Occurrences in all texts, with one end for each text, of every word and of all longer n-grams that occur more than once.
 
-def count_ngrams(docs: DataFrame, vocabulary: Vocabulary) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Frequent pairs and triples over all texts, as numbers in base ``rare + 1``, with their counts, by length."""
-    base, share = vocabulary.rare + 1, np.r_[vocabulary.counts / max(1, vocabulary.total), 0]
-    end = int(vocabulary.numbers(np.array([END], np.uint64))[0])
+    ``gram``, ``length``, ``history`` (all words but the last; 0 for a word), ``shorter`` (all but the first) and ``n``; the first, third and fourth are hashes.
+    """
 
-    def grams(piece: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
-        numbers = _sentences(piece["text"], vocabulary)[0]
-        use, key = share[numbers] >= FREQUENT[length], np.zeros(max(0, len(numbers) - length + 1), np.int64)
-        keep = np.ones(len(key), bool)
-        for k in range(length):
-            part = slice(k, k + len(key))
-            keep &= use[part] if k == length - 1 else use[part] & (numbers[part] != end)
-            key = key * base + numbers[part]
-        return np.unique(key[keep] * 4 + length, return_counts=True)
+    def parts(piece: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        before = None
+        for length, (grams, owners) in enumerate(_ngrams(piece["text"]), 1):
+            inside = owners >= 0
+            yield (length, before[:-1][inside], before[1:][inside]) if length > 1 else (1, np.zeros(len(grams), np.uint64), grams)
+            before = grams
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _gather((grams(piece, length) for batch in batches for piece in slices(batch) for length in FREQUENT), "gram")
+        return _gather(part for batch in batches for piece in slices(batch) for part in parts(piece))
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            length, history, shorter = b["length"].to_numpy(), *(b[c].to_numpy().view(np.uint64) for c in ("history", "shorter"))
+            yield _batch({"gram": np.where(length == 1, shorter, joined(history, shorter)), **{c: b[c] for c in b.schema.names}})
 
-    rows = docs.selectExpr("cast(text as string) text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = rows.where(F.col("n") >= max(2, ARC * vocabulary.total)).toArrow()
-    keys, n = rows["gram"].to_numpy(), rows["n"].to_numpy()
-    return {k: (keys[keys % 4 == k] // 4, n[keys % 4 == k]) for k in FREQUENT}
+    schema = "length long, history long, shorter long, n long"
+    rows = docs.selectExpr("cast(text as string) text").mapInArrow(counted, schema).groupBy("length", "history", "shorter").agg(F.sum("n").alias("n"))
+    return rows.where("length = 1 or n > 1").mapInArrow(named, f"gram long, {schema}")
 
 
-@dataclass
-class Automaton:
-    """State 0 has no history and an arc for every word: ``root`` and ``after`` hold their weights and ends.
+def weigh(counts: DataFrame, total: int, different: int) -> DataFrame:
+    """The automaton of the counted n-grams, by interpolated absolute discounting: what is taken off the seen n-grams goes to the shorter histories.
 
-    ``arcs`` holds those of the other states by ``state * (rare + 1) + word``; ``back`` and ``fail`` their failure arcs.
+    ``gram``, ``known`` (occurrences of a word, null for longer n-grams), ``gain`` (log10 of what its arc is worth more than the way over the
+    shorter history) and ``back`` (log10 weight of the failure arc of the state it leads to). Words have one added to each count, and no gain.
     """
+    level = lambda k: counts.where(F.col("length") == k)
+    # What the arcs of each state leave to its failure arc.
+    taken = counts.where("length > 1").groupBy("history").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    states = counts.select("gram", "n").join(taken.withColumnRenamed("history", "gram"), "gram")
+    states = saved(states.select(F.col("gram").alias("history"), F.col("n").alias("times"), (1 - F.col("taken") / F.col("n")).alias("left")), "states")
+    arcs = saved(level(1).select("gram", F.col("n").alias("known"), ((F.col("n") + 1) / F.lit(float(total + different + 1))).alias("p"), F.lit(0.0).alias("gain")), "arcs")
+    found = arcs
+    for k in range(2, LONGEST + 1):
+        fallen = F.col("left") * F.col("p")
+        own = (F.col("n") - DISCOUNT) / F.col("times")
+        longer = level(k).join(states, "history").join(arcs.select(F.col("gram").alias("shorter"), "p"), "shorter")
+        arcs = saved(longer.select("gram", F.lit(None).cast("long").alias("known"), (own + fallen).alias("p"), F.log10(1 + own / fallen).alias("gain")), "arcs")
+        found = found.union(arcs)
+    back = states.select(F.col("history").alias("gram"), F.log10("left").alias("back"))
+    return found.drop("p").join(back, "gram", "left").select("gram", "known", "gain", F.coalesce("back", F.lit(0.0)).alias("back"))
+
+
+def text_ngrams(docs: DataFrame) -> DataFrame:
+    """The different n-grams of each text: ``row`` (a number for the text), ``gram``, ``times``; at its end also ``doc_id`` and ``n_tokens``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for piece in slices(batch):
+                for length, (grams, owners) in enumerate(_ngrams(piece["text"]), 1):
+                    grams, owners = grams[owners >= 0], owners[owners >= 0]
+                    order = np.lexsort((grams, owners))
+                    gram, own = grams[order], owners[order]
+                    new = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (gram[1:] != gram[:-1])][: len(own)])
+                    times, gram, own = np.diff(np.r_[new, len(own)]), gram[new], own[new]
+                    no_end = (gram != END) if length == 1 else np.ones(len(gram), bool)
+                    doc_id = piece["doc_id"].take(pa.array(own, mask=no_end))
+                    tokens = pa.array(np.bincount(owners, minlength=len(piece))[own], mask=no_end)
+                    yield _batch({"row": own + row, "gram": gram, "times": times, "doc_id": doc_id, "n_tokens": tokens})
+                row += len(piece)
 
-    root: list[float]
-    after: list[int]
-    arcs: dict[int, tuple[float, int]]
-    back: list[float]
-    fail: list[int]
-
-    def walk(self, words: list[int]) -> float:
-        """The log10 probability of the words."""
-        total, state, base = 0.0, 0, len(self.root)
-        arcs, back, fail, root, after = self.arcs, self.back, self.fail, self.root, self.after
-        for word in words:
-            while state:
-                arc = arcs.get(state * base + word)
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += back[state]
-                state = fail[state]
-            else:
-                total += root[word]
-                state = after[word]
-        return total
-
-
-def build(vocabulary: Vocabulary, ngrams: dict[int, tuple[np.ndarray, np.ndarray]]) -> Automaton:
-    """Absolute discounting: what is taken off the seen n-grams goes to the shorter histories."""
-    base, rare = vocabulary.rare + 1, vocabulary.total - int(vocabulary.counts.sum())
-    single = np.r_[vocabulary.counts, rare + 1] / (vocabulary.total + 1)
-    count = dict(enumerate(vocabulary.counts.tolist()))
-    after_one: dict[int, dict[int, float]] = {}
-    pairs = dict(zip(*(x.tolist() for x in ngrams[2]), strict=True))
-    for key, n in pairs.items():
-        after_one.setdefault(key // base, {})[key % base] = (n - DISCOUNT) / count[key // base]
-    after_two: dict[int, dict[int, float]] = {}
-    for key, n in zip(*(x.tolist() for x in ngrams[3]), strict=True):
-        if key // base in pairs:
-            after_two.setdefault(key // base, {})[key % base] = (n - DISCOUNT) / pairs[key // base]
-    states = {("one", h): i for i, h in enumerate(after_one, 1)} | {("two", h): i for i, h in enumerate(after_two, 1 + len(after_one))}
-    back, fail, arcs, left = [0.0], [0], {}, {}
-    follow = lambda one, word: states.get(("two", one * base + word)) or states.get(("one", word), 0)
-    for one, words in after_one.items():
-        left[one] = max(1e-9, 1 - sum(words.values())) / max(1e-9, 1 - float(single[list(words)].sum()))
-        back.append(np.log10(left[one]))
-        fail.append(0)
-        arcs |= {states["one", one] * base + w: (float(np.log10(p)), follow(one, w)) for w, p in words.items()}
-    for two, words in after_two.items():
-        one = two % base
-        known = after_one.get(one, {})
-        shorter = sum(known[w] if w in known else left.get(one, 1.0) * float(single[w]) for w in words)
-        back.append(np.log10(max(1e-9, 1 - sum(words.values())) / max(1e-9, 1 - shorter)))
-        fail.append(states.get(("one", one), 0))
-        arcs |= {states["two", two] * base + w: (float(np.log10(p)), follow(one, w)) for w, p in words.items()}
-    return Automaton(np.log10(single).tolist(), [states.get(("one", w), 0) for w in range(base)], arcs, [float(b) for b in back], fail)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(listed, "row long, gram long, times long, doc_id long, n_tokens long")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -188,44 +145,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     One row per document: ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those that occur in training), ``train_tokens``,
     ``base_score`` (single words with one added to each count) and ``score``, both log10 probabilities. Null texts count as empty: an end alone.
     """
-    counts = saved(count_words(training), "word-counts")
-    vocabulary = common_words(counts)
-    automaton = build(vocabulary, count_ngrams(training, vocabulary))
-    known = np.log10(np.r_[vocabulary.counts, 0] + 1)
-    schema = "row long, doc_id long, n_tokens long, n_common long, common double, walk double, words array<long>, times array<long>"
-
-    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for piece in slices(batch):
-                numbers, words, bounds = _sentences(piece["text"], vocabulary)
-                owners = np.repeat(np.arange(len(piece)), np.diff(bounds))
-                listed = numbers.tolist()
-                walks = [automaton.walk(listed[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-                rare = numbers == vocabulary.rare
-                order = np.lexsort((words[rare], owners[rare]))
-                own, word = owners[rare][order], words[rare][order]
-                new = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (word[1:] != word[:-1])][: len(own)])
-                ends = pa.array(np.searchsorted(own[new], np.arange(len(piece) + 1)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (word[new].view(np.int64), np.diff(np.r_[new, len(own)]).astype(np.int64))]
-                sums = [np.bincount(owners, v, len(piece)) for v in (~rare, known[numbers])]
-                numbers_of = [np.arange(row, row + len(piece)), piece["doc_id"], np.diff(bounds), sums[0].astype(np.int64), sums[1], np.array(walks)]
-                yield pa.RecordBatch.from_arrays([*(x if isinstance(x, pa.Array) else pa.array(x) for x in numbers_of), *lists], [c.split()[0] for c in schema.split(", ")])
-                row += len(piece)
-
-    texts = saved(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(walked, schema), "walks")
-    rare = texts.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-    rare = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum("times").alias("n_rare"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("n_seen"), F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare")
-    )
-    of = lambda c: F.coalesce(F.col(c), F.lit(0))
-    among_rare = float(np.log10(vocabulary.total - int(vocabulary.counts.sum()) + vocabulary.different - vocabulary.rare + 1))
-    base = F.col("common") + of("rare") - F.col("n_tokens") * float(np.log10(vocabulary.total + vocabulary.different + 1))
-    return texts.drop("words", "times").join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_common") + of("n_seen")).alias("n_known"),
-        F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (F.col("walk") + of("rare") - of("n_rare") * among_rare).alias("score"),
+    counts = saved(count_ngrams(training), "ngram-counts")
+    total, different = counts.where("length = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    weights = weigh(counts, total, different).select("gram", "known", (F.col("gain") + F.col("back")).alias("weight"))
+    sums = lambda value: F.coalesce(F.sum(F.col("times") * value), F.lit(0))
+    texts = text_ngrams(docs).join(weights, "gram", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("n_tokens").alias("n_tokens"),
+        sums(F.when(F.col("known") > 0, 1)).alias("n_known"),
+        sums(F.log10(F.col("known") + 1)).alias("words"),
+        sums(F.col("weight")).alias("more"),
     )
+    base = F.col("words") - F.col("n_tokens") * float(np.log10(total + different + 1))
+    return texts.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("more")).alias("score"))

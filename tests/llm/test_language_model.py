@@ -8,10 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clicktally.llm import language_model as lm
 from clicktally.llm.queries import language_model_scores
+from clicktally.llm.tokens import word_hashes
 from clicktally.sources.tables import read_table
 
 
@@ -32,16 +34,55 @@ def test_base_scores_are_exact_and_the_model_is_better(spark, medium):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
-def test_each_state_shares_out_one():
+def test_each_state_shares_out_one(spark, documents):
     rng = np.random.default_rng(0)
-    vocabulary = lm.Vocabulary(np.arange(1, 5, dtype=np.uint64), np.array([60, 50, 40, 30]), 200, 20)
-    pairs = {a * 5 + b: int(rng.integers(2, 9)) for a in range(1, 4) for b in range(4)}
-    triples = {k * 5 + c: 1 + n // 4 for k, n in list(pairs.items())[::3] for c in range(2)}
-    arrays = lambda d: (np.array(list(d)), np.array(list(d.values())))
-    automaton = lm.build(vocabulary, {2: arrays(pairs), 3: arrays(triples)})
-    for history in ([], [1], [2], [3], [1, 0], [1, 3], [2, 2], [3, 1], [0, 4]):
-        before = automaton.walk(history)
-        assert sum(10 ** (automaton.walk([*history, w]) - before) for w in range(5)) == pytest.approx(1)
+    texts = [" ".join(rng.choice(list("abcd"), 12, p=[0.4, 0.3, 0.2, 0.1])) for _ in range(6)]
+    counts = lm.count_ngrams(documents(*enumerate(texts))).localCheckpoint()
+    known = {r.gram: r.n for r in counts.where("length = 1").collect()}
+    total = sum(known.values())
+    weights = {r.gram: r for r in lm.weigh(counts, total, len(known)).collect()}
+    unseen = 99
+    number = {w: int(word_hashes(pa.array([w]))[0].view(np.int64)[0]) for w in "abcd"}
+
+    def gram(*words):
+        level = np.array(words, np.int64).view(np.uint64)
+        while len(level) > 1:
+            level = lm.joined(level[:-1], level[1:])
+        return weights.get(int(level.view(np.int64)[0]))
+
+    def after(history, word):
+        score = math.log10((known.get(word, 0) + 1) / (total + len(known) + 1))
+        for k in range(1, len(history) + 1):
+            state, arc = gram(*history[-k:]), gram(*history[-k:], word)
+            score += (state.back if state else 0) + (arc.gain if arc else 0)
+        return 10**score
+
+    for history in ("", "a", "b", "c", "d", *(a + b for a in "abcd" for b in "abcd")):
+        assert sum(after([number[w] for w in history], w) for w in [*number.values(), lm.END, unseen]) == pytest.approx(1)
+
+
+def test_every_repeated_ngram_counts(spark, medium):
+    docs = read_table(spark, medium, "documents").select("doc_id", "text").where("doc_id % 4 = 0")
+    words = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "\n"]
+    texts = {r.doc_id: words(r.text) for r in docs.collect()}
+    counts = Counter(tuple(t[i : i + k]) for d, t in texts.items() if d % 8 for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    different, total = sum(len(g) == 1 for g in counts), sum(n for g, n in counts.items() if len(g) == 1)
+    taken = Counter()
+    for g, n in counts.items():
+        if len(g) > 1 and n > 1:
+            taken[g[:-1]] += n - lm.DISCOUNT
+
+    def chance(g):
+        if len(g) == 1:
+            return (counts[g] + 1) / (total + different + 1)
+        seen, history = counts[g], counts[g[:-1]] or 1
+        return (seen - lm.DISCOUNT if seen > 1 else 0) / history + (1 - taken[g[:-1]] / history) * chance(g[1:])
+
+    rows = lm.score_texts(docs, docs.where("doc_id % 8 != 0")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        t = texts[r.doc_id]
+        assert r.score == pytest.approx(sum(math.log10(chance(tuple(t[max(0, i - 2) : i + 1]))) for i in range(len(t))))
 
 
 def test_odd_texts(spark, documents):
