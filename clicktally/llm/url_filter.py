@@ -1,7 +1,7 @@
 """Judging web addresses by rules on hosts and paths, and by a weighted vocabulary.
 
-An Aho-Corasick automaton finds all terms in one pass over the address. A term counts only between characters other
-than letters and digits. One strict term, or several different soft ones, reject the address.
+An Aho-Corasick automaton finds all terms in one pass over the whole address, with its query and fragment. A term
+counts only between characters other than letters and digits. One strict term, or several different soft ones, reject the address.
 Rules come first: the longest that fits decides.
 """
 
@@ -67,7 +67,7 @@ class UrlJudge:
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = (), vocabulary: dict[str, float] = VOCABULARY) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, the deciding ``rule`` or null, ``verdict`` (allow or block) and the ``terms`` found.
 
-    Needs ``page_id`` and ``url``. Null, empty and malformed addresses have no host and are allowed; repeated rows stay.
+    Needs ``page_id`` and ``url``. Null, empty and malformed addresses have no host, so only terms can block them; repeated rows stay.
     """
     rules = list(rules)
     if len(rules) + len(vocabulary) > MOST_ENTRIES:
@@ -80,7 +80,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = (), voc
             for url in batch["url"].to_pylist():
                 host, path = split_url(url)
                 rule, verdict = judge.rule(host, path)
-                terms = judge.hits(host + path.translate(_ASCII_LOWER))
+                terms = judge.hits((url or "").translate(_ASCII_LOWER))
                 rows.append((host, path, rule, verdict or ("block" if sum(terms.values()) >= 1 else "allow"), sorted(terms)))
             columns = [list(x) for x in zip(*rows, strict=True)] or [[]] * 5
             kinds = [pa.string()] * 4 + [pa.list_(pa.string())]
