@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.llm.frames import saved
@@ -96,14 +96,19 @@ def word_rates(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
 
 
 def rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The seeds of each item (``seed``, ``item_id``): those made of rare words, and always the rarest three."""
+    """The seeds of each item (``seed``, ``item_id``): those made of rare words, and always the rarest three.
+
+    An item gives all its seeds if at most half of its stretches of a few words have a rare one: else a few edits could remove them all.
+    """
     places = items.select("item_id", "words", F.posexplode("seeds").alias("at", "seed"))
     words = places.select("item_id", "seed", "at", F.explode(F.slice("words", F.col("at") + 1, SEED_WORDS)).alias("word"))
     rates = saved(word_rates(docs, filter_of(words, "word")), "word-rates")
     total = max(1, (rates.where("word = 0").agg(F.sum("n")).first()[0] or 0))
     rarity = words.join(rates, "word", "left").groupBy("item_id", "seed", "at").agg(F.sum(F.log((F.coalesce("n", F.lit(0)) + 1) / total)).alias("rate"))
     rank = F.expr("row_number() OVER (PARTITION BY item_id ORDER BY rate, at)")
-    return rarity.withColumn("rank", rank).where((F.col("rank") <= 3) | (F.col("rate") + np.log(1e6) <= np.log(RARE))).select("seed", "item_id").distinct()
+    item, stretch, rare = Window.partitionBy("item_id"), F.floor(F.col("at") / SEED_WORDS), F.col("rate") + np.log(1e6) <= np.log(RARE)
+    few = 2 * F.size(F.collect_set(F.when(rare, stretch)).over(item)) <= F.max(stretch).over(item) + 1
+    return rarity.withColumns({"rank": rank, "few": few}).where((F.col("rank") <= 3) | rare | F.col("few")).select("seed", "item_id").distinct()
 
 
 def seeded_passages(docs: DataFrame, seeds: np.ndarray, reach: int) -> DataFrame:

@@ -55,3 +55,13 @@ def test_edited_copies(spark, documents):
     assert found == {(i, i % 20) for i in range(100)} | {(None, 0)}
     assert {r.doc_id for r in drop_leaks(docs, bench).collect()} == {None, *range(100, 202)}
     assert find_leaks(docs.limit(0), bench).count() == 0 == find_leaks(docs, bench.limit(0)).count()
+
+
+def test_edited_copy_of_an_item_of_frequent_words(spark, documents):
+    rng = random.Random(1)
+    frequent = "to be not that is the of and in it he was for on are as with his they at".split()
+    filler = lambda n: " ".join(rng.choices([*frequent, "or", "question"], [4] * len(frequent) + [1, 1], k=n))
+    copy = "to be and not to be that is the problem"
+    docs = documents(*((i, filler(200)) for i in range(50)), (50, f"{filler(20)} {copy} {filler(20)}"))
+    bench = spark.createDataFrame([(1, "to be or not to be that is the question")], "item_id long, text string")
+    assert {r.doc_id: r.score for r in find_leaks(docs, bench).collect()}[50] >= 0.7
