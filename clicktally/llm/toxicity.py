@@ -3,7 +3,7 @@
 The kernel compares two words by the letter triples they share, in order but not necessarily next to one another: each
 triple counts less the wider it is spread. An insult with letters put in between, or with a new ending, so stays close to
 the plain one. Training sees only how a word compares with a few hundred landmark words (Nyström's approximation), which
-turns the kernel machine into a linear one. A text is as toxic as its most toxic word.
+turns the kernel machine into a linear one. A text is as toxic as its most toxic word, also one spelled with spaces.
 
 The labels say which texts are toxic, not which words. Training starts from words that occur in toxic texts alone, and too
 often for that to be chance, with copies of a text counting once. It then takes in words that score like them.
@@ -11,6 +11,7 @@ often for that to be chance, with copies of a text counting once. It then takes
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ LANDMARKS = 256
 WIDTH, DECAY = 20, 0.6
 #: A triple starts at a letter and goes on at these distances.
 _SPREADS = [(a, b) for b in range(2, 5) for a in range(1, b)]
+#: Three or more words in a row of one or two characters: a longer word may be spelled with them.
+_SPACED = re.compile(r"(?<!\S)\S{1,2}(?:\s+\S{1,2}){2,}(?!\S)")
 #: Words whose scores a task remembers.
 REMEMBERED = 400_000
 
@@ -68,6 +71,21 @@ def parts(word: str) -> list[str]:
     return [word] if len(word) <= WIDTH else [word[i : i + WIDTH] for i in range(0, len(word) - WIDTH // 2, WIDTH // 2)]
 
 
+def spaced_words(text: str) -> set[str]:
+    """What three or more very short words in a row spell when joined, from each of them on, up to the letters compared at once."""
+    found = set()
+    for run in _SPACED.finditer(text):
+        pieces = [p for p in map(letters, run[0].split()) if p]
+        for i in range(len(pieces) - 2):
+            word = pieces[i] + pieces[i + 1]
+            for piece in pieces[i + 2 : i + WIDTH]:
+                word += piece
+                if len(word) > WIDTH:
+                    break
+                found.add(word)
+    return found
+
+
 @dataclass
 class ToxicWords:
     """Weight of each triple; where the border between clean and toxic lies, and how sharp it is."""
@@ -181,7 +199,7 @@ def scorer(model: ToxicWords) -> Callable[[pa.Array], np.ndarray]:
 
     def score(column: pa.Array) -> np.ndarray:
         nonlocal known
-        texts = [set((t or "").lower().split()) for t in column.to_pylist()]
+        texts = [set(t.split()) | spaced_words(t) for t in ((t or "").lower() for t in column.to_pylist())]
         new = list(set().union(*texts).difference(known))
         if len(known) + len(new) > REMEMBERED:
             known, new = {}, list(set().union(*texts))

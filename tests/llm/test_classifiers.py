@@ -43,7 +43,7 @@ def test_insults_with_letters_put_in_between(spark, documents):
     plain = ["table", "window", "garden", "letter", "summer", "river", "button", "yellow", "moment", "silver", "answer", "doctor"]
     texts = [(i % 3 == 0, [plain[i % 12], plain[i % 7], plain[i % 5]] + (["grumblock", "snotwhistle"][i % 2 : i % 2 + 1] if i % 3 == 0 else [])) for i in range(200)]
     model = toxicity.train(texts)
-    docs = documents((1, "table and GRUMBLOCK!"), (2, "a g.r.u.m.b.l.o.c.k"), (3, "grumxblocks"), (4, "summer garden"), (5, None), (6, ""), (7, "snot-whistle"), (8, "river" * 9000))
-    assert [r.doc_id for r in toxicity.score_texts(docs, model).orderBy("doc_id").collect() if r.score >= 0.5] == [1, 2, 3, 7]
+    docs = documents((1, "table and GRUMBLOCK!"), (2, "a g.r.u.m.b.l.o.c.k"), (3, "grumxblocks"), (4, "summer garden"), (5, None), (6, ""), (7, "snot-whistle"), (8, "river" * 9000), (9, "you are a g r u m b l o c k !"), (10, "gr um bl oc k"), (11, "it is on a s u m m e r"))
+    assert [r.doc_id for r in toxicity.score_texts(docs, model).orderBy("doc_id").collect() if r.score >= 0.5] == [1, 2, 3, 7, 9, 10]
     assert toxicity.score_texts(docs, toxicity.train([])).where("score >= 0.5").count() == 0
     assert toxicity.score_texts(docs.limit(0), model).count() == 0
