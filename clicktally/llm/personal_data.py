@@ -12,6 +12,7 @@ patterns before anything is estimated.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -51,7 +52,10 @@ _NUMBERS = re.compile(r"[0-9][0-9 ().-]*")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TWO_NAMES = re.compile(r"[A-Z][a-z]+ [A-Z][a-z]+\b")
+_LATIN = [c for c in map(chr, range(0x10000)) if unicodedata.name(c, "").startswith("LATIN ")]
+#: Accents may also follow their letter as characters of their own.
+_UPPER, _LOWER = "".join(filter(str.isupper, _LATIN)), "".join(filter(str.islower, _LATIN)) + "\u0300-\u036f"
+_TWO_NAMES = re.compile(rf"[{_UPPER}][{_LOWER}]+ [{_UPPER}][{_LOWER}]+(?!\w)")
 _TOKEN = re.compile(r"[A-Za-z0-9_+/-]+")
 _KEY = re.compile(r"(?:[A-Z]{4}[0-9A-Z]{16}|[0-9a-f]{16,}|[A-Za-z0-9_-]{32,})\Z")
 _LAST_WORD = re.compile(r"([^\W\d_]+)\W*\Z")
@@ -99,11 +103,11 @@ def candidates(text: str) -> Iterator[tuple[Span, Pattern]]:
     """Spans that may be names or secrets, with what the labelers say of them."""
     m = _TWO_NAMES.search(text)
     while m:
-        first, last = m[0].split(" ")
+        first, last = unicodedata.normalize("NFC", m[0]).split(" ")
         shape = NO if first == last or len(last) < 3 else ABSTAIN
         listed = NO if first in NO_NAMES or last in NO_NAMES else YES if first in GIVEN_NAMES else ABSTAIN
         yield (m.start(), 4, m.end()), (4, shape, listed, _cue(text, m.start(), NAME_CUES), min(3, len(m[0]) // 8), 0)
-        m = _TWO_NAMES.search(text, m.end() - len(last) if first in NO_NAMES else m.end())
+        m = _TWO_NAMES.search(text, m.start() + m[0].index(" ") + 1 if first in NO_NAMES else m.end())
     done = 0
     for run in _NUMBERS.finditer(text):
         start = run.start()

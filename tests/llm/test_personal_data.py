@@ -66,3 +66,12 @@ def test_names_and_secrets_are_found_without_labels(spark, documents):
         assert [k for k, _ in got] == [["name"], ["secret"], [], []][i % 4], (text, got)
     assert found[400] == found[401] == []
     assert pii.find_personal_data(docs.limit(0), {}).count() == 0 and pii.learn(pii.vote_patterns(docs.limit(0))) == {}
+
+
+def test_names_with_accents(spark, documents):
+    # Made-up people.
+    names = ["José García", "María López", "François Müller", "Łukasz Żak", "Zoë Öberg", "José García", "Anna Berger"]
+    docs = documents(*((i, f"write to Mr {names[i % 7]} soon") for i in range(210)))
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(docs, pii.learn(pii.vote_patterns(docs))).collect()}
+    for i, spans in found.items():
+        assert [(s.kind, s.start, s.end) for s in spans] == [("name", 12, 12 + len(names[i % 7]))], names[i % 7]
