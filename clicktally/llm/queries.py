@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm import chat, decontamination, exact_dedup, language_cnn, language_model, mixing, toxicity, url_filter
+from clicktally.llm import chat, decontamination, exact_dedup, language_cnn, language_model, license_notices, mixing, source_divergence, toxicity, turn_repair, url_filter
 from clicktally.llm import near_copies as near
 from clicktally.llm import personal_data as pii
 from clicktally.llm.frames import in_fold
@@ -103,3 +103,34 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), in_fold(F.col("doc_id"), 7, 2)
     scores = language_model.score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repaired_chats(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text for each of the conversations (``conv_id``), also those without any turn left."""
+    report = turn_repair.repair_report(turns)
+    every = conversations.select(F.col("conv_id").cast("long").alias("id")).distinct()
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    rest = [F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")]
+    return every.join(report, every.id.eqNullSafe(report.conv_id), "left").select(F.col("id").alias("conv_id"), *counts, *rest)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses every document names or quotes, and where its first and last license phrase begin."""
+    found = license_notices.find_notices(read_table(spark, folder, "documents"))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.similarity"), F.lit(0.0))).alias("score"),
+        "notices",
+    )
+
+
+def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ from one another, and the terms that set each apart."""
+    return source_divergence.compare_sources(read_table(spark, folder, "documents"))
