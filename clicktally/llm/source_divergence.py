@@ -10,6 +10,7 @@ all terms of ``(p - q)^2 / q``. A term counts only if three documents of its lan
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,35 +18,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.llm.frames import saved
 
-#: Characters of a term: ASCII letters and all beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Different chunks that a task gathers before it passes their counts on.
-GATHERED = 400_000
-#: Documents are numbered within their task in so many bits. Sums of squares of the numbers must fit into 38 digits.
-ROW_BITS = 27
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Bytes of a term in UTF-8: lower-case ASCII letters and all beyond ASCII.
+TERM = re.compile(rb"[^\x00-\x60\x7B-\x7F]+")
+#: Different chunks or terms that a task gathers before it passes their counts on.
+GATHERED = 600_000
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of each chunk in each group: ``lang``, ``source``, ``chunk``, ``n``; ``low`` and ``high`` number two documents that hold it, ``more`` says whether others do."""
-    schema = "lang string, source string, chunk string, n long, low long, high long, more boolean"
-    names = [c.split()[0] for c in schema.split(", ")]
+    """Occurrences of each chunk in each group, in as many rows as tasks met it: ``lang``, ``source``, ``chunk``, ``n``, the number of ``docs`` that hold it, and the numbers of two of them, ``low`` and ``high``."""
+    schema = "lang string, source string, chunk string, n long, docs long, low long, high long"
 
     def sent(held: dict[tuple[str, str], dict[bytes, list]]) -> Iterator[pa.RecordBatch]:
         for (lang, source), chunks in held.items():
-            n, low, high, docs = (list(c) for c in zip(*chunks.values(), strict=True))
-            keys = pa.array(list(chunks), pa.binary()).cast(pa.string())
-            columns = [pa.repeat(lang, len(keys)), pa.repeat(source, len(keys)), keys, *(pa.array(c, pa.int64()) for c in (n, low, high)), pa.array(np.array(docs) > 2)]
-            yield from pa.Table.from_arrays(columns, names).to_batches(10_000)
+            if chunks:
+                columns = [pa.array(c, pa.int64()) for c in zip(*chunks.values(), strict=True)]
+                yield from named(schema, [pa.repeat(lang, len(chunks)), pa.repeat(source, len(chunks)), pa.array(list(chunks), pa.binary()).cast(pa.string()), *columns])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[str, str], dict[bytes, list]] = {}
-        size, row = 0, TaskContext.get().partitionId() << ROW_BITS
+        size, row = 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             for lang, source, text in zip(*(batch[c] for c in ("lang", "source", "text")), strict=True):
                 group, row = held.setdefault((lang.as_py(), source.as_py()), {}), row + 1
@@ -53,42 +49,73 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
                 for chunk, n in Counter(text.as_buffer().to_pybytes().split()).items():
                     known = group.get(chunk)
                     if known is None:
-                        group[chunk] = [n, row, row, 1]
+                        group[chunk] = [n, 1, row, row]
                     else:
                         known[0] += n
-                        known[2] = row
-                        known[3] += 1
+                        known[1] += 1
+                        known[3] = row
                 size += len(group)
                 if size > GATHERED:
-                    yield from sent({k: v for k, v in held.items() if v})
+                    yield from sent(held)
                     held, size = {}, 0
-        yield from sent({k: v for k, v in held.items() if v})
+        yield from sent(held)
 
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
     return docs.select(text("lang"), text("source"), text("text")).mapInArrow(counted, schema)
 
 
-def merged_documents() -> list[Column]:
-    """Merges ``low``, ``high`` and ``more`` of several rows.
+def named(schema: str, columns: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+    return iter(pa.Table.from_arrays(columns, [c.split()[0] for c in schema.split(", ")]).to_batches(10_000))
+
+
+def chunk_terms(chunks: DataFrame) -> DataFrame:
+    """Occurrences of the terms of all chunks: ``lang``, ``source``, ``term``, ``n`` and ``docs``, up to three numbers that stand for different documents.
 
-    There are only two different documents if each is the first or the last, so if the sum of ``(x - first) * (last - x)`` over all is 0.
+    The rows of a chunk lie together, so it is split once. Tasks add up what they meet, as a term may stand in any number of chunks.
     """
-    big = lambda c: F.col(c).cast("decimal(19,0)")
-    exact = lambda c: c.cast("decimal(38,0)")
-    first, last = exact(F.min("low")), exact(F.max("high"))
-    plain, squares = exact(F.sum(big("low") + big("high"))), exact(F.sum(exact(big("low") * big("low") + big("high") * big("high"))))
-    between = exact((first + last) * plain) - squares - exact(exact(2 * F.count("*")) * exact(first * last))
-    return [F.min("low").alias("low"), F.max("high").alias("high"), (F.bool_or("more") | (between > 0)).alias("more")]
+    schema = "lang string, source string, term string, n long, docs array<long>"
+
+    def sent(held: dict[tuple[str, str], dict[bytes, tuple]]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in held.items():
+            n, docs = zip(*terms.values(), strict=True)
+            yield from named(schema, [pa.repeat(lang, len(n)), pa.repeat(source, len(n)), pa.array(list(terms), pa.binary()).cast(pa.string()), pa.array(n, pa.int64()), pa.array(docs, pa.list_(pa.int64()))])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, str], dict[bytes, tuple]] = {}
+        last, terms, size = None, [], 0
+        for batch in batches:
+            for chunk, lang, source, n, docs, low, high in zip(*(batch[c].to_pylist() for c in ("chunk", "lang", "source", "n", "docs", "low", "high")), strict=True):
+                if chunk != last:
+                    last, terms = chunk, TERM.findall(chunk.encode().lower())
+                if not terms:
+                    continue
+                group = held.setdefault((lang, source), {})
+                size -= len(group)
+                own = (low,) if docs == 1 else (low, high) if docs == 2 else (low, high, -1)
+                for term in terms:
+                    before = group.get(term)
+                    if before is None:
+                        group[term] = n, own
+                    else:
+                        group[term] = before[0] + n, before[1] if len(before[1]) > 2 else tuple({*before[1], *own})[:3]
+                size += len(group)
+            if size > GATHERED:
+                yield from sent(held)
+                held, size = {}, 0
+        yield from sent(held)
+
+    return chunks.mapInArrow(split, schema)
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """The terms that three documents of their language hold: ``lang``, ``term`` and ``held``, an array of each ``source`` with the term and its occurrences ``n``."""
-    counted = saved(chunk_counts(docs).groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), *merged_documents()), "chunks")
-    chunks = counted.select("chunk").distinct()
-    chunks = chunks.select("chunk", F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0)).alias("terms")).where(F.size("terms") > 0)
-    terms = counted.join(chunks, "chunk").select("lang", "source", F.explode("terms").alias("term"), "n", "low", "high", "more")
-    terms = terms.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), *merged_documents())
-    return terms.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("held"), *merged_documents()).where("more").select("lang", "term", "held")
+    chunks = chunk_counts(docs).repartition("chunk").groupBy("chunk", "lang", "source")
+    # A document is counted whole in one task, so numbers of documents add up.
+    chunks = chunks.agg(*(f(c).alias(c) for f, c in ((F.sum, "n"), (F.sum, "docs"), (F.min, "low"), (F.max, "high")))).sortWithinPartitions("chunk")
+    some = F.slice(F.array_distinct(F.flatten(F.collect_list("docs"))), 1, 3).alias("docs")
+    terms = chunk_terms(chunks).repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), some)
+    terms = terms.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("held"), some)
+    return terms.where(F.size("docs") > 2).drop("docs")
 
 
 def shares(counts: np.ndarray, whole: np.ndarray) -> np.ndarray:
