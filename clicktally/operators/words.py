@@ -11,7 +11,7 @@ before the shuffle, so a word as common as ``the`` costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions.text import space_tokens
@@ -67,3 +67,33 @@ def approx_distinct_tokens(lines: DataFrame, group_col: str, line_col: str = "li
         F.lit(None).cast(lines.schema[group_col].dataType).alias(group_col), "words"
     )
     return per_group.unionByName(overall)
+
+
+def spaced_words(line_col: str = "line") -> Column:
+    """The non-empty pieces of a line between single spaces."""
+    return F.filter(F.split(line_col, " "), lambda word: word != "")
+
+
+def word_weights(lines: DataFrame, file_col: str = "source_file", line_col: str = "line") -> DataFrame:
+    """Each word of each file with its occurrences ``cnt``, the number of ``files`` that hold it, and ``weight = cnt * ln(all files / files)``.
+
+    A word as common as ``the`` is in nearly every file: its rows meet its number of files in a join, which the adaptive
+    planner splits over several tasks.
+    """
+    every = lines.agg(F.count_distinct(file_col)).first()[0]
+    counts = lines.select(file_col, F.explode(spaced_words(line_col)).alias("word")).groupBy(file_col, "word").agg(F.count("*").alias("cnt"))
+    files = counts.groupBy("word").agg(F.count("*").alias("files"))
+    weight = F.col("cnt") * F.log(F.lit(float(every)) / F.col("files"))
+    return counts.join(files, "word").select(file_col, "word", "cnt", "files", weight.alias("weight"))
+
+
+def collocations(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Pairs of neighbouring words with their occurrences ``cnt`` and ``lift``, how much more often they meet than by chance."""
+    words = lines.select(spaced_words(line_col).alias("words")).where(F.size("words") > 1)
+    pairs = words.select(F.explode(F.arrays_zip(F.expr("slice(words, 1, size(words) - 1)").alias("word"), F.expr("slice(words, 2, size(words) - 1)").alias("next_word"))).alias("pair"))
+    pairs = pairs.select("pair.word", "pair.next_word").groupBy("word", "next_word").agg(F.count("*").alias("cnt"))
+    every = pairs.agg(F.sum("cnt")).first()[0]
+    begin = pairs.groupBy("word").agg(F.sum("cnt").alias("begin"))
+    end = pairs.groupBy("next_word").agg(F.sum("cnt").alias("end"))
+    lift = F.col("cnt") * F.lit(float(every or 0)) / (F.col("begin").cast("double") * F.col("end"))
+    return pairs.join(begin, "word").join(end, "next_word").select("word", "next_word", "cnt", lift.alias("lift"))

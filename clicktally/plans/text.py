@@ -39,6 +39,16 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return W.approx_distinct_tokens(_lines(spark, folder), "source_file")
 
 
+def file_word_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each word stands out in each file: often used there, and in few other files."""
+    return W.word_weights(_lines(spark, folder))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often two words stand next to each other than chance would have it."""
+    return W.collocations(_lines(spark, folder))
+
+
 # DuckDB: tokens of each corpus line, split as the jobs define it.
 _TOKENS = """
 WITH _l AS (
@@ -74,3 +84,18 @@ FROM _l
 EXACT_DISTINCT_WORDS_SQL = _TOKENS + """
 SELECT source_file, count(DISTINCT token) AS words FROM tok GROUP BY ROLLUP (source_file)
 """
+
+FILE_WORD_WEIGHTS_SQL = """
+WITH w AS (SELECT source_file, unnest(list_filter(string_split(line, ' '), lambda x: x <> '')) AS word FROM corpus_lines),
+c AS (SELECT source_file, word, count(*) AS cnt FROM w GROUP BY ALL),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word)
+SELECT source_file, word, cnt, files, cnt * ln((SELECT count(DISTINCT source_file) FROM corpus_lines) / files) AS weight FROM c JOIN f USING (word)
+"""
+
+WORD_COLLOCATIONS_SQL = """
+WITH l AS (SELECT list_filter(string_split(line, ' '), lambda x: x <> '') AS w FROM corpus_lines),
+p AS (SELECT unnest(w[:-2]) AS word, unnest(w[2:]) AS next_word FROM l WHERE len(w) > 1),
+c AS (SELECT word, next_word, count(*) AS cnt FROM p GROUP BY ALL)
+SELECT word, next_word, cnt, cnt * (SELECT count(*) FROM p) / (
+  (sum(cnt) OVER (PARTITION BY word))::DOUBLE * (sum(cnt) OVER (PARTITION BY next_word))::DOUBLE) AS lift FROM c
+"""
