@@ -26,17 +26,18 @@ from clicktally.llm.frames import saved
 #: Bytes of a term in UTF-8: lower-case ASCII letters and all beyond ASCII.
 TERM = re.compile(rb"[^\x00-\x60\x7B-\x7F]+")
 #: Different chunks or terms that a task gathers before it passes their counts on.
-GATHERED = 600_000
+GATHERED = 1_000_000
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of each chunk in each group, in as many rows as tasks met it: ``lang``, ``source``, ``chunk``, ``n``, the number of ``docs`` that hold it, and the numbers of two of them, ``low`` and ``high``."""
-    schema = "lang string, source string, chunk string, n long, docs long, low long, high long"
+    """Occurrences of each chunk in each group, in as many rows as tasks met it: ``lang``, ``source``, ``chunk``, ``n``, and the number of ``docs`` that hold it. One or two documents are also named by number, ``low`` and ``low + span``."""
+    schema = "lang string, source string, chunk string, n long, docs long, low long, span long"
 
     def sent(held: dict[tuple[str, str], dict[bytes, list]]) -> Iterator[pa.RecordBatch]:
         for (lang, source), chunks in held.items():
             if chunks:
-                columns = [pa.array(c, pa.int64()) for c in zip(*chunks.values(), strict=True)]
+                n, docs, low, high = (np.array(c) for c in zip(*chunks.values(), strict=True))
+                columns = [pa.array(c) for c in (n, docs, np.where(docs < 3, low, 0), np.where(docs < 3, high - low, 0))]
                 yield from named(schema, [pa.repeat(lang, len(chunks)), pa.repeat(source, len(chunks)), pa.array(list(chunks), pa.binary()).cast(pa.string()), *columns])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +92,7 @@ def chunk_terms(chunks: DataFrame) -> DataFrame:
                     continue
                 group = held.setdefault((lang, source), {})
                 size -= len(group)
-                own = (low,) if docs == 1 else (low, high) if docs == 2 else (low, high, -1)
+                own = (low,) if docs == 1 else (low, high) if docs == 2 else (-1, -2, -3)
                 for term in terms:
                     before = group.get(term)
                     if before is None:
@@ -111,7 +112,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """The terms that three documents of their language hold: ``lang``, ``term`` and ``held``, an array of each ``source`` with the term and its occurrences ``n``."""
     chunks = chunk_counts(docs).repartition("chunk").groupBy("chunk", "lang", "source")
     # A document is counted whole in one task, so numbers of documents add up.
-    chunks = chunks.agg(*(f(c).alias(c) for f, c in ((F.sum, "n"), (F.sum, "docs"), (F.min, "low"), (F.max, "high")))).sortWithinPartitions("chunk")
+    chunks = chunks.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("low").alias("low"), F.max(F.col("low") + F.col("span")).alias("high")).sortWithinPartitions("chunk")
     some = F.slice(F.array_distinct(F.flatten(F.collect_list("docs"))), 1, 3).alias("docs")
     terms = chunk_terms(chunks).repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), some)
     terms = terms.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("held"), some)
