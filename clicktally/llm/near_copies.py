@@ -152,15 +152,47 @@ def _close(size_a: Column, size_b: Column, sketch_a: Column, sketch_b: Column) -
     return differing <= size_a + size_b - 2 * F.ceil(PERCENT * (size_a + size_b) / (100 + PERCENT))
 
 
+def possible() -> tuple[Column, Column]:
+    """How many shingles two sets must share, and whether they can be similar at all, from columns ``size_a``, ``size_b`` and so on."""
+    of = lambda name: (F.col(f"{name}_a"), F.col(f"{name}_b"))
+    return _needed(*of("size"), *of("more")), _fit(*of("size")) & _close(*of("size"), *of("sketch"))
+
+
 def holders(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Which sets hold shingles that sets of other labels hold too: ``holders``, ``id`` and ``shingles``.
+    """Which sets hold shingles that sets of other labels hold too: ``holders``, ``id``, ``shingles`` and ``after``.
 
     The shingles of a passage are mostly held by the same sets. Such shingles count as one, named by a 128-bit digest of the ids
-    that hold them; ``shingles`` says how many they are.
+    that hold them; ``shingles`` says how many they are, and ``after`` how many the set has from there on, from the least to the most held.
     """
     digest = F.struct(*(F.bit_xor(F.xxhash64("id", F.lit(seed))) for seed in (1, 2)))
-    lists = shared.join(labels, "id").groupBy("shingle").agg(digest.alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"))
-    return shared.join(lists.where("low != high").select("shingle", "holders"), "shingle").groupBy("holders", "id").agg(F.count("*").alias("shingles"))
+    lists = shared.join(labels, "id").groupBy("shingle").agg(digest.alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("sets"))
+    held = shared.join(lists.where("low != high").select("shingle", "holders", "sets"), "shingle").groupBy("id", "sets", "holders").agg(F.count("*").alias("shingles"))
+    return held.withColumn("after", F.sum("shingles").over(Window.partitionBy("id").orderBy(F.desc("sets"), F.desc("holders")))).drop("sets")
+
+
+def candidates(left: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of ids (``a``, ``b``) with different labels that share as many shingles of their prefixes as similar sets must.
+
+    The least held shingles that two similar sets share come before all others they share. Sets therefore only meet where both still have enough
+    shingles to come; what they share in all is then counted once for each pair.
+    """
+    info = left.select("id", "label", "holders", "after").join(known.drop("first"), "id")
+    a, b = (info.select("holders", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "more", "label", "sketch", "after"))) for side in "ab")
+    apart = (F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b"))
+    needed, fit = possible()
+    enough = F.least("after_a", "after_b") >= needed
+    pairs = a.join(b, (a.holders == b.holders) & apart & enough & fit).groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.first(needed).alias("needed"))
+    lists = left.groupBy("id").agg(F.collect_list(F.struct(F.xxhash64("holders").alias("key"), "shingles")).alias("held"))
+    of = lambda side: lists.select(F.col("id").alias(side), F.col("held.key").alias(f"keys_{side}"), F.col("held.shingles").alias(f"shingles_{side}"))
+
+    def shared_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b, shingles, needed in zip(batch["keys_a"], batch["keys_b"], batch["shingles_a"], batch["needed"].to_pylist(), strict=True):
+                keep.append(shingles.values.to_numpy()[np.isin(a.values.to_numpy(), b.values.to_numpy())].sum() >= needed)
+            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
+
+    return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(shared_enough, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -201,10 +233,9 @@ def find_groups(docs: DataFrame) -> DataFrame:
     held = saved(shared.groupBy("id").agg(F.count("*").alias("held")), "held")
     leaders = shared.join(held, "id").groupBy("shingle").agg(F.max_by("id", F.struct("held", "id")).alias("leader"))
 
-    info = lambda side: known.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("more").alias(f"more_{side}"))
-    needed = _needed(F.col("size_a"), F.col("size_b"), F.col("more_a"), F.col("more_b"))
+    info = lambda side: known.select(F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("size", "more", "sketch")))
     best = shared.join(leaders, "shingle").where("leader != id").groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).count().join(info("a"), "a").join(info("b"), "b")
-    fit = _fit(F.col("size_a"), F.col("size_b"))
+    needed, fit = possible()
     best = best.where(fit & (2 * F.col("count") >= needed)).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     near = saved(similar(best, docs, known), "leader-links")
     step = near.select(F.col("a").alias("from"), F.col("b").alias("to"))
@@ -213,13 +244,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
         label = label.join(step, label.label == step["from"], "left").select("id", F.coalesce("to", "label").alias("label"))
 
     held = held.join(saved(label, "labels"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    left = holders(shared, held.select("id", "label"))
-    left = saved(left.join(held.join(known.drop("first"), "id"), "id"), "open-shingles")
-    a, b = (left.select("holders", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "more", "label", "held", "sketch", "shingles"))) for side in "ab")
-    apart = (F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b"))
-    close = _close(*(F.col(c) for c in ("size_a", "size_b", "sketch_a", "sketch_b")))
-    pairs = a.join(b, (a.holders == b.holders) & apart & fit & (F.least("held_a", "held_b") >= needed) & close)
-    pairs = pairs.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.sum("shingles_a").alias("common"), F.first(needed).alias("needed")).where("common >= needed")
+    left = saved(holders(shared, held.select("id", "label")).join(held.select("id", "label"), "id"), "open-shingles")
+    pairs = candidates(left, known)
     links = near.unionByName(similar(pairs, docs, known))
 
     groups = known.join(components(links), "id", "left")

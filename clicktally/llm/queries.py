@@ -64,7 +64,7 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a fifth of the labels is held out from training."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(F.col("doc_id"), 5, 0)
-    model = toxicity.train(toxicity.labelled_words(docs, read_table(spark, folder, "labels").where(~held_out)))
+    model = toxicity.learn(docs, read_table(spark, folder, "labels").where(~held_out))
     scores = toxicity.score_texts(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

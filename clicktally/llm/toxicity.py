@@ -183,14 +183,35 @@ def train(texts: list[tuple[bool, list[str]]], rounds: int = 4, seed: int = 0) -
     return model
 
 
-def labelled_words(docs: DataFrame, labels: DataFrame) -> list[tuple[bool, list[str]]]:
-    """The different words of a bounded number of labelled texts, brought to the driver."""
+def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``toxic`` and the different ``words`` of a bounded number of labelled texts: of each kind, those with the smallest hash of their id."""
     chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", (F.col("toxic") > 0).alias("toxic")).dropDuplicates(["doc_id"])
-    chosen = chosen.withColumn("rank", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")))
+    chosen = chosen.withColumn("hash", F.xxhash64("doc_id"))
+    most = {True: TOXIC_TEXTS, False: CLEAN_TEXTS}
+    # Of a large class, only the hashes among which twice as many are expected are ranked.
+    found = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    limit = {toxic: min((1 << 63) - 1, int(2 * most[toxic] / n * (1 << 64)) - (1 << 63)) for toxic, n in found.items()}
+    chosen = chosen.where(F.col("hash") <= F.when(F.col("toxic"), limit.get(True, 0)).otherwise(limit.get(False, 0)))
+    chosen = chosen.withColumn("rank", F.row_number().over(Window.partitionBy("toxic").orderBy("hash", "doc_id")))
     chosen = chosen.where(F.col("rank") <= F.when(F.col("toxic"), TOXIC_TEXTS).otherwise(CLEAN_TEXTS))
     words = F.array_distinct(F.split(F.lower("text"), "\\s+"))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").select("toxic", words.alias("words"))
-    return [(r["toxic"], r["words"]) for batch in rows.toArrow().to_batches(100) for r in batch.to_pylist() if r["words"]]
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").select("toxic", words.alias("words"))
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> ToxicWords:
+    """Train on labelled texts. The bounded sample is gathered in one task, and only the model comes to the driver."""
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        same: dict[str, str] = {}
+        texts = []
+        for batch in batches:
+            for at in range(0, len(batch), 100):
+                texts += [(r["toxic"], [same.setdefault(w, w) for w in r["words"]]) for r in batch.slice(at, 100).to_pylist() if r["words"]]
+        model = train(texts)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.border]), pa.array([model.slope])], ["weights", "border", "slope"])
+
+    row = labelled_words(docs, labels).repartition(1).mapInArrow(trained, "weights binary, border double, slope double").first()
+    return ToxicWords(np.frombuffer(row.weights, np.float32), row.border, row.slope)
 
 
 def scorer(model: ToxicWords) -> Callable[[pa.Array], np.ndarray]:
