@@ -19,7 +19,7 @@ from clicktally.sources.tables import read_table
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learns from all labels and drops the documents that score 0.5 or more."""
-    return toxicity.drop_toxic(docs, toxicity.train(toxicity.labelled_words(docs, read_table(spark, sf_dir, "labels"))))
+    return toxicity.drop_toxic(docs, toxicity.learn(docs, read_table(spark, sf_dir, "labels")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
