@@ -98,22 +98,24 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def wanted_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """The whole sets of the documents in the filter: ``id`` and ``shingles``, their hashes in rising order, once for each id."""
+    """The whole sets of the documents in the filter: ``id`` and ``shingles``, their hashes in rising order, at most once from each task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in batches:
             found = maybe_in(wanted, np.asarray(pc.fill_null(batch["doc_id"], NO_ID)).view(np.uint64))
             for piece in slices(batch.take(pa.array(found))):
                 shingles, firsts = shingle_sets(piece["text"], SHINGLE_WORDS)
-                sets = [shingles[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, firsts).view(np.int64)), pa.array(sets, pa.binary())], ["id", "shingles"])
+                ids = _set_ids(shingles, firsts).view(np.int64)
+                new = [i for i in np.sort(np.unique(ids, return_index=True)[1]) if int(ids[i]) not in sent]
+                sent.update(ids[new].tolist())
+                yield pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array([shingles[firsts[i] : firsts[i + 1]].tobytes() for i in new], pa.binary())], ["id", "shingles"])
 
-    rows = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(cut, "id long, shingles binary")
-    return rows.groupBy("id").agg(F.first("shingles").alias("shingles"))
+    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(cut, "id long, shingles binary")
 
 
 def similar(pairs: DataFrame, docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Those of the pairs of ids (``a``, ``b``) whose whole sets are similar. ``known`` names a document, ``first``, for each id."""
+    """Those of the pairs of ids (``a``, ``b``) whose whole sets are similar, some perhaps repeated. ``known`` names a document, ``first``, for each id."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
