@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.llm.frames import saved
+from clicktally.llm.frames import row_key, saved
 from clicktally.llm.tokens import mix, shingle_hashes, slices, word_hashes
 
 #: Words of a seed; its expected occurrences in a million words at most.
@@ -178,6 +178,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> Dat
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaks = find_leaks(docs, benchmark, least).select(F.col("doc_id").alias("__leak")).distinct()
-    return docs.join(leaks, docs.doc_id == F.col("__leak"), "left_anti")
+    """The documents that hold no benchmark item, with all their columns. Each text is judged on its own, also where others share its ``doc_id`` or it has none."""
+    leaks = find_leaks(docs.select(row_key().alias("doc_id"), "text"), benchmark, least).select(F.col("doc_id").alias("__leak")).distinct()
+    return docs.join(leaks, row_key() == F.col("__leak"), "left_anti")

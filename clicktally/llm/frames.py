@@ -35,3 +35,16 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
 
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def row_key() -> Column:
+    """Names a row by its ``doc_id`` and text, where merged corpora repeat ids or lack them. Only copies of a row share a key."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.col("doc_id").isNull(), F.col("text"))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores behind it as the table's own columns require."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

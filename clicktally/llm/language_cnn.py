@@ -26,7 +26,12 @@ _CLASS = np.zeros(256, np.int64)
 _CLASS[97:123] = _CLASS[65:91] = np.arange(1, 27)
 _CLASS[128:] = np.arange(27, 155)
 CLASSES = 155
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; signs such as ``½`` are none."""
+    return any(found[0].isalpha() for found in _MAYBE_LETTER.finditer(text or ""))
 
 
 @dataclass
@@ -136,7 +141,7 @@ def predict_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         for batch in batches:
             for piece in slices(batch, size=4 << 20):
                 odds = predict(network, tables, piece["text"]) if network.languages else np.zeros((len(piece), 1))
-                has = np.array([bool(network.languages) and bool(t) and _LETTER.search(t) is not None for t in piece["text"].to_pylist()], bool)
+                has = np.array([bool(network.languages) and has_letter(t) for t in piece["text"].to_pylist()], bool)
                 best = [network.languages[k] if ok else "und" for k, ok in zip(odds.argmax(1), has, strict=True)]
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(best, pa.string()), pa.array(np.where(has, odds.max(1), 0.0))], ["doc_id", "lang_pred", "score"])
 

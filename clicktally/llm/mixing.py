@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.llm.frames import saved, word_count
+from clicktally.llm.frames import row_key, saved, word_count
 
 #: Blocks that the documents of one source fall into for running sums, by the leading bits of their hash.
 BLOCK_BITS = 12
@@ -92,18 +92,17 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), fade: flo
     return result.orderBy(F.get("placements", F.lit(0)).position.asc_nulls_last(), "doc_id")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, name: str = "mix", **options) -> DataFrame:
     """The documents in the order of training, one row each time one is taken.
 
-    Adds to the columns of ``docs`` the struct ``mix`` (in place of one of that name) with ``position``, ``words`` (how many words of the
-    text to use) and ``repeat``. Rows that repeat a ``doc_id`` are placed once for all; null ids can't be placed and go.
+    Adds to the columns of ``docs`` the struct ``name`` with ``position``, ``words`` (how many words of the text to use) and ``repeat``.
+    Every row is placed by itself, also those that repeat others or lack a ``doc_id``.
     """
-    plan = mix(docs.dropDuplicates(["doc_id"]) if "doc_id" in docs.columns else docs, **options)
+    key = F.xxhash64(row_key(), F.col("source").cast("string"))
+    copies = Window.partitionBy("__key").orderBy("__key")
+    numbered = docs.withColumn("__key", key).withColumn("__key", F.struct("__key", F.row_number().over(copies).alias("copy")))
+    plan = mix(numbered.select(F.xxhash64("__key").alias("doc_id"), "text", "source"), **options)
     taken = plan.select(F.col("doc_id").alias("__id"), F.posexplode("placements").alias("__repeat", "__at"))
-    return (
-        docs.dropDuplicates(["doc_id"])
-        .join(taken, docs.doc_id == F.col("__id"))
-        .withColumn("mix", F.struct("__at.position", "__at.words", F.col("__repeat").alias("repeat")))
-        .drop("__id", "__at", "__repeat")
-        .orderBy("mix.position", "doc_id")
-    )
+    placed = numbered.join(taken, F.xxhash64("__key") == F.col("__id"))
+    placement = F.struct("__at.position", "__at.words", F.col("__repeat").alias("repeat"))
+    return placed.select(*docs.columns, placement.alias(name), "__id").orderBy(f"{name}.position", "__id").drop("__id")

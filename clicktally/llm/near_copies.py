@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.llm.decontamination import filter_of, maybe_in
-from clicktally.llm.frames import saved
+from clicktally.llm.frames import row_key, saved
 from clicktally.llm.tokens import mix, shingle_hashes, shingle_sets, slices, word_hashes
 
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -259,6 +259,13 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest ``doc_id``, with all its columns; rows without ``doc_id`` stay."""
-    gone = find_groups(docs).where("component_id < doc_id").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, docs.doc_id == F.col("__gone"), "left_anti")
+    """One document of each group, the one with the smallest ``doc_id``, with all its columns.
+
+    Texts without words stay. Unlike texts under one ``doc_id`` are documents of their own, as are those without one; rows that repeat both id and text stay or go together.
+    """
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    groups = saved(find_groups(keyed).select(F.col("doc_id").alias("key"), "component_id"), "near-groups")
+    ids = docs.select(row_key().alias("key"), F.struct(F.col("doc_id").isNull(), "doc_id", row_key().alias("key")).alias("rank"))
+    first = groups.join(ids, "key").groupBy("component_id").agg(F.min("rank").alias("rank"))
+    gone = groups.join(first, "component_id").where("key != rank.key").select(F.col("key").alias("__gone")).distinct()
+    return docs.join(gone, row_key() == F.col("__gone"), "left_anti")

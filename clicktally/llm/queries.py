@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicktally.llm import chat, decontamination, exact_dedup, language_cnn, language_model, license_notices, mixing, source_divergence, toxicity, turn_repair, url_filter
 from clicktally.llm import near_copies as near
 from clicktally.llm import personal_data as pii
-from clicktally.llm.frames import in_fold
+from clicktally.llm.frames import in_fold, partitions
 from clicktally.session import scratch_dir
 from clicktally.sources.tables import read_table
 
@@ -25,8 +25,9 @@ URL_RULES = (
 
 
 def new_index(spark: SparkSession) -> exact_dedup.DigestIndex:
-    """An empty digest index in the shared scratch folder, for a corpus that is deduplicated in one load."""
-    return exact_dedup.DigestIndex(spark, scratch_dir(spark, "digest-index"), f"digest_index_{uuid.uuid4().hex[:12]}")
+    """An empty digest index in the shared scratch folder, for a corpus that is deduplicated in one load. Its buckets follow the number of shuffle partitions."""
+    buckets = max(64, partitions(spark) // 4)
+    return exact_dedup.DigestIndex(spark, scratch_dir(spark, "digest-index"), f"digest_index_{uuid.uuid4().hex[:12]}", buckets)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

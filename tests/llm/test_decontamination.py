@@ -53,7 +53,10 @@ def test_edited_copies(spark, documents):
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(98, None), (99, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()}
     assert found == {(i, i % 20) for i in range(100)} | {(None, 0)}
-    assert {r.doc_id for r in drop_leaks(docs, bench).collect()} == {None, *range(100, 202)}
+    assert {r.doc_id for r in drop_leaks(docs, bench).collect()} == set(range(100, 202))
+    # Other texts under the id of a leaking one, and texts without an id, are judged by themselves.
+    mixed = documents((1, rows[0][1]), (1, rows[150][1]), (None, rows[151][1]))
+    assert {(r.doc_id, r.text) for r in drop_leaks(mixed, bench).collect()} == {(1, rows[150][1]), (None, rows[151][1])}
     assert find_leaks(docs.limit(0), bench).count() == 0 == find_leaks(docs, bench.limit(0)).count()
 
 

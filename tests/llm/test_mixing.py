@@ -60,5 +60,5 @@ def test_odd_rows(spark, documents):
     rows = {(r.doc_id, r["size"], r.taken) for r in mix(docs).collect()}
     assert {(1, 0, 0), (2, 0, 0), (3, 2, 2)} == rows
     assert mix(docs.limit(0)).count() == 0
-    assert [r.mix.words for r in mixed_documents(docs).collect()] == [2]
+    assert [(r.doc_id, r.mix.words) for r in mixed_documents(docs).collect()] == [(3, 2), (3, 2)]
     assert mix(documents((1, None), (2, ""))).agg({"taken": "sum"}).first()[0] == 0

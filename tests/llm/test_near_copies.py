@@ -56,7 +56,10 @@ def test_edited_copies_short_texts_and_odd_rows(spark, documents):
     found = {(r.doc_id, r.n_shingles, r.component_id) for r in find_groups(docs).collect()}
     assert found == by_hand(texts) | {(None, 1, 203), (None, 1, None)}
     kept = [r.doc_id for r in drop_near_copies(docs).collect()]
-    assert sorted(d for d in kept if d is not None) == sorted({c for _, _, c in by_hand(texts)}) and kept.count(None) == 2
+    assert sorted(d for d in kept if d is not None) == sorted({c for _, _, c in by_hand(texts)}) and kept.count(None) == 1
+    # Unlike texts under one id are documents of their own.
+    same = documents((1, texts[0]), (1, "quite another text of more than five words"), (1, texts[205]), (2, texts[0] + " "))
+    assert sorted(r.text for r in drop_near_copies(same).collect()) == sorted([texts[0], "quite another text of more than five words", texts[205]])
     assert find_groups(docs.limit(0)).count() == 0
 
 
