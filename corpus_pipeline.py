@@ -2,8 +2,8 @@
 
 Toxic documents go; of exact copies one stays; of near copies one stays; documents that hold benchmark items go; the rest is
 mixed to the sources' target weights and put in the order of training. Each stage works on all that the one before kept and is
-written as Parquet, so a failed run can go on from the last table. All stages but the last return the columns of
-their input.
+written as Parquet in the shared scratch folder, so a lost executor repeats no earlier stage. All stages but the last return the columns of
+their input. Ids may repeat or be missing: every text is judged as a document of its own.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.llm import decontamination, exact_dedup, mixing, near_copies, toxicity
-from clicktally.llm.frames import saved
+from clicktally.llm.frames import free_name, saved
 from clicktally.llm.queries import new_index
 from clicktally.sources.tables import read_table
 
@@ -35,8 +35,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each time the mix takes a document; ``position`` and ``words`` say when, and how much of it."""
-    return mixing.mixed_documents(docs).withColumns({"position": F.col("mix.position"), "words": F.col("mix.words")}).drop("mix")
+    """A row for each time the mix takes a document; ``position`` and ``words`` say when, and how much of it. Where documents have such columns, theirs keep the names."""
+    mix = free_name(docs, "mix")
+    placed = mixing.mixed_documents(docs, mix)
+    return placed.select(*docs.columns, *(F.col(f"{mix}.{c}").alias(free_name(docs, c)) for c in ("position", "words")))
 
 
 STAGES = [
