@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clicktally.operators import clicks as C
 from clicktally.operators import visits
-from clicktally.plans.clicks import _VALID_CLICKS
+from clicktally.operators.records import decode_clicks
+from clicktally.plans.clicks import _FOLD, _SLIDING, _VALID_CLICKS
 from clicktally.sources.tables import read_table
 
 #: Size of the sketches of distinct users: about 0.8 % error, and exact up to 16,384 users.
@@ -42,6 +43,30 @@ def ad_audience_reach(spark: SparkSession, folder: str) -> DataFrame:
     return finest.cube(*keys).agg(F.sum("clicks").alias("clicks"), users.cast("long").alias("users"))
 
 
+def ad_daily_billable_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad and UTC day: clicks that can be billed, clicks blocked because their (user, ad) was blacklisted when they came, and users with billable clicks."""
+    clicks = _clicks(spark, folder, "arrival_ts", "user_id", "ad_id")
+    priors = C.prior_totals(read_table(spark, folder, "ad_click_totals"))
+    totals = C.fold_totals(C.window_counts(clicks), priors).select(*C.KEYS, "prior_cnt", "blacklisted_at")
+    blocked = (F.col("prior_cnt") >= C.THRESHOLD) | F.coalesce(F.col("arrival_ts") >= F.col("blacklisted_at"), F.lit(False))
+    day = F.expr("date_from_unix_date(cast(floor(unix_micros(arrival_ts) / 86400000000D) as int))").alias("day")
+    marked = clicks.join(totals, C.KEYS).select("ad_id", day, "user_id", blocked.alias("blocked"))
+    per_user = marked.groupBy("ad_id", "day", "user_id").agg(F.count_if(~F.col("blocked")).alias("billable"), F.count_if("blocked").alias("blocked"))
+    return per_user.groupBy("ad_id", "day").agg(
+        F.sum("billable").alias("billable_clicks"), F.sum("blocked").alias("blocked_clicks"), F.count_if(F.col("billable") > 0).alias("billable_users")
+    )
+
+
+def dedup_resent_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click of a topic whose producer sends again once, with its first record and how many records carried it."""
+    records = decode_clicks(read_table(spark, folder, "ad_click_resends"), keep=(*C.RECORD_KEY, "arrival_ts", "record_value"))
+    records = records.select(*C.RECORD_KEY, "arrival_ts", "record_value").distinct()
+    first = F.min(F.struct("arrival_ts", "topic_partition", "record_offset")).alias("first")
+    sent = records.groupBy("topic", "record_value").agg(first, F.count("*").alias("sends"))
+    partition = F.col("first.topic_partition").cast("long").alias("topic_partition")
+    return sent.select("topic", partition, "first.record_offset", "first.arrival_ts", "record_value", "sends")
+
+
 USER_CLICK_SESSIONS_SQL = _VALID_CLICKS + """,
 marked AS (
   SELECT *, CASE WHEN event_ms::HUGEINT - lag(event_ms) OVER u <= 1800000 THEN 0 ELSE 1 END AS starts
@@ -83,3 +108,18 @@ w AS (
   WINDOW near AS (PARTITION BY user_id ORDER BY arrival_ts RANGE BETWEEN INTERVAL 10 SECOND PRECEDING AND INTERVAL 10 SECOND FOLLOWING))
 SELECT user_id, ad_id, count(*) FILTER (WHERE fast) AS fast_clicks, count(*) AS clicks FROM w GROUP BY ALL HAVING count(*) FILTER (WHERE fast) > 0
 """
+
+AD_DAILY_BILLABLE_CLICKS_SQL = _VALID_CLICKS + _SLIDING + _FOLD + """,
+b AS (
+  SELECT c.ad_id, c.arrival_ts::DATE AS day, c.user_id, t.prior_cnt >= 20 OR coalesce(epoch_us(c.arrival_ts) >= t.hit_we, false) AS blocked
+  FROM clicks c JOIN t ON c.user_id = t.user_id AND c.ad_id = t.ad_id)
+SELECT ad_id, day, count(*) FILTER (WHERE NOT blocked) AS billable_clicks, count(*) FILTER (WHERE blocked) AS blocked_clicks,
+  count(DISTINCT user_id) FILTER (WHERE NOT blocked) AS billable_users FROM b GROUP BY ad_id, day
+"""
+
+DEDUP_RESENT_CLICKS_SQL = _VALID_CLICKS.replace("record_key, ", "").replace("FROM ad_click_records", "FROM ad_click_resends") + """,
+r AS (SELECT DISTINCT topic, topic_partition, record_offset, arrival_ts, record_value FROM _valid),
+n AS (SELECT *, row_number() OVER s AS place, count(*) OVER (PARTITION BY topic, record_value) AS sends FROM r
+      WINDOW s AS (PARTITION BY topic, record_value ORDER BY arrival_ts, topic_partition, record_offset))
+SELECT topic, topic_partition::BIGINT AS topic_partition, record_offset, arrival_ts, record_value, sends FROM n WHERE place = 1
+"""

@@ -52,7 +52,7 @@ def grouped_average_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rows_as_text(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Each person row as ``[name,age]`` text, written to a text folder and read back."""
+    """Each person row as ``[name,age]`` text, written to a text folder and read back; a name with a line end inside spans several lines."""
     out_dir = out_dir or scratch_dir(spark, "rows-as-text")
     TB.rows_as_text(_people(spark, folder)).write.mode("overwrite").text(out_dir)
     return spark.read.option("lineSep", "\n").text(out_dir).withColumnRenamed("value", "line")
@@ -84,14 +84,14 @@ def person_view_select(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_age_plus_one(spark: SparkSession, folder: str) -> DataFrame:
-    """NAME and AGE_PLUS_1 through SQL with upper-case names over the view."""
+    """NAME and AGE_PLUS_1 through SQL with upper-case names over the view; null where the sum leaves 64 bits."""
     _people(spark, folder).createOrReplaceTempView(VIEW)
-    return spark.sql(f"SELECT NAME, AGE + 1 AS AGE_PLUS_1 FROM {VIEW}")
+    return spark.sql(f"SELECT NAME, try_add(AGE, 1) AS AGE_PLUS_1 FROM {VIEW}")
 
 
 def column_age_plus_one(spark: SparkSession, folder: str) -> DataFrame:
-    """name and new_age = age + 1 through the column API."""
-    return _people(spark, folder).select("name", (F.col("age") + F.lit(1)).alias("new_age"))
+    """name and new_age = age + 1 through the column API; null where the sum leaves 64 bits."""
+    return _people(spark, folder).select("name", F.try_add("age", F.lit(1)).alias("new_age"))
 
 
 def decode_user_lines(spark: SparkSession, folder: str) -> DataFrame:

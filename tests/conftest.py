@@ -20,6 +20,7 @@ from clicktally.session import local_session
 TABLES = [
     "ad_click_records",
     "ad_click_totals",
+    "ad_click_resends",
     "sensor_readings",
     "user_lines",
     "corpus_lines",

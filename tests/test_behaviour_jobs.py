@@ -17,6 +17,8 @@ from tests.conftest import assert_same, duck
 JOBS = [
     (B, "user_click_sessions", B.USER_CLICK_SESSIONS_SQL),
     (B, "previous_ad_clicks", B.PREVIOUS_AD_CLICKS_SQL),
+    (B, "ad_daily_billable_clicks", B.AD_DAILY_BILLABLE_CLICKS_SQL),
+    (B, "dedup_resent_clicks", B.DEDUP_RESENT_CLICKS_SQL),
     (S, "sensor_hourly_temperatures", S.SENSOR_HOURLY_TEMPERATURES_SQL),
     (S, "sensor_outliers", S.SENSOR_OUTLIERS_SQL),
     (T, "file_word_weights", T.FILE_WORD_WEIGHTS_SQL),

@@ -28,6 +28,12 @@ def test_means_are_exact_on_large_ages(spark, folder):
     assert typed_mean(spark.createDataFrame([(None,)], "age long"), "age").first()[0] is None
 
 
+def test_one_more_than_the_largest_age(spark, tmp_path):
+    spark.createDataFrame([("a", 2**63 - 1), ("b", 1)], "name string, age long").write.parquet(f"{tmp_path}/people.parquet")
+    for job in (people.sql_age_plus_one, people.column_age_plus_one):
+        assert {tuple(r) for r in job(spark, str(tmp_path)).collect()} == {("a", None), ("b", 2)}
+
+
 def test_the_empty_token_counts_as_a_word(spark):
     lines = spark.createDataFrame([("f", "a  b"), ("g", "")], "file string, line string")
     assert {tuple(r) for r in approx_distinct_tokens(lines, "file").collect()} == {("f", 3), ("g", 1), (None, 3)}

@@ -217,10 +217,10 @@ def test_sensor_job_on_a_database(spark):
 
 
 def test_literal_table_and_blacklist_split(spark):
-    t = TB.literal_table(spark, [("jack", 18), ("Rose", 16), ("Lee", 20)])
+    t = TB.literal_table(spark, [("Ana", 41), ("", -1), ("Ana", 41), (None, None)])
     assert t.columns == ["_1", "_2"] and t.schema["_2"].dataType == T.LongType()
     named = TB.name_columns(t, ["name", "age"])
-    assert sorted(r.age + 1 for r in named.collect()) == [17, 19, 21]
+    assert sorted(map(str, map(tuple, named.collect()))) == sorted(["('Ana', 41)", "('', -1)", "('Ana', 41)", "(None, None)"])
     clicks = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (1, 1)], "user_id bigint, ad_id int")
     priors = spark.createDataFrame([(1, 1, 20), (2, 1, 19)], "user_id bigint, ad_id int, prior bigint")
     kept, black = C.split_by_blacklist(clicks, priors, 20)
