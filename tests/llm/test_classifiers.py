@@ -47,3 +47,10 @@ def test_insults_with_letters_put_in_between(spark, documents):
     assert [r.doc_id for r in toxicity.score_texts(docs, model).orderBy("doc_id").collect() if r.score >= 0.5] == [1, 2, 3, 7, 9, 10]
     assert toxicity.score_texts(docs, toxicity.train([])).where("score >= 0.5").count() == 0
     assert toxicity.score_texts(docs.limit(0), model).count() == 0
+
+
+def test_signs_are_no_letters(spark, documents):
+    docs = documents((1, "½ ² 12 _"), (2, "é"), (3, None))
+    network = language_cnn.train([("en", "the and of " * 30), ("fr", "é è ê ça " * 30)], steps=5)
+    found = {r.doc_id: r.lang_pred for r in language_cnn.predict_languages(docs, network).collect()}
+    assert found[1] == found[3] == "und" and found[2] in ("en", "fr")
