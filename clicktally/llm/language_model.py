@@ -1,9 +1,11 @@
-"""Scoring texts with a smoothed n-gram model, laid out as a weighted automaton in a table.
+"""Scoring texts with a smoothed n-gram model that runs as a weighted backoff automaton.
 
-A state is a history of up to two words. It has an arc for each word seen after it more than once, and a failure arc, taken at a
-cost, to the state with the shorter history. Every path pays the failure arcs in advance and an arc gives back what it is worth
-more, so the weight of a text is a sum over its n-grams, whatever their order. States and arcs are rows keyed by the hash of
-their words: they grow with the corpus, and the texts' n-grams are joined to them.
+A state is a history of up to two words. It has an arc for each word that training texts show after it, and a failure arc, taken at a
+cost, to the state with the shorter history. One pass over a text from left to right carries the state and adds up the weights.
+
+The automaton of a whole corpus fits in no task, and no text needs it all. So texts are gathered in groups of about a million words.
+Each group asks once for every n-gram it holds, and builds the part of the automaton that its texts can reach from the counts it gets
+back. N-grams are asked for by ranges of their hashes, so a frequent one costs a number for each group and no more.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.llm.frames import saved
@@ -21,140 +23,153 @@ from clicktally.llm.tokens import mix, slices, word_hashes
 
 #: Words in the longest n-gram.
 LONGEST = 3
-DISCOUNT = 0.5
+#: How many occurrences of a history the shorter history counts for (smoothing with a Dirichlet prior).
+PRIOR = 20.0
 #: Stands for the end of a text among the hashes of words.
 END = 1
-#: Rows of counts that a task gathers before it passes them on.
-GATHERED = 2_000_000
+#: Words of a group of texts (more only where one text has more), and of all texts for each range of hashes.
+GROUP_WORDS = RANGE_WORDS = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def joined(history: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """The hash of an n-gram from those of all its words but the last and of all but the first."""
-    return mix(history * _FACTOR + shorter)
-
-
-def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1, the hashes of the n-grams at all words, each text with its end, and the text of each; -1 if it runs into the next."""
-    words, firsts = word_hashes(texts)
-    grams = np.insert(words, firsts[1:], np.uint64(END))
-    owners = np.repeat(np.arange(len(texts)), np.diff(firsts) + 1)
-    for length in range(1, LONGEST + 1):
-        yield grams, np.where(owners[: len(grams)] == owners[length - 1 :], owners[: len(grams)], -1)
-        grams = joined(grams[:-1], grams[1:])
-
-
-def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) if isinstance(c, np.ndarray) else c for c in columns.values()], list(columns))
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes, those of the same weight side by side, so that sorted and small numbers compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _gather(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Count equal (length, history, shorter) rows and pass them on in large pieces."""
-    held, rows = [], 0
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
-    def added() -> pa.RecordBatch:
-        length, history, shorter, n = (np.concatenate(x) for x in zip(*held, strict=True))
-        _, first, at = np.unique(joined(history, shorter), return_index=True, return_inverse=True)
-        return _batch({"length": length[first], "history": history[first], "shorter": shorter[first], "n": np.bincount(at, n).astype(np.int64)})
-
-    for length, history, shorter in parts:
-        _, first, n = np.unique(joined(history, shorter), return_index=True, return_counts=True)
-        held.append((np.full(len(first), length), history[first], shorter[first], n))
-        rows += len(first)
-        if rows > GATHERED:
-            yield added()
-            held, rows = [], 0
-    if held:
-        yield added()
-
-
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """Occurrences in all texts, with one end for each text, of every word and of all longer n-grams that occur more than once.
-
-    ``gram``, ``length``, ``history`` (all words but the last; 0 for a word), ``shorter`` (all but the first) and ``n``; the first, third and fourth are hashes.
-    """
 
-    def parts(piece: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        before = None
-        for length, (grams, owners) in enumerate(_ngrams(piece["text"]), 1):
-            inside = owners >= 0
-            yield (length, before[:-1][inside], before[1:][inside]) if length > 1 else (1, np.zeros(len(grams), np.uint64), grams)
-            before = grams
+def grouped_texts(docs: DataFrame, learn: Column) -> DataFrame:
+    """Texts as word numbers, about a million words to a row: ``group``, ``doc_ids``, ``sizes`` (words and the end), ``learned``, ``vocabulary`` (hashes) and ``words``."""
+    schema = "group long, doc_ids array<long>, sizes array<long>, learned array<boolean>, vocabulary binary, words binary"
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _gather(part for batch in batches for piece in slices(batch) for part in parts(piece))
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held, size = TaskContext.get().partitionId() << 32, [], 0
 
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            length, history, shorter = b["length"].to_numpy(), *(b[c].to_numpy().view(np.uint64) for c in ("history", "shorter"))
-            yield _batch({"gram": np.where(length == 1, shorter, joined(history, shorter)), **{c: b[c] for c in b.schema.names}})
+        def row() -> pa.RecordBatch:
+            ids, learned = (pa.concat_arrays([piece[c] for piece, _, _ in held]) for c in ("doc_id", "learned"))
+            vocabulary, words = np.unique(np.concatenate([w for _, w, _ in held]), return_inverse=True)
+            lists = [pa.ListArray.from_arrays([0, len(ids)], x) for x in (ids, pa.array(np.concatenate([s for _, _, s in held])), learned)]
+            return pa.RecordBatch.from_arrays([pa.array([group]), *lists, pa.array([packed(vocabulary)]), pa.array([packed(words)])], ["group", "doc_ids", "sizes", "learned", "vocabulary", "words"])
 
-    schema = "length long, history long, shorter long, n long"
-    rows = docs.selectExpr("cast(text as string) text").mapInArrow(counted, schema).groupBy("length", "history", "shorter").agg(F.sum("n").alias("n"))
-    return rows.where("length = 1 or n > 1").mapInArrow(named, f"gram long, {schema}")
-
-
-def weigh(counts: DataFrame, total: int, different: int) -> DataFrame:
-    """The automaton of the counted n-grams, by interpolated absolute discounting: what is taken off the seen n-grams goes to the shorter histories.
-
-    ``gram``, ``known`` (occurrences of a word, null for longer n-grams), ``gain`` (log10 of what its arc is worth more than the way over the
-    shorter history) and ``back`` (log10 weight of the failure arc of the state it leads to). Words have one added to each count, and no gain.
-    """
-    level = lambda k: counts.where(F.col("length") == k)
-    # What the arcs of each state leave to its failure arc.
-    taken = counts.where("length > 1").groupBy("history").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-    states = counts.select("gram", "n").join(taken.withColumnRenamed("history", "gram"), "gram")
-    states = saved(states.select(F.col("gram").alias("history"), F.col("n").alias("times"), (1 - F.col("taken") / F.col("n")).alias("left")), "states")
-    arcs = saved(level(1).select("gram", F.col("n").alias("known"), ((F.col("n") + 1) / F.lit(float(total + different + 1))).alias("p"), F.lit(0.0).alias("gain")), "arcs")
-    found = arcs
-    for k in range(2, LONGEST + 1):
-        fallen = F.col("left") * F.col("p")
-        own = (F.col("n") - DISCOUNT) / F.col("times")
-        longer = level(k).join(states, "history").join(arcs.select(F.col("gram").alias("shorter"), "p"), "shorter")
-        arcs = saved(longer.select("gram", F.lit(None).cast("long").alias("known"), (own + fallen).alias("p"), F.log10(1 + own / fallen).alias("gain")), "arcs")
-        found = found.union(arcs)
-    back = states.select(F.col("history").alias("gram"), F.log10("left").alias("back"))
-    return found.drop("p").join(back, "gram", "left").select("gram", "known", "gain", F.coalesce("back", F.lit(0.0)).alias("back"))
-
-
-def text_ngrams(docs: DataFrame) -> DataFrame:
-    """The different n-grams of each text: ``row`` (a number for the text), ``gram``, ``times``; at its end also ``doc_id`` and ``n_tokens``."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for piece in slices(batch):
-                for length, (grams, owners) in enumerate(_ngrams(piece["text"]), 1):
-                    grams, owners = grams[owners >= 0], owners[owners >= 0]
-                    order = np.lexsort((grams, owners))
-                    gram, own = grams[order], owners[order]
-                    new = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (gram[1:] != gram[:-1])][: len(own)])
-                    times, gram, own = np.diff(np.r_[new, len(own)]), gram[new], own[new]
-                    no_end = (gram != END) if length == 1 else np.ones(len(gram), bool)
-                    doc_id = piece["doc_id"].take(pa.array(own, mask=no_end))
-                    tokens = pa.array(np.bincount(owners, minlength=len(piece))[own], mask=no_end)
-                    yield _batch({"row": own + row, "gram": gram, "times": times, "doc_id": doc_id, "n_tokens": tokens})
-                row += len(piece)
-
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(listed, "row long, gram long, times long, doc_id long, n_tokens long")
-
+                words, firsts = word_hashes(piece["text"])
+                held.append((piece, np.insert(words, firsts[1:], np.uint64(END)), np.diff(firsts) + 1))
+                size += len(held[-1][1])
+                if size >= GROUP_WORDS:
+                    yield row()
+                    group, held, size = group + 1, [], 0
+        if held:
+            yield row()
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learned"))
+    return rows.mapInArrow(gathered, schema)
+
+
+def ngrams(vocabulary: bytes, words: bytes, sizes: np.ndarray) -> list[np.ndarray]:
+    """For each length from 1, the hash of the n-gram that ends at each word; 0 where the text has too few words before it."""
+    grams = [unpacked(vocabulary)[unpacked(words)]]
+    place = np.arange(len(grams[0])) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    for length in range(2, LONGEST + 1):
+        longer = np.zeros_like(grams[0])
+        longer[1:] = mix(grams[-1][:-1] * _FACTOR + grams[-1][1:])
+        grams.append(np.where(place >= length - 1, longer, np.uint64(0)))
+    return grams
+
+
+def count_ngrams(texts: DataFrame, ranges: int) -> DataFrame:
+    """How often training texts hold the n-grams of each group.
+
+    One row for each ``group``, ``length`` and range of hashes (``part``), with ``counts`` in the order of the hashes. ``different`` adds up to
+    the number of different n-grams in training.
+    """
+    bits = max(1, (ranges - 1).bit_length())
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score all texts with a model of the texts of ``training``.
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                sizes = np.array(row["sizes"])
+                learned = np.repeat(np.array(row["learned"], float), sizes)
+                for length, grams in enumerate(ngrams(row["vocabulary"], row["words"], sizes), 1):
+                    found, at = np.unique(grams, return_inverse=True)
+                    own = np.bincount(at, learned).astype(np.int64)
+                    parts, first = np.unique(found >> np.uint64(64 - bits), return_index=True)
+                    cut = lambda values, first=first: pa.array([packed(v) for v in np.split(values, first[1:])], pa.binary())
+                    same = [pa.array(np.full(len(parts), x)) for x in (row["group"], length)]
+                    yield pa.RecordBatch.from_arrays([*same, pa.array(parts.astype(np.int64)), cut(found), cut(own)], ["group", "length", "part", "grams", "own"])
+
+    def answered(table: pa.Table) -> pa.Table:
+        grams, own = ([unpacked(b.as_buffer()) for b in table[c]] for c in ("grams", "own"))
+        found, at = np.unique(np.concatenate(grams), return_inverse=True)
+        totals = np.bincount(at, np.concatenate(own)).astype(np.int64)
+        counts = pa.array([packed(c) for c in np.split(totals[at], np.cumsum([len(g) for g in grams])[:-1])], pa.binary())
+        different = np.r_[np.count_nonzero(totals), np.zeros(len(grams) - 1, np.int64)]
+        return pa.table([table["group"], table["length"], table["part"], counts, pa.array(different)], ["group", "length", "part", "counts", "different"])
+
+    rows = texts.mapInArrow(asked, "group long, length long, part long, grams binary, own binary")
+    return rows.groupBy("length", "part").applyInArrow(answered, "group long, length long, part long, counts binary, different long")
+
+
+def automaton(counts: list[np.ndarray], total: int, different: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Log10 weights along the texts of a group, from the counts of the n-grams that end at each word.
+
+    First, for histories of no word, one word and so on, the arc by which the word leaves that history; 0 where it has none. Then the failure
+    arcs of the histories that end at the word; 0 where training lacks the history.
+    """
+    chance = (counts[0] + 1) / (total + different + 1)
+    arcs, failures = [np.log10(chance)], [np.zeros(len(chance))]
+    for shorter, longer in zip(counts, counts[1:], strict=False):
+        history = np.r_[0, shorter[:-1]]
+        # Across the border of two texts ``longer`` is 0, and no path gets there: each text starts without a history.
+        chance = (longer + PRIOR * chance) / (history + PRIOR)
+        arcs.append(np.where(longer > 0, np.log10(chance), 0.0))
+        failures.append(np.log10(PRIOR / (shorter + PRIOR)))
+    return arcs, failures
+
+
+def walk(arcs: Iterator[tuple[float, ...]], failures: Iterator[tuple[float, ...]]) -> float:
+    """The weight of a text's path. The state is how many words of history it has; where the next word has no arc there, failure arcs shorten it."""
+    score, state, shorten = 0.0, 0, ()
+    for out, fail in zip(arcs, failures, strict=True):
+        while state and not out[state]:
+            score += shorten[state]
+            state -= 1
+        score += out[state]
+        state, shorten = min(state + 1, LONGEST - 1), fail
+    return score
+
+
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+    """Score all texts with a model of those for which ``learn`` is true.
 
     One row per document: ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those that occur in training), ``train_tokens``,
     ``base_score`` (single words with one added to each count) and ``score``, both log10 probabilities. Null texts count as empty: an end alone.
+    Ids may repeat or be null; each row is scored by itself.
     """
-    counts = saved(count_ngrams(training), "ngram-counts")
-    total, different = counts.where("length = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    weights = weigh(counts, total, different).select("gram", "known", (F.col("gain") + F.col("back")).alias("weight"))
-    sums = lambda value: F.coalesce(F.sum(F.col("times") * value), F.lit(0))
-    texts = text_ngrams(docs).join(weights, "gram", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.max("n_tokens").alias("n_tokens"),
-        sums(F.when(F.col("known") > 0, 1)).alias("n_known"),
-        sums(F.log10(F.col("known") + 1)).alias("words"),
-        sums(F.col("weight")).alias("more"),
-    )
-    base = F.col("words") - F.col("n_tokens") * float(np.log10(total + different + 1))
-    return texts.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("more")).alias("score"))
+    texts = saved(grouped_texts(docs, learn), "grouped-texts")
+    sizes = F.arrays_zip("sizes", "learned")
+    add = lambda rows: F.aggregate(rows, F.lit(0).cast("long"), lambda n, x: n + x.sizes)
+    words, total = texts.agg(F.coalesce(F.sum(add(sizes)), F.lit(0)), F.coalesce(F.sum(add(F.filter(sizes, lambda x: x.learned))), F.lit(0))).first()
+    counts = saved(count_ngrams(texts, words // RANGE_WORDS + 1), "ngram-counts")
+    different = counts.where("length = 1").agg(F.coalesce(F.sum("different"), F.lit(0))).first()[0]
+
+    def scored(group: pa.Table, answers: pa.Table) -> pa.Table:
+        row, sizes = group.to_pylist()[0], group["sizes"][0].values.to_numpy()
+        parts = sorted(answers.select(["length", "part", "counts"]).to_pylist(), key=lambda a: (a["length"], a["part"]))
+        found = []
+        for length, grams in enumerate(ngrams(row["vocabulary"], row["words"], sizes), 1):
+            totals = np.concatenate([unpacked(a["counts"]) for a in parts if a["length"] == length]).astype(np.int64)
+            found.append(np.where(grams > 0, totals[np.unique(grams, return_inverse=True)[1]], 0))
+        arcs, failures = automaton(found, total, different)
+        ends = np.cumsum(sizes)
+        along = lambda weights, start, end: zip(*(w[start:end].tolist() for w in weights), strict=True)
+        scores = [walk(along(arcs, s, e), along(failures, s, e)) for s, e in zip(ends - sizes, ends, strict=True)]
+        known, base = np.add.reduceat(found[0] > 0, ends - sizes, dtype=np.int64), np.add.reduceat(arcs[0], ends - sizes)
+        columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(sizes), pa.array(known), pa.array(np.full(len(sizes), total)), pa.array(base), pa.array(scores, pa.float64())]
+        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return texts.groupBy("group").cogroup(counts.groupBy("group")).applyInArrow(scored, schema)

@@ -102,7 +102,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents under a model of six sevenths of them."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(F.col("doc_id"), 7, 2)
-    scores = language_model.score_texts(docs, docs.where(~held_out))
+    scores = language_model.score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

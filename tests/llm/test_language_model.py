@@ -8,12 +8,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clicktally.llm import language_model as lm
 from clicktally.llm.queries import language_model_scores
-from clicktally.llm.tokens import word_hashes
 from clicktally.sources.tables import read_table
 
 
@@ -34,60 +33,48 @@ def test_base_scores_are_exact_and_the_model_is_better(spark, medium):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
-def test_each_state_shares_out_one(spark, documents):
+def test_each_state_shares_out_one():
     rng = np.random.default_rng(0)
-    texts = [" ".join(rng.choice(list("abcd"), 12, p=[0.4, 0.3, 0.2, 0.1])) for _ in range(6)]
-    counts = lm.count_ngrams(documents(*enumerate(texts))).localCheckpoint()
-    known = {r.gram: r.n for r in counts.where("length = 1").collect()}
-    total = sum(known.values())
-    weights = {r.gram: r for r in lm.weigh(counts, total, len(known)).collect()}
-    unseen = 99
-    number = {w: int(word_hashes(pa.array([w]))[0].view(np.int64)[0]) for w in "abcd"}
-
-    def gram(*words):
-        level = np.array(words, np.int64).view(np.uint64)
-        while len(level) > 1:
-            level = lm.joined(level[:-1], level[1:])
-        return weights.get(int(level.view(np.int64)[0]))
-
-    def after(history, word):
-        score = math.log10((known.get(word, 0) + 1) / (total + len(known) + 1))
-        for k in range(1, len(history) + 1):
-            state, arc = gram(*history[-k:]), gram(*history[-k:], word)
-            score += (state.back if state else 0) + (arc.gain if arc else 0)
-        return 10**score
-
-    for history in ("", "a", "b", "c", "d", *(a + b for a in "abcd" for b in "abcd")):
-        assert sum(after([number[w] for w in history], w) for w in [*number.values(), lm.END, unseen]) == pytest.approx(1)
-
-
-def test_every_repeated_ngram_counts(spark, medium):
+    texts = [[*rng.choice(list("abcd"), 12, p=[0.4, 0.3, 0.2, 0.1]), "end"] for _ in range(6)]
+    counts = Counter(tuple(t[i : i + k]) for t in texts for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    total, different = sum(map(len, texts)), sum(len(g) == 1 for g in counts)
+
+    def weight(words):
+        found = [np.array([counts[tuple(words[i - k : i + 1])] if i >= k else 0 for i in range(len(words))]) for k in range(lm.LONGEST)]
+        arcs, failures = lm.automaton(found, total, different)
+        return lm.walk(zip(*arcs, strict=True), zip(*failures, strict=True))
+
+    for history in ("", "a", "b", "c", "d", "?", "a?", "?a", *(a + b for a in "abcd" for b in "abcd")):
+        before = weight([*history]) if history else 0
+        assert sum(10 ** (weight([*history, w]) - before) for w in [*"abcd", "end", "unseen"]) == pytest.approx(1)
+
+
+def test_scores_equal_a_plain_model(spark, medium, monkeypatch):
+    """Groups of few words and many ranges of hashes change no score; every n-gram of the training texts counts, also those seen once."""
     docs = read_table(spark, medium, "documents").select("doc_id", "text").where("doc_id % 4 = 0")
     words = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "\n"]
     texts = {r.doc_id: words(r.text) for r in docs.collect()}
     counts = Counter(tuple(t[i : i + k]) for d, t in texts.items() if d % 8 for k in (1, 2, 3) for i in range(len(t) - k + 1))
     different, total = sum(len(g) == 1 for g in counts), sum(n for g, n in counts.items() if len(g) == 1)
-    taken = Counter()
-    for g, n in counts.items():
-        if len(g) > 1 and n > 1:
-            taken[g[:-1]] += n - lm.DISCOUNT
 
     def chance(g):
         if len(g) == 1:
             return (counts[g] + 1) / (total + different + 1)
-        seen, history = counts[g], counts[g[:-1]] or 1
-        return (seen - lm.DISCOUNT if seen > 1 else 0) / history + (1 - taken[g[:-1]] / history) * chance(g[1:])
+        return (counts[g] + lm.PRIOR * chance(g[1:])) / (counts[g[:-1]] + lm.PRIOR)
 
-    rows = lm.score_texts(docs, docs.where("doc_id % 8 != 0")).collect()
-    assert len(rows) == len(texts)
-    for r in rows:
-        t = texts[r.doc_id]
-        assert r.score == pytest.approx(sum(math.log10(chance(tuple(t[max(0, i - 2) : i + 1]))) for i in range(len(t))))
+    for size in (lm.GROUP_WORDS, 5000):
+        monkeypatch.setattr(lm, "GROUP_WORDS", size)
+        monkeypatch.setattr(lm, "RANGE_WORDS", size)
+        rows = lm.score_texts(docs, F.col("doc_id") % 8 != 0).collect()
+        assert sorted(r.doc_id for r in rows) == sorted(texts)
+        for r in rows:
+            t = texts[r.doc_id]
+            assert r.score == pytest.approx(sum(math.log10(chance(tuple(t[max(0, i - 2) : i + 1]))) for i in range(len(t))))
 
 
 def test_odd_texts(spark, documents):
     docs = documents((1, None), (2, ""), (3, "a b a"), (3, "a b a"), (None, "zzz"))
-    rows = sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in lm.score_texts(docs, docs.where("doc_id < 4")).collect())
+    rows = sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in lm.score_texts(docs, F.col("doc_id") < 4).collect())
     assert rows == [(0, 2, 1), (1, 1, 1), (2, 1, 1), (3, 4, 4), (3, 4, 4)]
-    assert lm.score_texts(docs, docs.limit(0)).where("score > -1e9").count() == 5
-    assert lm.score_texts(docs.limit(0), docs).count() == 0
+    assert lm.score_texts(docs, F.lit(False)).where("score > -1e9").count() == 5
+    assert lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
