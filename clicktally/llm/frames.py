@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from clicktally.session import scratch_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a table to the shared scratch folder and read it back, so that a lost executor repeats no earlier work."""
     path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -29,16 +29,27 @@ PRIOR = 20.0
 END = 1
 #: Words of a group of texts (more only where one text has more), and of all texts for each range of hashes.
 GROUP_WORDS = RANGE_WORDS = 1 << 20
+#: Bits of the hashes of pairs and triples beyond those that number all words: one in 65,000 is taken for another one, at any size of the corpus.
+SPARE_BITS, LEAST_BITS = 16, 40
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Whole numbers as bytes, those of the same weight side by side, so that sorted and small numbers compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers as bytes: how many each takes, then those of the same weight side by side, which compress well."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    whole = np.zeros((planes.shape[1], 8), np.uint8)
+    whole[:, : len(planes)] = planes.T
+    return whole.view("<u8").ravel()
+
+
+def steps(values: np.ndarray) -> np.ndarray:
+    """The differences between neighbours, which are small where the values are sorted; ``np.cumsum`` brings the values back."""
+    return np.diff(values, prepend=np.uint64(0))
 
 
 def grouped_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -49,16 +60,21 @@ def grouped_texts(docs: DataFrame, learn: Column) -> DataFrame:
         group, held, size = TaskContext.get().partitionId() << 32, [], 0
 
         def row() -> pa.RecordBatch:
-            ids, learned = (pa.concat_arrays([piece[c] for piece, _, _ in held]) for c in ("doc_id", "learned"))
-            vocabulary, words = np.unique(np.concatenate([w for _, w, _ in held]), return_inverse=True)
-            lists = [pa.ListArray.from_arrays([0, len(ids)], x) for x in (ids, pa.array(np.concatenate([s for _, _, s in held])), learned)]
-            return pa.RecordBatch.from_arrays([pa.array([group]), *lists, pa.array([packed(vocabulary)]), pa.array([packed(words)])], ["group", "doc_ids", "sizes", "learned", "vocabulary", "words"])
+            ids, learned, words, sizes = zip(*held, strict=True)
+            vocabulary, words, times = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+            # Frequent words get small numbers; those about as frequent stay in the order of their hashes.
+            order = np.lexsort((vocabulary, -np.log2(times).astype(int)))
+            number = np.empty_like(order)
+            number[order] = np.arange(len(order))
+            lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (pa.concat_arrays(ids), pa.array(np.concatenate(sizes)), pa.concat_arrays(learned))]
+            data = [pa.array([packed(x)]) for x in (steps(vocabulary[order]), number[words])]
+            return pa.RecordBatch.from_arrays([pa.array([group]), *lists, *data], ["group", "doc_ids", "sizes", "learned", "vocabulary", "words"])
 
         for batch in batches:
             for piece in slices(batch):
                 words, firsts = word_hashes(piece["text"])
-                held.append((piece, np.insert(words, firsts[1:], np.uint64(END)), np.diff(firsts) + 1))
-                size += len(held[-1][1])
+                held.append((piece["doc_id"], piece["learned"], np.insert(words, firsts[1:], np.uint64(END)), np.diff(firsts) + 1))
+                size += len(held[-1][2])
                 if size >= GROUP_WORDS:
                     yield row()
                     group, held, size = group + 1, [], 0
@@ -69,41 +85,46 @@ def grouped_texts(docs: DataFrame, learn: Column) -> DataFrame:
     return rows.mapInArrow(gathered, schema)
 
 
-def ngrams(vocabulary: bytes, words: bytes, sizes: np.ndarray) -> list[np.ndarray]:
-    """For each length from 1, the hash of the n-gram that ends at each word; 0 where the text has too few words before it."""
-    grams = [unpacked(vocabulary)[unpacked(words)]]
+def ngrams(vocabulary: bytes, words: bytes, sizes: np.ndarray, bits: int) -> list[np.ndarray]:
+    """For each length from 1, the hash of the n-gram that ends at each word; 0 where the text has too few words before it.
+
+    Words have whole hashes, longer n-grams the first ``bits`` of theirs.
+    """
+    grams = [np.cumsum(unpacked(vocabulary))[unpacked(words)]]
     place = np.arange(len(grams[0])) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     for length in range(2, LONGEST + 1):
         longer = np.zeros_like(grams[0])
         longer[1:] = mix(grams[-1][:-1] * _FACTOR + grams[-1][1:])
         grams.append(np.where(place >= length - 1, longer, np.uint64(0)))
-    return grams
+    return [grams[0], *(g >> np.uint64(64 - bits) for g in grams[1:])]
 
 
-def count_ngrams(texts: DataFrame, ranges: int) -> DataFrame:
+def count_ngrams(texts: DataFrame, ranges: int, bits: int) -> DataFrame:
     """How often training texts hold the n-grams of each group.
 
     One row for each ``group``, ``length`` and range of hashes (``part``), with ``counts`` in the order of the hashes. ``different`` adds up to
     the number of different n-grams in training.
     """
-    bits = max(1, (ranges - 1).bit_length())
+    range_bits = (ranges - 1).bit_length()
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 sizes = np.array(row["sizes"])
                 learned = np.repeat(np.array(row["learned"], float), sizes)
-                for length, grams in enumerate(ngrams(row["vocabulary"], row["words"], sizes), 1):
+                for length, grams in enumerate(ngrams(row["vocabulary"], row["words"], sizes, bits), 1):
                     found, at = np.unique(grams, return_inverse=True)
                     own = np.bincount(at, learned).astype(np.int64)
-                    parts, first = np.unique(found >> np.uint64(64 - bits), return_index=True)
-                    cut = lambda values, first=first: pa.array([packed(v) for v in np.split(values, first[1:])], pa.binary())
+                    size = np.uint64(1 << (64 if length == 1 else bits) - range_bits)
+                    parts, first = np.unique(found // size, return_index=True)
+                    cut = lambda values, first=first: np.split(values, first[1:])
+                    data = [[packed(steps(v)) for v in cut(found % size)], [packed(v) for v in cut(own)]]
                     same = [pa.array(np.full(len(parts), x)) for x in (row["group"], length)]
-                    yield pa.RecordBatch.from_arrays([*same, pa.array(parts.astype(np.int64)), cut(found), cut(own)], ["group", "length", "part", "grams", "own"])
+                    yield pa.RecordBatch.from_arrays([*same, pa.array(parts.astype(np.int64)), *(pa.array(x, pa.binary()) for x in data)], ["group", "length", "part", "grams", "own"])
 
     def answered(table: pa.Table) -> pa.Table:
-        grams, own = ([unpacked(b.as_buffer()) for b in table[c]] for c in ("grams", "own"))
-        found, at = np.unique(np.concatenate(grams), return_inverse=True)
+        grams, own = ([unpacked(b.as_py()) for b in table[c]] for c in ("grams", "own"))
+        _, at = np.unique(np.concatenate([np.cumsum(g) for g in grams]), return_inverse=True)
         totals = np.bincount(at, np.concatenate(own)).astype(np.int64)
         counts = pa.array([packed(c) for c in np.split(totals[at], np.cumsum([len(g) for g in grams])[:-1])], pa.binary())
         different = np.r_[np.count_nonzero(totals), np.zeros(len(grams) - 1, np.int64)]
@@ -149,18 +170,19 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     ``base_score`` (single words with one added to each count) and ``score``, both log10 probabilities. Null texts count as empty: an end alone.
     Ids may repeat or be null; each row is scored by itself.
     """
-    texts = saved(grouped_texts(docs, learn), "grouped-texts")
+    texts = saved(grouped_texts(docs, learn), "grouped-texts", compression="zstd")
     sizes = F.arrays_zip("sizes", "learned")
     add = lambda rows: F.aggregate(rows, F.lit(0).cast("long"), lambda n, x: n + x.sizes)
     words, total = texts.agg(F.coalesce(F.sum(add(sizes)), F.lit(0)), F.coalesce(F.sum(add(F.filter(sizes, lambda x: x.learned))), F.lit(0))).first()
-    counts = saved(count_ngrams(texts, words // RANGE_WORDS + 1), "ngram-counts")
+    bits = min(64, max(LEAST_BITS, words.bit_length() + SPARE_BITS))
+    counts = saved(count_ngrams(texts, max(2, words // RANGE_WORDS), bits), "ngram-counts", compression="zstd")
     different = counts.where("length = 1").agg(F.coalesce(F.sum("different"), F.lit(0))).first()[0]
 
     def scored(group: pa.Table, answers: pa.Table) -> pa.Table:
         row, sizes = group.to_pylist()[0], group["sizes"][0].values.to_numpy()
         parts = sorted(answers.select(["length", "part", "counts"]).to_pylist(), key=lambda a: (a["length"], a["part"]))
         found = []
-        for length, grams in enumerate(ngrams(row["vocabulary"], row["words"], sizes), 1):
+        for length, grams in enumerate(ngrams(row["vocabulary"], row["words"], sizes, bits), 1):
             totals = np.concatenate([unpacked(a["counts"]) for a in parts if a["length"] == length]).astype(np.int64)
             found.append(np.where(grams > 0, totals[np.unique(grams, return_inverse=True)[1]], 0))
         arcs, failures = automaton(found, total, different)
