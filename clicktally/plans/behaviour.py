@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.operators import clicks as C
-from clicktally.operators import visits
+from clicktally.operators import audiences, visits
 from clicktally.operators.records import decode_clicks
 from clicktally.plans.clicks import _FOLD, _SLIDING, _VALID_CLICKS
 from clicktally.sources.tables import read_table
@@ -57,6 +57,26 @@ def ad_daily_billable_clicks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def related_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """For each ad the ten others whose users overlap most with its own, to recommend ads and plan campaigns."""
+    return audiences.related_ads(_clicks(spark, folder, "user_id", "ad_id"))
+
+
+def blacklist_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area and UTC day, how many (user, ad) pairs were newly blacklisted, to see where repeated clicks concentrate.
+
+    A pair counts where its last click before that moment came from, within the window that took its total to the threshold.
+    """
+    clicks = _clicks(spark, folder, "arrival_ts", "user_id", "ad_id", "area")
+    priors = C.prior_totals(read_table(spark, folder, "ad_click_totals"))
+    totals = C.fold_totals(C.window_counts(clicks), priors).where((F.col("prior_cnt") < C.THRESHOLD) & F.col("blacklisted_at").isNotNull())
+    seconds = F.col("blacklisted_at") - F.expr("INTERVAL 10 SECONDS")
+    last = clicks.join(totals.select(*C.KEYS, "blacklisted_at"), C.KEYS).where((F.col("arrival_ts") >= seconds) & (F.col("arrival_ts") < F.col("blacklisted_at")))
+    pairs = last.groupBy(*C.KEYS, "blacklisted_at").agg(F.max(F.struct("arrival_ts", "topic_partition", "record_offset", "area")).alias("last"))
+    day = F.expr("date_from_unix_date(cast(floor(unix_micros(blacklisted_at) / 86400000000D) as int))").alias("day")
+    return pairs.groupBy("last.area", day).agg(F.count("*").alias("pairs"))
+
+
 def dedup_resent_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Each click of a topic whose producer sends again once, with its first record and how many records carried it."""
     records = decode_clicks(read_table(spark, folder, "ad_click_resends"), keep=(*C.RECORD_KEY, "arrival_ts", "record_value"))
@@ -123,3 +143,20 @@ n AS (SELECT *, row_number() OVER s AS place, count(*) OVER (PARTITION BY topic,
       WINDOW s AS (PARTITION BY topic, record_value ORDER BY arrival_ts, topic_partition, record_offset))
 SELECT topic, topic_partition::BIGINT AS topic_partition, record_offset, arrival_ts, record_value, sends FROM n WHERE place = 1
 """
+
+RELATED_ADS_SQL = _VALID_CLICKS + """,
+r AS (SELECT DISTINCT user_id, ad_id FROM clicks),
+n AS (SELECT ad_id, count(*) AS users FROM r GROUP BY ad_id),
+c AS (SELECT a.ad_id, b.ad_id AS related_ad_id, count(*) AS common_users FROM r a JOIN r b ON a.user_id = b.user_id AND a.ad_id <> b.ad_id GROUP BY ALL),
+s AS (SELECT c.*, common_users / (n.users + o.users - common_users) AS similarity FROM c JOIN n USING (ad_id) JOIN n o ON o.ad_id = c.related_ad_id)
+SELECT ad_id, (row_number() OVER best)::INTEGER AS rank, related_ad_id, common_users, similarity FROM s
+WINDOW best AS (PARTITION BY ad_id ORDER BY similarity DESC, related_ad_id) QUALIFY rank <= 10
+"""
+
+BLACKLIST_BY_AREA_SQL = _VALID_CLICKS + _SLIDING + _FOLD + """,
+h AS (
+  SELECT c.area, t.hit_we, row_number() OVER (PARTITION BY t.user_id, t.ad_id ORDER BY c.arrival_ts DESC, c.topic_partition DESC, c.record_offset DESC) AS place
+  FROM t JOIN clicks c ON c.user_id = t.user_id AND c.ad_id = t.ad_id AND epoch_us(c.arrival_ts) >= t.hit_we - 10000000 AND epoch_us(c.arrival_ts) < t.hit_we
+  WHERE t.prior_cnt < 20)
+SELECT area, make_timestamp(hit_we)::DATE AS day, count(*) AS pairs FROM h WHERE place = 1 GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ import statistics
 
 import pytest
 
-from clicktally.operators import medians, visits
+from clicktally.operators import audiences, medians, visits
 from clicktally.plans import behaviour as B
 from clicktally.plans import sensors as S
 from clicktally.plans import text as T
@@ -19,6 +19,8 @@ JOBS = [
     (B, "previous_ad_clicks", B.PREVIOUS_AD_CLICKS_SQL),
     (B, "ad_daily_billable_clicks", B.AD_DAILY_BILLABLE_CLICKS_SQL),
     (B, "dedup_resent_clicks", B.DEDUP_RESENT_CLICKS_SQL),
+    (B, "related_ads", B.RELATED_ADS_SQL),
+    (B, "blacklist_by_area", B.BLACKLIST_BY_AREA_SQL),
     (S, "sensor_hourly_temperatures", S.SENSOR_HOURLY_TEMPERATURES_SQL),
     (S, "sensor_outliers", S.SENSOR_OUTLIERS_SQL),
     (T, "file_word_weights", T.FILE_WORD_WEIGHTS_SQL),
@@ -82,3 +84,10 @@ def test_reach_counts_every_subtotal(spark, small):
     assert got.keys() == want.keys()
     for key, (clicks, users) in want.items():
         assert got[key][0] == clicks and abs(got[key][1] - users) <= (0.05 * users if users >= 100 else 0)
+
+
+def test_related_ads_ignore_repeats_and_rank_ties_by_ad(spark):
+    reach = {1: {1, 2, 3, 4}, 2: {1, 2}, 3: {3, 4}, 4: {9}, 5: {1, 2, 3, 4}}
+    clicks = spark.createDataFrame([(u, ad) for ad, users in reach.items() for u in users for _ in range(ad)], "user_id long, ad_id int")
+    got = [tuple(r) for r in audiences.related_ads(clicks, 2).orderBy("ad_id", "rank").collect()]
+    assert got == [(1, 1, 5, 4, 1.0), (1, 2, 2, 2, 0.5), (2, 1, 1, 2, 0.5), (2, 2, 5, 2, 0.5), (3, 1, 1, 2, 0.5), (3, 2, 5, 2, 0.5), (5, 1, 1, 4, 1.0), (5, 2, 2, 2, 0.5)]
