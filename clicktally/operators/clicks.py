@@ -147,22 +147,16 @@ def fold_totals(windows: DataFrame, priors: DataFrame, threshold: int = THRESHOL
 def fold_trace(windows: DataFrame, priors: DataFrame, threshold: int = THRESHOLD, limit: int | None = None) -> DataFrame:
     """Every window of every key with n, whether it applied, and the total after it.
 
-    Windows past the applied prefix keep the frozen total. They are matched to
-    their key's final total by a join on the key, which the adaptive planner
-    broadcasts when the per-key table is small and splits when a key is skewed.
+    The applied windows of a key are its first ones and come straight from the
+    fold. Only the later windows, which keep the frozen total, are joined to
+    their key's total; the adaptive planner broadcasts the per-key table when it
+    is small and splits a skewed key.
     """
     steps = fold_steps(windows, priors, threshold, limit)
-    applied_rows = steps.where("applied").select(*KEYS, "window_end", F.col("run").alias("_run"))
-    totals = totals_from_steps(steps, priors, threshold).select(*KEYS, F.col("cnt").alias("_final"))
-    all_w = windows.select(*KEYS, "window_end", F.col("cnt").alias("n"))
-    traced = all_w.join(applied_rows, KEYS + ["window_end"], "left").join(totals, KEYS, "left")
-    return traced.select(
-        *KEYS,
-        "window_end",
-        "n",
-        F.col("_run").isNotNull().alias("applied"),
-        F.coalesce(F.col("_run"), F.col("_final")).alias("total_after"),
-    )
+    applied = steps.where("applied").select(*KEYS, "window_end", "n", F.lit(True).alias("applied"), F.col("run").alias("total_after"))
+    totals = totals_from_steps(steps, priors, threshold).select(*KEYS, F.col("cnt").alias("_final"), F.col("last_window_end").alias("_last"))
+    later = windows.join(totals, KEYS).where(F.col("_last").isNull() | (F.col("window_end") > F.col("_last")))
+    return applied.union(later.select(*KEYS, "window_end", F.col("cnt").alias("n"), F.lit(False), "_final"))
 
 
 def split_by_blacklist(clicks: DataFrame, priors: DataFrame, threshold: int = THRESHOLD) -> tuple[DataFrame, DataFrame]:

@@ -22,14 +22,14 @@ def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Counts each space-separated word of the files in ``folder`` and writes (word, cnt) to ``out_dir``."""
     counts = W.word_counts(FS.read_lines(spark, folder), "value")
-    counts.write.mode("overwrite").parquet(out_dir)
+    counts.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
 def load_people_json(spark: SparkSession, folder: str, quarantine_dir: str) -> DataFrame:
     """(name, age) of every JSON object line; malformed lines go to ``quarantine_dir`` with file and line."""
     people, malformed = FS.load_json_people(FS.numbered_lines(spark, folder))
-    malformed.write.mode("overwrite").parquet(quarantine_dir)
+    malformed.write.parquet(quarantine_dir)
     return people
 
 
@@ -46,7 +46,7 @@ def load_users_csv(spark: SparkSession, folder: str) -> DataFrame:
 def users_csv_typed(spark: SparkSession, folder: str, quarantine_dir: str) -> DataFrame:
     """CSV users whose age converts to INT; the others go to ``quarantine_dir``."""
     kept, dropped = FS.typed_users(FS.read_headed_csv(spark, folder), "int")
-    dropped.write.mode("overwrite").parquet(quarantine_dir)
+    dropped.write.parquet(quarantine_dir)
     return kept
 
 

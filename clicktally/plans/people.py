@@ -52,9 +52,9 @@ def grouped_average_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rows_as_text(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Each person row as ``[name,age]`` text, written to a text folder and read back; a name with a line end inside spans several lines."""
+    """Each person row as ``[name,age]`` text, written to a new text folder and read back; a name with a line end inside spans several lines."""
     out_dir = out_dir or scratch_dir(spark, "rows-as-text")
-    TB.rows_as_text(_people(spark, folder)).write.mode("overwrite").text(out_dir)
+    TB.rows_as_text(_people(spark, folder)).write.text(out_dir)
     return spark.read.option("lineSep", "\n").text(out_dir).withColumnRenamed("value", "line")
 
 

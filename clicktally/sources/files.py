@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktally.functions.text import parse_signed
+from clicktally.session import scratch_dir
 
 LINE_SEP = "\n"
 
@@ -97,28 +98,41 @@ def load_json_people(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """JSON Lines under ``folder`` with the schema Spark infers from the data.
 
-    JSON keys are exact, but Spark columns resolve without case, so keys that
-    differ only by case (``Age`` beside ``age``) cannot both be columns. The
-    schema is inferred with case-sensitive names (the setting is restored
-    afterwards); of names that differ only by case, the lower-case spelling (or
-    else the first) is kept, and the files are read with that schema, so each
-    column holds exactly its own key. Lines that are not JSON land in
-    ``_corrupt_record``.
+    JSON keys are exact, but Spark columns resolve without case. Of keys that
+    differ only by case (``Age`` beside ``age``), the lower-case spelling (or
+    else the first) keeps its name and the others get a number (``Age_2``), so
+    every key is a column that holds exactly its own values. Such files are
+    parsed once into a Parquet table in the scratch folder, because Spark has to
+    tell case apart while it parses; the setting is restored afterwards. Lines
+    that are not JSON land in ``_corrupt_record``.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", LINE_SEP)
     key = "spark.sql.caseSensitive"
     before = spark.conf.get(key, "false")
     spark.conf.set(key, "true")
     try:
-        inferred = reader.json(folder).schema
+        found = reader.json(folder)
+        names = distinct_names(found.columns)
+        if names == found.columns:
+            return reader.schema(found.schema).json(folder)
+        parsed = scratch_dir(spark, "inferred-json")
+        found.toDF(*names).write.parquet(parsed)
+        return spark.read.parquet(parsed)
     finally:
         spark.conf.set(key, before)
-    keeper: dict[str, str] = {}
-    for f in inferred.fields:
-        if f.name.lower() not in keeper or f.name == f.name.lower():
-            keeper[f.name.lower()] = f.name
-    schema = T.StructType([f for f in inferred.fields if keeper[f.name.lower()] == f.name])
-    return reader.schema(schema).json(folder)
+
+
+def distinct_names(names: list[str]) -> list[str]:
+    """The names, with a number behind those that differ from another one only by case."""
+    keeper = {n.lower(): n for n in reversed(names)} | {n: n for n in names if n == n.lower()}
+    taken, out = {n.lower() for n in names}, []
+    for name in names:
+        new, number = name, 2
+        while keeper[name.lower()] != name and new.lower() in taken:
+            new, number = f"{name}_{number}", number + 1
+        taken.add(new.lower())
+        out.append(new)
+    return out
 
 
 # CSV ----------------------------------------------------------------------

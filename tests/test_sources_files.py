@@ -96,3 +96,12 @@ def test_headed_csv(spark):
         [("ann", 30), ("smith, jo", 4), ('say "hi"', 5), (None, 7), ("x", 1), ("zed", 9)], key=str
     )
     assert dropped.count() == 4
+
+
+def test_keys_that_differ_by_case_are_all_columns(spark, tmp_path):
+    (tmp_path / "people.json").write_text('{"Age": 1, "age": 2, "AGE": "x"}\n{"age": 3, "Age_2": 4}\n')
+    before = spark.conf.get("spark.sql.caseSensitive")
+    got = FS.read_json_inferred(spark, str(tmp_path))
+    assert got.columns == ["AGE_3", "Age_4", "Age_2", "age"] and spark.conf.get("spark.sql.caseSensitive") == before
+    assert sorted(map(tuple, got.collect()), key=str) == [("x", 1, None, 2), (None, None, 4, 3)]
+    assert [r[0] for r in got.where("age > 2").select("Age_2").collect()] == [4]
