@@ -3,6 +3,8 @@
 Runs of a few words that are rare in the corpus seed the search. Where a text has such a run of an item, the two are
 aligned word by word (Smith and Waterman), which scores copies with words changed, put in or left out.
 
+An item of fewer words than a seed is a seed itself, and is found wherever it stands.
+
 How rare a run is follows from how frequent its words are, not from how often it occurs: a leaked item may stand in
 thousands of texts. A Bloom filter of fixed size keeps runs without a match out of the join between texts and items.
 """
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.llm.frames import row_key, saved
+from clicktally.llm.frames import row_key, saved, word_count
 from clicktally.llm.tokens import mix, shingle_hashes, slices, word_hashes
 
 #: Words of a seed; its expected occurrences in a million words at most.
@@ -73,7 +75,11 @@ def item_words(items: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, firsts = word_hashes(batch["text"])
-            seeds, owners = shingle_hashes(words, firsts, SEED_WORDS)
+            runs = [shingle_hashes(words, firsts, n) for n in range(1, SEED_WORDS + 1)]
+            own = [np.minimum(np.diff(firsts), SEED_WORDS)[owners] == n for n, (_, owners) in enumerate(runs, 1)]
+            seeds, owners = (np.concatenate([run[k][mine] for run, mine in zip(runs, own, strict=True)]) for k in (0, 1))
+            order = np.argsort(owners, kind="stable")
+            seeds, owners = seeds[order], owners[order]
             cut = lambda values, ends: pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(values.view(np.int64))).cast(pa.list_(pa.int64()))
             lists = [cut(words, firsts), cut(seeds, np.searchsorted(owners, np.arange(len(batch) + 1)))]
             yield pa.RecordBatch.from_arrays([batch["item_id"], *lists], ["item_id", "words", "seeds"])
@@ -111,8 +117,8 @@ def rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
     return rarity.withColumns({"rank": rank, "few": few}).where((F.col("rank") <= 3) | rare | F.col("few")).select("seed", "item_id").distinct()
 
 
-def seeded_passages(docs: DataFrame, seeds: np.ndarray, reach: int) -> DataFrame:
-    """Passages around possible seeds: ``doc_id``, number of the first word ``start``, ``words`` and ``seeds`` as hashes."""
+def seeded_passages(docs: DataFrame, seeds: np.ndarray, reach: int, lengths: tuple[int, ...] = (SEED_WORDS,)) -> DataFrame:
+    """Passages around possible seeds of these ``lengths``: ``doc_id``, number of the first word ``start``, ``words`` and ``seeds`` as hashes."""
     schema = "doc_id long, start long, words array<long>, seeds array<long>"
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
 
@@ -120,9 +126,12 @@ def seeded_passages(docs: DataFrame, seeds: np.ndarray, reach: int) -> DataFrame
         for batch in batches:
             for piece in slices(batch):
                 words, firsts = word_hashes(piece["text"])
-                grams, owners = shingle_hashes(words, firsts, SEED_WORDS)
-                hits, rows = maybe_in(seeds, grams), []
-                if len(hits):
+                rows = []
+                for n in lengths:
+                    grams, owners = shingle_hashes(words, firsts, n)
+                    hits = maybe_in(seeds, grams)
+                    if not len(hits):
+                        continue
                     at = hits - np.searchsorted(owners, owners[hits])
                     breaks = np.flatnonzero((np.diff(owners[hits]) > 0) | (np.diff(at) > reach)) + 1
                     for group in np.split(np.arange(len(hits)), breaks):
@@ -150,34 +159,44 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> DataFrame:
-    """Which document holds which item: ``doc_id``, ``item_id``, ``score``, ``end_word``.
+    """Which document holds which item: ``doc_id``, ``item_id``, ``score``, ``end_word``, ``item_words``.
 
     ``score`` is 1 for an exact copy and less for each word changed; pairs below ``least`` are left out. ``end_word`` says where in the text
-    the best copy ends. Null and empty texts and items match nothing. An item shorter than a seed is found only where it is a whole text.
+    the best copy ends. Null and empty texts and items match nothing. An item shorter than a seed (three words) is found only unchanged.
+    ``item_words`` is the length of the item.
     """
     items = saved(item_words(benchmark), "items")
+    sizes = sorted(r.n for r in items.select(F.least(F.size("words"), F.lit(SEED_WORDS)).alias("n")).distinct().collect())
     longest = items.agg(F.max(F.size("words"))).first()[0]
     seeds = saved(rare_seeds(docs, items), "seeds")
-    passages = saved(seeded_passages(docs, filter_of(seeds, "seed"), (longest or 0) + MARGIN), "passages")
+    passages = saved(seeded_passages(docs, filter_of(seeds, "seed"), (longest or 0) + MARGIN, tuple(sizes)), "passages")
     pairs = passages.select("doc_id", "start", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_id", "start", "item_id").distinct()
     texts = passages.select(F.col("doc_id").alias("of"), F.col("start").alias("from"), F.col("words").alias("passage"))
     pairs = pairs.join(texts, pairs.doc_id.eqNullSafe(texts.of) & (pairs.start == texts["from"])).join(items.select("item_id", "words"), "item_id")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, ends = [], []
+            scores, ends, sizes = [], [], []
             for item, passage, start in zip(batch["words"], batch["passage"], batch["start"].to_pylist(), strict=True):
                 points, end = align(item.values.to_numpy(), passage.values.to_numpy())
                 scores.append(points / len(item))
                 ends.append(start + end)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], pa.array(scores, pa.float64()), pa.array(ends, pa.int64())], ["doc_id", "item_id", "score", "end_word"])
+                sizes.append(len(item))
+            columns = [pa.array(scores, pa.float64()), pa.array(ends, pa.int64()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], *columns], ["doc_id", "item_id", "score", "end_word", "item_words"])
 
-    found = pairs.mapInArrow(scored, "doc_id long, item_id long, score double, end_word long").where(F.col("score") >= least)
-    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", (-F.col("end_word")).alias("end"))).alias("best"))
-    return best.select("doc_id", "item_id", "best.score", (-F.col("best.end")).alias("end_word"))
+    found = pairs.mapInArrow(scored, "doc_id long, item_id long, score double, end_word long, item_words long").where(F.col("score") >= least)
+    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", (-F.col("end_word")).alias("end"), "item_words")).alias("best"))
+    return best.select("doc_id", "item_id", "best.score", (-F.col("best.end")).alias("end_word"), "best.item_words")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns. Each text is judged on its own, also where others share its ``doc_id`` or it has none."""
-    leaks = find_leaks(docs.select(row_key().alias("doc_id"), "text"), benchmark, least).select(F.col("doc_id").alias("__leak")).distinct()
-    return docs.join(leaks, row_key() == F.col("__leak"), "left_anti")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Each text is judged on its own, also where others share its ``doc_id`` or it has none. An item of one or two words, such as a short
+    answer, says too little about a longer text: it drops only texts that are nothing else.
+    """
+    leaks = find_leaks(docs.select(row_key().alias("doc_id"), "text"), benchmark, least)
+    leaks = leaks.groupBy(F.col("doc_id").alias("__leak")).agg(F.max("item_words").alias("__longest"))
+    telling = F.col("__longest") >= F.least(F.lit(SEED_WORDS), word_count(docs["text"]))
+    return docs.join(leaks, (row_key() == F.col("__leak")) & telling, "left_anti")

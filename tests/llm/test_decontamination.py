@@ -68,3 +68,30 @@ def test_edited_copy_of_an_item_of_frequent_words(spark, documents):
     docs = documents(*((i, filler(200)) for i in range(50)), (50, f"{filler(20)} {copy} {filler(20)}"))
     bench = spark.createDataFrame([(1, "to be or not to be that is the question")], "item_id long, text string")
     assert {r.doc_id: r.score for r in find_leaks(docs, bench).collect()}[50] >= 0.7
+
+
+def test_short_items_inside_longer_texts(spark, documents):
+    docs = documents((1, "we drove to Lisbon in May"), (2, "the blue whale sings"), (3, "Lisbon"), (4, "a whale in blue water"), (5, "blue WHALE"), (6, "blue"), (7, "lisbon " * 5_000), (8, None))
+    bench = spark.createDataFrame([(1, "Lisbon"), (2, "blue whale"), (3, "one two three four five"), (4, " ")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.score, r.end_word) for r in find_leaks(docs, bench).collect())
+    assert found == [(1, 1, 1.0, 4), (2, 2, 1.0, 3), (3, 1, 1.0, 1), (5, 2, 1.0, 2), (7, 1, 1.0, 1)]
+    # A short item drops only the texts that are nothing else.
+    assert {r.doc_id for r in drop_leaks(docs, bench).collect()} == {1, 2, 4, 6, 7, 8}
+
+
+def test_every_pair_that_aligns_is_found(spark, documents):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghijklm") for _ in range(rng.randint(3, 8)))
+    items = [[word() for _ in range(n)] for n in (1, 2, 3, 5, 8, 13, 21, 34)]
+    texts = []
+    for i in range(120):
+        copy = [word() if rng.random() < 0.15 else w for w in items[i % 8]] if i % 3 else []
+        texts.append([word() for _ in range(rng.randint(0, 40))] + copy + [word() for _ in range(rng.randint(0, 40))])
+    docs = documents(*((i, " ".join(t)) for i, t in enumerate(texts)))
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, bench).collect()}
+    slow = {(d, i): slow_points(item, text) / len(item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert all(slow[pair] == pytest.approx(score) for pair, score in found.items())
+    # Three words unchanged in a row are enough to find a copy; shorter items must be whole.
+    held = lambda item, text: any(item[i : i + 3] == text[j : j + min(3, len(item))] for i in range(max(1, len(item) - 2)) for j in range(len(text)))
+    assert set(found) == {(d, i) for (d, i), score in slow.items() if score >= 0.4 and held(items[i], texts[d])}
