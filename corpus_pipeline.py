@@ -8,6 +8,9 @@ their input. Ids may repeat or be missing: every text is judged as a document of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +53,37 @@ STAGES = [
 ]
 
 
+#: What a document that each stage drops is, in the stages' order.
+REASONS = ("toxic", "exact copy", "near copy", "holds a benchmark item", "beyond the target of its source")
+
+
+def stage_results(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Iterator[DataFrame]:
+    """The table that each stage leaves, written before the next stage begins."""
+    for name, stage in STAGES:
+        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        yield docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a tables folder."""
+    for docs in stage_results(spark, read_table(spark, sf_dir, "documents"), sf_dir):
+        result = docs
+    return result
+
+
+def source_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each stage drops of each source, to see which source goes bad and why.
+
+    Returns five rows per source: ``source``, ``step`` from 1, ``reason``, ``documents`` that reached the stage, ``dropped`` by it, and ``share``, the
+    dropped part of those that reached it (null if none did). A null source is a source of its own; a document that the mix repeats counts once.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    row = free_name(docs, "row")
+    docs = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    tables = [docs, *stage_results(spark, docs, sf_dir)]
+    tables[-1] = tables[-1].select("source", row).distinct()
+    counts = [t.groupBy("source").agg(F.count("*").alias("n")).withColumn("step", F.lit(i)) for i, t in enumerate(tables)]
+    left = lambda i: F.coalesce(F.sum(F.when(F.col("step") == i, F.col("n"))), F.lit(0))
+    steps = [F.struct(F.lit(i).alias("step"), F.lit(why).alias("reason"), left(i - 1).alias("documents"), (left(i - 1) - left(i)).alias("dropped")) for i, why in enumerate(REASONS, 1)]
+    report = reduce(DataFrame.unionByName, counts).groupBy("source").agg(F.array(*steps).alias("steps")).select("source", F.inline("steps"))
+    return report.withColumn("share", F.try_divide("dropped", "documents"))
