@@ -13,9 +13,15 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Weight 1 rejects alone.
-STRICT_TERMS = ("adult", "casino", "porn", "xxx", "viagra", "escort", "warez", "spam")
-SOFT_TERMS = ("ads", "bets", "bonus", "cheap", "free", "loan", "pills", "poker", "sex", "track", "win")
+#: Terms in English, Spanish, French and German. Weight 1 rejects alone; the soft ones are those that honest pages seldom combine.
+STRICT_TERMS = tuple(
+    "1xbet adult camgirl camgirls casino cialis escort escortes escorts hentai keygen keygens milf onlyfans porn pornhub porno pornos putas sexcam sexcams "
+    "sexshop sexvideos spam viagra warez xvideos xxx".split()
+)
+SOFT_TERMS = tuple(
+    "ads apuestas bet bets betting bingo bonos bonus cheap free gambling gewinnspiel gratis gratuit jackpot kostenlos loan loans loteria lotto nackt nude nudes "
+    "paris-sportifs payday pills poker prestamos roulette ruleta sex sexe sexo slots torrent torrents track wetten win".split()
+)
 VOCABULARY = {term: 1.0 for term in STRICT_TERMS} | {term: 0.5 for term in SOFT_TERMS}
 
 #: Terms and rules are sent to every task, so their number is limited.

@@ -46,3 +46,11 @@ def test_every_row_is_accounted_for(spark):
     assert set(held("source mix")) <= set(held("benchmark decontamination")) and len(held("source mix")) >= 100
     assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")] + ["position_", "words"]
     assert {(r.position, r.mix) for r in docs.collect()} == {("own", 3)}
+
+    report = corpus_pipeline.source_report(spark, folder).collect()
+    assert sorted((r.source, r.step) for r in report) == [(s, i) for s in ("s0", "s1") for i in range(1, 6)]
+    sizes = [len(rows), *(len(kept[name]) for name, _ in corpus_pipeline.STAGES[:4])]
+    assert [sum(r.documents for r in report if r.step == i) for i in range(1, 6)] == sizes
+    dropped = {r.reason: sum(q.dropped for q in report if q.reason == r.reason) for r in report}
+    assert (dropped["toxic"], dropped["holds a benchmark item"]) == (30, 3)
+    assert sizes[-1] - dropped["beyond the target of its source"] == len({(r.doc_id, r.text) for r in docs.collect()})
