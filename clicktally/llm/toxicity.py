@@ -3,16 +3,17 @@
 The kernel compares two words by the letter triples they share, in order but not necessarily next to one another: each
 triple counts less the wider it is spread. An insult with letters put in between, or with a new ending, so stays close to
 the plain one. Training sees only how a word compares with a few hundred landmark words (Nyström's approximation), which
-turns the kernel machine into a linear one. A text is as toxic as its most toxic word, also one spelled with spaces.
+turns the kernel machine into a linear one. A text is toxic for one clearly toxic word, also one spelled with spaces, or for
+several that are less clear.
 
 The labels say which texts are toxic, not which words. Training starts from words that occur in toxic texts alone, and too
-often for that to be chance, with copies of a text counting once. It then takes in words that score like them.
+often for that to be chance, with copies of a text counting once. It then takes in words that score like them. Where the borders
+lie is learned from whole labelled texts.
 """
 
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -32,18 +33,18 @@ WIDTH, DECAY = 20, 0.6
 _SPREADS = [(a, b) for b in range(2, 5) for a in range(1, b)]
 #: Three or more words in a row of one or two characters: a longer word may be spelled with them.
 _SPACED = re.compile(r"(?<!\S)\S{1,2}(?:\s+\S{1,2}){2,}(?!\S)")
+#: So many words with different scores together can make a text toxic.
+SEVERAL = 3
 #: Words whose scores a task remembers.
 REMEMBERED = 400_000
 
 
 def _letter_codes() -> np.ndarray:
-    """A code below 32 for each character up to U+024F: 0 for none, 1-26 for letters without their accents, 27 for others."""
+    """A code below 32 for each character up to U+024F: 0 for none, 1-26 for plain letters, 27 for others, also those with accents."""
     codes = np.full(0x250, 27, np.int64)
     codes[0] = 0
-    for c in range(1, 0x250):
-        base = unicodedata.normalize("NFKD", chr(c))[0].lower()
-        if "a" <= base <= "z":
-            codes[c] = ord(base) - 96
+    for c in range(26):
+        codes[[65 + c, 97 + c]] = c + 1
     codes[ord("<")], codes[ord(">")] = 30, 31
     return codes
 
@@ -88,11 +89,12 @@ def spaced_words(text: str) -> set[str]:
 
 @dataclass
 class ToxicWords:
-    """Weight of each triple; where the border between clean and toxic lies, and how sharp it is."""
+    """Weight of each triple; the borders between clean and toxic for the highest score of a text and for the mean of several, and how sharp they are."""
 
     weights: np.ndarray
-    border: float = 0.0
-    slope: float = 1.0
+    border: float = 1.0
+    border_of_several: float = np.inf
+    slope: float = 10.0
 
     def score(self, words: list[str]) -> np.ndarray:
         """How toxic each word is; the border is the same for all."""
@@ -102,8 +104,25 @@ class ToxicWords:
             out[i : i + 4096] = (self.weights[ids] * weights).sum(1)
         return out
 
-    def probability(self, scores: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (scores - self.border), -30, 30)))
+    def probability(self, highest: np.ndarray) -> np.ndarray:
+        """For texts, given by their highest score and the mean of their several highest."""
+        over = (highest - [self.border, self.border_of_several]).max(1)
+        return 1 / (1 + np.exp(-np.clip(self.slope * over, -30, 30)))
+
+
+def highest_scores(scores: np.ndarray) -> tuple[float, float]:
+    """The highest score of a text's words and the mean of the ``SEVERAL`` highest different ones; -9 where there are too few."""
+    top = np.unique(scores)[-SEVERAL:]
+    return (top[-1] if len(top) else -9.0), (top.mean() if len(top) == SEVERAL else -9.0)
+
+
+def _best_border(highest: np.ndarray, toxic: np.ndarray, caught: np.ndarray) -> float:
+    """The border that tells labelled texts apart best, beside those ``caught`` anyway; a clean text flagged weighs as much as five toxic ones missed."""
+    tries = np.unique(highest)
+    tries = (tries[1:] + tries[:-1]) / 2 if len(tries) > 1 else tries
+    flagged = [caught | (highest >= t) for t in tries]
+    wrong = np.array([(~f[toxic]).mean() + 5 * f[~toxic].mean() for f in flagged])
+    return float(np.median(tries[wrong == wrong.min()]))
 
 
 def _train_words(toxic: list[str], clean: list[str], rng: np.random.Generator) -> np.ndarray:
@@ -159,7 +178,7 @@ def train(texts: list[tuple[bool, list[str]]], rounds: int = 4, seed: int = 0) -
     vocabulary = list(index)
     sets = {kind: [t for t in rows if len(t)] for kind, rows in sets.items()}
     if not sets[True] or not sets[False]:
-        return ToxicWords(np.zeros(1 << 15, np.float32), border=1.0, slope=10.0)
+        return ToxicWords(np.zeros(1 << 15, np.float32))
     in_clean = np.zeros(len(vocabulary), bool)
     in_clean[np.concatenate(sets[False])] = True
     support = np.bincount(np.concatenate(_without_copies(sets[True], ~in_clean)), minlength=len(vocabulary)) * ~in_clean
@@ -167,7 +186,7 @@ def train(texts: list[tuple[bool, list[str]]], rounds: int = 4, seed: int = 0) -
     enough = np.log(len(vocabulary)) / np.log(1 + len(sets[False]) / len(sets[True]))
     toxic = set(np.flatnonzero(support > max(1.0, min(enough, support.max() - 1))).tolist())
     if not toxic:
-        return ToxicWords(np.zeros(1 << 15, np.float32), border=1.0, slope=10.0)
+        return ToxicWords(np.zeros(1 << 15, np.float32))
     hard = set(rng.permutation(clean)[:3000].tolist())
     for _ in range(rounds):
         model = ToxicWords(_train_words([vocabulary[i] for i in sorted(toxic)], [vocabulary[i] for i in sorted(hard)], rng))
@@ -175,11 +194,10 @@ def train(texts: list[tuple[bool, list[str]]], rounds: int = 4, seed: int = 0) -
         hard |= set(clean[np.argsort(-scores[clean])[:500]].tolist())
         border = max(0.0, float(scores[clean].max()))
         toxic |= set(np.flatnonzero((scores > border) & (support > 1)).tolist())
-    peaks = {kind: np.array([scores[t].max() for t in rows]) for kind, rows in sets.items()}
-    tries = np.unique(np.concatenate(list(peaks.values())))
-    tries = (tries[1:] + tries[:-1]) / 2 if len(tries) > 1 else tries
-    wrong = np.array([(peaks[True] < t).mean() + 5 * (peaks[False] >= t).mean() for t in tries])
-    model.border, model.slope = float(np.median(tries[wrong == wrong.min()])), 10.0
+    highest = np.array([highest_scores(scores[t]) for kind in (True, False) for t in sets[kind]])
+    is_toxic = np.arange(len(highest)) < len(sets[True])
+    model.border = _best_border(highest[:, 0], is_toxic, np.zeros(len(highest), bool))
+    model.border_of_several = _best_border(highest[:, 1], is_toxic, highest[:, 0] >= model.border)
     return model
 
 
@@ -208,10 +226,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicWords:
             for at in range(0, len(batch), 100):
                 texts += [(r["toxic"], [same.setdefault(w, w) for w in r["words"]]) for r in batch.slice(at, 100).to_pylist() if r["words"]]
         model = train(texts)
-        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.border]), pa.array([model.slope])], ["weights", "border", "slope"])
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.border]), pa.array([model.border_of_several])], ["weights", "border", "several"])
 
-    row = labelled_words(docs, labels).repartition(1).mapInArrow(trained, "weights binary, border double, slope double").first()
-    return ToxicWords(np.frombuffer(row.weights, np.float32), row.border, row.slope)
+    row = labelled_words(docs, labels).repartition(1).mapInArrow(trained, "weights binary, border double, several double").first()
+    return ToxicWords(np.frombuffer(row.weights, np.float32), row.border, row.several)
 
 
 def scorer(model: ToxicWords) -> Callable[[pa.Array], np.ndarray]:
@@ -228,7 +246,7 @@ def scorer(model: ToxicWords) -> Callable[[pa.Array], np.ndarray]:
         worst = np.full(len(new), -9.0)
         np.maximum.at(worst, np.array([i for i, _ in pieces], int), model.score([p for _, p in pieces]))
         known.update(zip(new, worst.tolist(), strict=True))
-        return model.probability(np.array([max(map(known.__getitem__, t), default=-9.0) for t in texts]))
+        return model.probability(np.array([highest_scores(np.fromiter(map(known.__getitem__, t), float, len(t))) for t in texts]).reshape(-1, 2))
 
     return score
 

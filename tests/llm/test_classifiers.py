@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import os
 import zlib
+from itertools import combinations
+
+import numpy as np
+import pytest
 
 from clicktally.llm import language_cnn, toxicity
 from clicktally.llm.queries import document_languages, toxic_documents
@@ -38,6 +44,32 @@ def test_toxicity_of_held_out_documents(spark, medium):
     assert sum(a == b for a, b in held) >= 0.95 * len(held)
 
 
+def test_share_of_toxic_texts_caught_and_clean_ones_flagged(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = {r.doc_id: r.toxic for r in read_table(spark, folder, "labels").collect()}
+    held = [(labels.get(r.doc_id), r.predicted) for r in toxic_documents(spark, folder).where("held_out").collect()]
+    share = lambda label: sum(p for t, p in held if t == label) / sum(t == label for t, _ in held)
+    assert share(1) >= 0.9 and share(0) <= 0.03
+
+
+def test_string_kernel_equals_a_slow_one():
+    def features(word):
+        word, found = f"<{word}>", {}
+        spread = [t for t in combinations(range(len(word)), 3) if t[2] - t[0] <= 4]
+        for a, b, c in spread:
+            found.setdefault(word[a] + word[b] + word[c], []).append(toxicity.DECAY ** (c - a + 1))
+        norm = math.sqrt(sum(w * w for ws in found.values() for w in ws))
+        return {t: sum(ws) / norm for t, ws in found.items()}
+
+    words = ["grumblock", "grumxblocks", "g", "aa", "river", "banana", "ananas"]
+    ids, weights = toxicity.triples(words)
+    for i, a in enumerate(map(features, words)):
+        table = np.zeros(1 << 15)
+        np.add.at(table, ids[i], weights[i])
+        for j, b in enumerate(map(features, words)):
+            assert (table[ids[j]] * weights[j]).sum() == pytest.approx(sum(w * b.get(t, 0) for t, w in a.items()), rel=1e-4, abs=1e-6)
+
+
 def test_insults_with_letters_put_in_between(spark, documents):
     # Made-up insults in made-up sentences.
     plain = ["table", "window", "garden", "letter", "summer", "river", "button", "yellow", "moment", "silver", "answer", "doctor"]
