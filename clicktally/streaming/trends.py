@@ -98,6 +98,16 @@ def fast_switches(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.groupBy("user_id", "ad_id").agg(F.sum("fast_clicks").alias("fast_clicks"), F.sum("clicks").alias("clicks")).where("fast_clicks > 0")
 
 
+def _count_at(pairs: DataFrame, place: int) -> int:
+    """The ``clicks`` of the pair at this place from the most clicks down, 0 if there are fewer pairs.
+
+    Only different counts are put in order, and N clicks make no more than the square root of 2 N of them.
+    """
+    sizes = pairs.groupBy("clicks").agg(F.count("*").alias("pairs"))
+    upto = F.sum("pairs").over(Window.orderBy(F.desc("clicks")))
+    return sizes.select("clicks", upto.alias("upto")).where(F.col("upto") >= place).agg(F.coalesce(F.max("clicks"), F.lit(0))).first()[0]
+
+
 def start_heaviest_pairs(records: DataFrame, out_dir: str, checkpoint: str, counters: int = 20_000, trigger: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """Keeps counts of the (user, ad) pairs with most clicks in ``out_dir``, never more than ``counters`` of them.
 
@@ -115,8 +125,7 @@ def start_heaviest_pairs(records: DataFrame, out_dir: str, checkpoint: str, coun
         counts = counts.groupBy("user_id", "ad_id").agg(F.sum("clicks").alias("clicks"), F.sum("seen").alias("seen")).persist()
         try:
             pairs = counts.where("user_id IS NOT NULL")
-            beyond = pairs.select("clicks").orderBy(F.desc("clicks")).offset(counters).limit(1).first()
-            off = beyond.clicks if beyond else 0
+            off = _count_at(pairs, counters + 1)
             kept = pairs.where(F.col("clicks") > off).select("user_id", "ad_id", (F.col("clicks") - off).alias("clicks"), F.lit(0).cast("long").alias("seen"))
             none = [F.lit(None).cast("long").alias("user_id"), F.lit(None).cast("int").alias("ad_id")]
             taken = F.coalesce(F.sum(F.when(F.col("user_id").isNull(), F.col("clicks"))), F.lit(0)) + off

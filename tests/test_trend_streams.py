@@ -48,3 +48,8 @@ def test_heaviest_pairs_stay_within_their_error(spark, small, counters, share):
     assert {k for k, n in true.items() if n >= share * seen} <= got.keys()
     for key, clicks in got.items():
         assert true[key] - seen / counters <= clicks <= true[key] and true[key] >= share * seen - seen / counters
+
+
+def test_the_count_at_a_place_follows_ties(spark):
+    pairs = spark.createDataFrame([(9,), (5,), (5,), (2,)], "clicks long")
+    assert [TR._count_at(pairs, place) for place in range(1, 6)] == [9, 5, 5, 2, 0]
