@@ -3,7 +3,8 @@
 A late click changes rows that were already reported. Each micro-batch therefore adds its counts to a table of
 facts, works out anew the spans of time that they can have changed, and writes those rows under its own number; readers take the latest
 row of each key. Nothing waits for a watermark, so the result is the same however the stream is cut, stopped or delayed, and a
-retried micro-batch replaces what it wrote. Facts lie in folders by day, so that a micro-batch reads only the days around its clicks.
+retried micro-batch replaces what it wrote. Facts lie in folders by day, so that a micro-batch reads only the days around its clicks, and works
+only on the spans near them.
 """
 
 from __future__ import annotations
@@ -27,15 +28,18 @@ def _started(records: DataFrame, update: Callable[[DataFrame, int], None], check
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
 
 
-def _with_facts(rows: DataFrame, length_us: int, out_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame] | None:
-    """Adds a micro-batch's counts per ``span`` of ``length_us`` to the facts. Returns them and all facts of the same and the neighbouring days."""
+def _with_facts(rows: DataFrame, length_us: int, reach: int, out_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame] | None:
+    """Adds a micro-batch's counts per ``span`` of ``length_us`` to the facts. Returns them and all facts no more than ``reach`` spans, at most a day,
+    before the first or after the last of them."""
     path = os.path.join(out_dir, "facts")
     rows = rows.withColumns({"day": F.expr(f"span * {length_us} div {DAY_US}"), "batch": F.lit(batch_id).cast("long")})
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path)
     facts = rows.sparkSession.read.schema(rows.schema).parquet(path)
     added = facts.where(F.col("batch") == batch_id)
-    first, last = added.agg(F.min("day"), F.max("day")).first()
-    return None if first is None else (added, facts.where(F.col("day").between(first - 1, last + 1)))
+    first, last, start, end = added.agg(F.min("day"), F.max("day"), F.min("span"), F.max("span")).first()
+    if first is None:
+        return None
+    return added, facts.where(F.col("day").between(first - 1, last + 1) & F.col("span").between(start - reach, end + reach))
 
 
 def _changed(added: DataFrame, key: str, spans: range) -> DataFrame:
@@ -57,7 +61,7 @@ def start_hourly_trend(records: DataFrame, out_dir: str, checkpoint: str, trigge
 
     def update(new: DataFrame, batch_id: int) -> None:
         span = F.expr(f"unix_micros(arrival_ts) div {MINUTE_US}").alias("span")
-        found = _with_facts(decode_clicks(new).groupBy("ad_id", span).agg(F.count("*").alias("clicks")), MINUTE_US, out_dir, batch_id)
+        found = _with_facts(decode_clicks(new).groupBy("ad_id", span).agg(F.count("*").alias("clicks")), MINUTE_US, 119, out_dir, batch_id)
         if found is None:
             return
         added, facts = found
@@ -81,7 +85,7 @@ def start_fast_switches(records: DataFrame, out_dir: str, checkpoint: str, trigg
     def update(new: DataFrame, batch_id: int) -> None:
         us = F.unix_micros("arrival_ts")
         clicks = decode_clicks(new).select(F.col("user_id").cast("long"), "ad_id", us.alias("us"), F.expr(f"unix_micros(arrival_ts) div {SWITCH_US}").alias("span"))
-        found = _with_facts(clicks.groupBy(*clicks.columns).agg(F.count("*").alias("n")), SWITCH_US, out_dir, batch_id)
+        found = _with_facts(clicks.groupBy(*clicks.columns).agg(F.count("*").alias("n")), SWITCH_US, 2, out_dir, batch_id)
         if found is None:
             return
         added, facts = found

@@ -53,3 +53,11 @@ def test_heaviest_pairs_stay_within_their_error(spark, small, counters, share):
 def test_the_count_at_a_place_follows_ties(spark):
     pairs = spark.createDataFrame([(9,), (5,), (5,), (2,)], "clicks long")
     assert [TR._count_at(pairs, place) for place in range(1, 6)] == [9, 5, 5, 2, 0]
+
+
+def test_a_micro_batch_works_only_on_the_spans_near_its_clicks(spark):
+    out = scratch_dir(spark, "near-facts")
+    for batch, span in enumerate((10, 500, 502)):
+        rows = spark.createDataFrame([(1, span, 3)], "ad_id int, span long, clicks long")
+        _, facts = TR._with_facts(rows, TR.MINUTE_US, 2, out, batch)
+    assert sorted(r.span for r in facts.collect()) == [500, 502]
