@@ -30,19 +30,23 @@ from clicktally.operators.records import decode_clicks
 KEYS = ["user_id", "ad_id"]
 RECORD_KEY = ["topic", "topic_partition", "record_offset"]
 THRESHOLD = 20
+#: Records that one task deduplicates and counts at a time.
+TASK_RECORDS = 250_000
 
 
 def distinct_valid_clicks(records: DataFrame, columns: tuple[str, ...] = ("arrival_ts", "user_id", "ad_id")) -> DataFrame:
     """One row per distinct (topic, partition, offset) among records that decode.
 
     ``columns`` picks the decoded or record columns to keep; user_id becomes BIGINT. Rows of one offset are
-    copies, so whole rows are compared: Spark then aggregates by hash and sorts nothing.
+    copies, so whole rows are compared: Spark then aggregates by hash and sorts nothing. Few rows have copies, so they are
+    dealt out by offset first, ``TASK_RECORDS`` to a task: the memory of a task stays the same however large the table is.
     """
     clicks = decode_clicks(records, keep=(*RECORD_KEY, "arrival_ts"))
     out = []
     for c in dict.fromkeys(RECORD_KEY + list(columns)):
         out.append(F.col(c).cast("bigint").alias(c) if c == "user_id" else F.col(c))
-    return clicks.select(*out).distinct()
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, -(-records.count() // TASK_RECORDS))
+    return clicks.select(*out).repartition(tasks, *RECORD_KEY).distinct()
 
 
 def window_counts(clicks: DataFrame, length: str = "10 seconds", slide: str | None = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:

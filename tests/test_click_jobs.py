@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicktally.plans import clicks as P
 from tests.conftest import assert_same
@@ -58,3 +59,10 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
     for df, sql in frames:
         assert_same(df, odd, sql)
+
+
+def test_no_task_deduplicates_many_more_records_than_its_share(spark, medium, monkeypatch):
+    monkeypatch.setattr(P.C, "TASK_RECORDS", 500)
+    clicks = P.C.distinct_valid_clicks(P._records(spark, medium))
+    tasks = clicks.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert tasks[0] < 1000 < tasks[1]
