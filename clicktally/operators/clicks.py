@@ -10,9 +10,12 @@ then freezes.
 
 Because every window holds at least one click, the applied windows of a key
 are a prefix of its windows no longer than ``threshold - prior``. The fold
-therefore keeps only the first ``threshold - min(prior)`` windows of each key
-before it shuffles by key (Spark runs the row-number limit partially on the
-map side), which bounds the rows any task sees for a hot (user, ad) pair.
+therefore keeps only the first ``threshold - min(prior)`` windows of each key.
+
+The batch jobs fold counts that ``pair_slots`` has dealt out by pair: every later step
+finds the rows of a pair together, so nothing is shuffled again, and a task gets the same
+number of rows however large the table is. A hot (user, ad) pair has one row per slot
+of time there, not one per click.
 
 Redelivered topic records share (topic, topic_partition, record_offset) and
 count once. Deduplication shuffles on those offsets, which spread evenly
@@ -34,6 +37,11 @@ THRESHOLD = 20
 TASK_RECORDS = 250_000
 
 
+def task_count(records: DataFrame) -> int:
+    """How many tasks get ``TASK_RECORDS`` of these records each; at least one for each core."""
+    return max(records.sparkSession.sparkContext.defaultParallelism, -(-records.count() // TASK_RECORDS))
+
+
 def distinct_valid_clicks(records: DataFrame, columns: tuple[str, ...] = ("arrival_ts", "user_id", "ad_id")) -> DataFrame:
     """One row per distinct (topic, partition, offset) among records that decode.
 
@@ -45,8 +53,7 @@ def distinct_valid_clicks(records: DataFrame, columns: tuple[str, ...] = ("arriv
     out = []
     for c in dict.fromkeys(RECORD_KEY + list(columns)):
         out.append(F.col(c).cast("bigint").alias(c) if c == "user_id" else F.col(c))
-    tasks = max(records.sparkSession.sparkContext.defaultParallelism, -(-records.count() // TASK_RECORDS))
-    return clicks.select(*out).repartition(tasks, *RECORD_KEY).distinct()
+    return clicks.select(*out).repartition(task_count(records), *RECORD_KEY).distinct()
 
 
 def window_counts(clicks: DataFrame, length: str = "10 seconds", slide: str | None = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:
@@ -62,6 +69,23 @@ def window_counts(clicks: DataFrame, length: str = "10 seconds", slide: str | No
     )
 
 
+def slot_counts(clicks: DataFrame, slot: str = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:
+    """Clicks per (user, ad, slot start) in tumbling slots, partially aggregated."""
+    w = F.window(time_col, slot)
+    return clicks.groupBy(*KEYS, w.start.alias("slot_start")).agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def pair_slots(clicks: DataFrame, tasks: int, slot: str = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:
+    """``slot_counts`` with all slots of a (user, ad) in the same one of ``tasks`` tasks."""
+    return slot_counts(clicks, slot, time_col).repartition(tasks, *KEYS)
+
+
+def slot_window_counts(slots: DataFrame, slot_seconds: int = 5, slots_per_window: int = 2) -> DataFrame:
+    """Clicks per (window end, user, ad) from the counts of slots, for windows of some slots that slide by one. Rows stay in their tasks."""
+    ends = F.array(*[F.expr(f"slot_start + INTERVAL {slot_seconds * k} SECONDS") for k in range(1, slots_per_window + 1)])
+    return slots.select(*KEYS, F.explode(ends).alias("window_end"), "cnt").groupBy(*KEYS, "window_end").agg(F.sum("cnt").alias("cnt"))
+
+
 def numeric_window_counts(clicks: DataFrame, time_col: str, length: int, slide: int) -> DataFrame:
     """Like ``window_counts`` on an integer time column (for example epoch milliseconds).
 
@@ -173,20 +197,13 @@ def split_by_blacklist(clicks: DataFrame, priors: DataFrame, threshold: int = TH
     return clicks.join(black, KEYS, "left_anti"), clicks.join(black, KEYS, "left_semi")
 
 
-def slot_counts(clicks: DataFrame, slot: str = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:
-    """Clicks per (user, ad, slot start) in tumbling slots, partially aggregated."""
-    w = F.window(time_col, slot)
-    return clicks.groupBy(*KEYS, w.start.alias("slot_start")).agg(F.count(F.lit(1)).alias("cnt"))
-
-
-def clicks_after(totals: DataFrame, clicks: DataFrame, slot: str = "5 seconds") -> DataFrame:
+def clicks_after(totals: DataFrame, slots: DataFrame) -> DataFrame:
     """Per key newly blacklisted during the run, the clicks arriving at or after that moment.
 
-    The moment is a window end, hence a multiple of the slide, so clicks are
-    first counted per slide-long slot and only the slot counts meet the keys.
+    The moment is a window end, hence a multiple of the slide, so the counts of
+    slide-long slots are enough.
     """
     hit = totals.where(F.col("blacklisted_at").isNotNull()).select(*KEYS, "blacklisted_at")
-    slots = slot_counts(clicks, slot)
     after = slots.join(hit, KEYS, "inner").where(F.col("slot_start") >= F.col("blacklisted_at"))
     counted = after.groupBy(*KEYS).agg(F.sum("cnt").alias("ignored_clicks"))
     return hit.join(counted, KEYS, "left").select(

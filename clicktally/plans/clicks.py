@@ -36,6 +36,11 @@ def _sliding(spark: SparkSession, folder: str) -> DataFrame:
     return C.window_counts(C.distinct_valid_clicks(_records(spark, folder)), "10 seconds", "5 seconds")
 
 
+def _pair_slots(spark: SparkSession, folder: str, slot: str = "5 seconds") -> DataFrame:
+    records = _records(spark, folder)
+    return C.pair_slots(C.distinct_valid_clicks(records), C.task_count(records), slot)
+
+
 def decode_click_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed clicks of every record that decodes, repeats included."""
     return decode_clicks(_records(spark, folder))
@@ -111,11 +116,9 @@ def newly_blacklisted_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def clicks_after_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """Per newly blacklisted key, the valid clicks arriving from that moment on."""
-    clicks = C.distinct_valid_clicks(_records(spark, folder))
-    windows = C.window_counts(clicks, "10 seconds", "5 seconds")
-    totals = C.fold_totals(windows, _priors(spark, folder), THRESHOLD)
-    newly = totals.where(F.col("prior_cnt") < THRESHOLD)
-    return C.clicks_after(newly, clicks, "5 seconds")
+    slots = _pair_slots(spark, folder)
+    totals = C.fold_totals(C.slot_window_counts(slots), _priors(spark, folder), THRESHOLD)
+    return C.clicks_after(totals.where(F.col("prior_cnt") < THRESHOLD), slots)
 
 
 def blacklisted_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,3 +66,11 @@ def test_no_task_deduplicates_many_more_records_than_its_share(spark, medium, mo
     clicks = P.C.distinct_valid_clicks(P._records(spark, medium))
     tasks = clicks.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     assert tasks[0] < 1000 < tasks[1]
+
+
+def test_no_task_folds_many_more_pairs_than_its_share(spark, medium, monkeypatch):
+    monkeypatch.setattr(P.C, "TASK_RECORDS", 500)
+    windows = P.C.slot_window_counts(P._pair_slots(spark, medium))
+    steps = P.C.fold_steps(windows, P._priors(spark, medium))
+    tasks = steps.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert tasks[0] < 2500 < tasks[1] / 10
