@@ -41,6 +41,10 @@ def _pair_slots(spark: SparkSession, folder: str, slot: str = "5 seconds") -> Da
     return C.pair_slots(C.distinct_valid_clicks(records), C.task_count(records), slot)
 
 
+def _sliding_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return C.fold_totals(C.slot_window_counts(_pair_slots(spark, folder)), _priors(spark, folder), THRESHOLD)
+
+
 def decode_click_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed clicks of every record that decodes, repeats included."""
     return decode_clicks(_records(spark, folder))
@@ -92,13 +96,12 @@ def pair_click_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_blacklist_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The stored totals the streaming blacklist job leaves after replaying the whole table."""
-    totals = C.fold_totals(_sliding(spark, folder), _priors(spark, folder), THRESHOLD)
-    return totals.select(*C.KEYS, "cnt")
+    return _sliding_totals(spark, folder).select(*C.KEYS, "cnt")
 
 
 def click_blacklist_tumbling(spark: SparkSession, folder: str) -> DataFrame:
     """Blacklist totals over 10 s windows without overlap, so each click counts once."""
-    windows = C.window_counts(C.distinct_valid_clicks(_records(spark, folder)), "10 seconds", None)
+    windows = C.slot_window_counts(_pair_slots(spark, folder, "10 seconds"), 10, 1)
     return C.fold_totals(windows, _priors(spark, folder), THRESHOLD).select(*C.KEYS, "cnt")
 
 
