@@ -107,7 +107,7 @@ def click_blacklist_tumbling(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each sliding window of each key, whether it was added, and the total after it."""
-    return C.fold_trace(_sliding(spark, folder), _priors(spark, folder), THRESHOLD)
+    return C.fold_trace(C.slot_window_counts(_pair_slots(spark, folder)), _priors(spark, folder), THRESHOLD)
 
 
 def newly_blacklisted_pairs(spark: SparkSession, folder: str) -> DataFrame:
