@@ -112,7 +112,7 @@ def threshold_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def newly_blacklisted_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Keys the click table pushes from below the threshold to at or above it."""
-    totals = C.fold_totals(_sliding(spark, folder), _priors(spark, folder), THRESHOLD)
+    totals = _sliding_totals(spark, folder)
     hit = totals.where((F.col("prior_cnt") < THRESHOLD) & (F.col("cnt") >= THRESHOLD))
     return hit.select(*C.KEYS, "prior_cnt", "cnt", "blacklisted_at")
 
