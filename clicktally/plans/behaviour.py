@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicktally.operators import clicks as C
 from clicktally.operators import audiences, visits
 from clicktally.operators.records import decode_clicks
-from clicktally.plans.clicks import _FOLD, _SLIDING, _VALID_CLICKS
+from clicktally.plans.clicks import _FOLD, _SLIDING, _VALID_CLICKS, _pair_slots
 from clicktally.sources.tables import read_table
 
 #: Size of the sketches of distinct users: about 0.8 % error, and exact up to 16,384 users.
@@ -45,13 +45,15 @@ def ad_audience_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def ad_daily_billable_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Per ad and UTC day: clicks that can be billed, clicks blocked because their (user, ad) was blacklisted when they came, and users with billable clicks."""
-    clicks = _clicks(spark, folder, "arrival_ts", "user_id", "ad_id")
+    slots = _pair_slots(spark, folder)
     priors = C.prior_totals(read_table(spark, folder, "ad_click_totals"))
-    totals = C.fold_totals(C.window_counts(clicks), priors).select(*C.KEYS, "prior_cnt", "blacklisted_at")
-    blocked = (F.col("prior_cnt") >= C.THRESHOLD) | F.coalesce(F.col("arrival_ts") >= F.col("blacklisted_at"), F.lit(False))
-    day = F.expr("date_from_unix_date(cast(floor(unix_micros(arrival_ts) / 86400000000D) as int))").alias("day")
-    marked = clicks.join(totals, C.KEYS).select("ad_id", day, "user_id", blocked.alias("blocked"))
-    per_user = marked.groupBy("ad_id", "day", "user_id").agg(F.count_if(~F.col("blocked")).alias("billable"), F.count_if("blocked").alias("blocked"))
+    totals = C.fold_totals(C.slot_window_counts(slots), priors).select(*C.KEYS, "prior_cnt", "blacklisted_at")
+    # A pair is blacklisted at the end of a window, which is the start of a slot.
+    blocked = (F.col("prior_cnt") >= C.THRESHOLD) | F.coalesce(F.col("slot_start") >= F.col("blacklisted_at"), F.lit(False))
+    day = F.expr("date_from_unix_date(cast(floor(unix_micros(slot_start) / 86400000000D) as int))").alias("day")
+    marked = slots.join(totals, C.KEYS).select("ad_id", day, "user_id", "cnt", blocked.alias("blocked"))
+    clicks = lambda which: F.sum(F.when(which, F.col("cnt")).otherwise(0))
+    per_user = marked.groupBy("ad_id", "day", "user_id").agg(clicks(~F.col("blocked")).alias("billable"), clicks(F.col("blocked")).alias("blocked"))
     return per_user.groupBy("ad_id", "day").agg(
         F.sum("billable").alias("billable_clicks"), F.sum("blocked").alias("blocked_clicks"), F.count_if(F.col("billable") > 0).alias("billable_users")
     )
