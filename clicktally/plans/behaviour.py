@@ -71,7 +71,7 @@ def blacklist_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """
     clicks = _clicks(spark, folder, "arrival_ts", "user_id", "ad_id", "area")
     priors = C.prior_totals(read_table(spark, folder, "ad_click_totals"))
-    totals = C.fold_totals(C.window_counts(clicks), priors).where((F.col("prior_cnt") < C.THRESHOLD) & F.col("blacklisted_at").isNotNull())
+    totals = C.fold_totals(C.slot_window_counts(_pair_slots(spark, folder)), priors).where((F.col("prior_cnt") < C.THRESHOLD) & F.col("blacklisted_at").isNotNull())
     seconds = F.col("blacklisted_at") - F.expr("INTERVAL 10 SECONDS")
     last = clicks.join(totals.select(*C.KEYS, "blacklisted_at"), C.KEYS).where((F.col("arrival_ts") >= seconds) & (F.col("arrival_ts") < F.col("blacklisted_at")))
     pairs = last.groupBy(*C.KEYS, "blacklisted_at").agg(F.max(F.struct("arrival_ts", "topic_partition", "record_offset", "area")).alias("last"))
