@@ -54,3 +54,17 @@ def test_every_row_is_accounted_for(spark):
     dropped = {r.reason: sum(q.dropped for q in report if q.reason == r.reason) for r in report}
     assert (dropped["toxic"], dropped["holds a benchmark item"]) == (30, 3)
     assert sizes[-1] - dropped["beyond the target of its source"] == len({(r.doc_id, r.text) for r in docs.collect()})
+
+
+def test_report_writes_no_texts_of_the_last_stage(spark, monkeypatch):
+    folder = scratch_dir(spark, "report-tables")
+    rows = [(1, "one text", "a"), (2, "another", "a"), (3, "a third", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{folder}/documents.parquet")
+    keep = lambda spark, docs, folder: docs
+    repeat = lambda spark, docs, folder: docs.where("doc_id < 3").unionByName(docs.where("doc_id = 1"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((f"stage {i}", keep) for i in range(1, 5)), ("mix", repeat)])
+    written = []
+    monkeypatch.setattr(corpus_pipeline, "saved", lambda df, name: written.append(df.columns) or saved(df, name))
+    report = {(r.source, r.step): (r.documents, r.dropped) for r in corpus_pipeline.source_report(spark, folder).collect()}
+    assert ["text" in columns for columns in written] == [True] * 4 + [False]
+    assert (report["a", 5], report[None, 5]) == ((2, 0), (1, 1))
