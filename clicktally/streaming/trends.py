@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.operators.records import decode_clicks
 from clicktally.operators.switches import SWITCH_US, fast_clicks
-from clicktally.streaming.offsets import each_record_once
+from clicktally.streaming.offsets import RECORD, each_record_once
 
 MINUTE_US, DAY_US = 60_000_000, 86_400_000_000
 
@@ -56,22 +56,35 @@ def _latest(spark: SparkSession, out_dir: str, keys: list[str], values: list[str
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest")).select(*keys, "latest.*")
 
 
+def _hours(minutes: DataFrame) -> DataFrame:
+    """The minutes that ``added`` ones can have changed, with the clicks of the hour that ends with each and of the hour before.
+
+    All are differences of running sums, so a minute costs the same however many others lie near it.
+    """
+    by_ad = Window.partitionBy("ad_id").orderBy("span")
+    until = lambda name, back: F.coalesce(F.sum(name).over(by_ad.rangeBetween(Window.unboundedPreceding, -back)), F.lit(0))
+    sums = minutes.withColumns({"now": until("clicks", 0), "hour_ago": until("clicks", 60), "two_ago": until("clicks", 120), "near": until("added", 0) - until("added", 120)})
+    hours = (F.col("now") - F.col("hour_ago")).alias("last_hour"), (F.col("hour_ago") - F.col("two_ago")).alias("hour_before")
+    return sums.where("near > 0").select("ad_id", "span", "clicks", *hours)
+
+
 def start_hourly_trend(records: DataFrame, out_dir: str, checkpoint: str, trigger: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """Keeps, for each ad and minute with clicks, the clicks of the hour that ends with it and of the hour before in ``out_dir``."""
 
-    def update(new: DataFrame, batch_id: int) -> None:
+    def minutes_of(records: DataFrame) -> DataFrame:
         span = F.expr(f"unix_micros(arrival_ts) div {MINUTE_US}").alias("span")
-        found = _with_facts(decode_clicks(new).groupBy("ad_id", span).agg(F.count("*").alias("clicks")), MINUTE_US, 119, out_dir, batch_id)
+        return decode_clicks(records, keep=(*RECORD, "arrival_ts")).select(*RECORD, "ad_id", span)
+
+    def update(new: DataFrame, batch_id: int) -> None:
+        found = _with_facts(new.groupBy("ad_id", "span").agg(F.count("*").alias("clicks")), MINUTE_US, 119, out_dir, batch_id)
         if found is None:
             return
         added, facts = found
-        minutes = facts.join(added.select("ad_id").distinct(), "ad_id", "left_semi").groupBy("ad_id", "span").agg(F.sum("clicks").alias("clicks"))
-        by_ad = Window.partitionBy("ad_id").orderBy("span")
-        hour = lambda first, last: F.coalesce(F.sum("clicks").over(by_ad.rangeBetween(first, last)), F.lit(0))
-        rows = minutes.withColumns({"last_hour": hour(-59, 0), "hour_before": hour(-119, -60)})
-        _put(rows.join(_changed(added, "ad_id", range(120)), ["ad_id", "span"], "left_semi"), out_dir, batch_id)
+        minutes = facts.join(added.select("ad_id").distinct(), "ad_id", "left_semi").groupBy("ad_id", "span")
+        minutes = minutes.agg(F.sum("clicks").alias("clicks"), F.count_if(F.col("batch") == batch_id).alias("added"))
+        _put(_hours(minutes), out_dir, batch_id)
 
-    return _started(records, each_record_once(update, checkpoint + "-offsets"), checkpoint, trigger, available_now)
+    return _started(records, each_record_once(update, checkpoint + "-offsets", minutes_of), checkpoint, trigger, available_now)
 
 
 def hourly_trend(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -82,10 +95,12 @@ def hourly_trend(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_fast_switches(records: DataFrame, out_dir: str, checkpoint: str, trigger: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """Keeps the clicks of each user and ad, and how many of them were made within ten seconds of a click on another ad, in ``out_dir``."""
 
+    def clicks_of(records: DataFrame) -> DataFrame:
+        us, span = F.unix_micros("arrival_ts").alias("us"), F.expr(f"unix_micros(arrival_ts) div {SWITCH_US}").alias("span")
+        return decode_clicks(records, keep=(*RECORD, "arrival_ts")).select(*RECORD, F.col("user_id").cast("long"), "ad_id", us, span)
+
     def update(new: DataFrame, batch_id: int) -> None:
-        us = F.unix_micros("arrival_ts")
-        clicks = decode_clicks(new).select(F.col("user_id").cast("long"), "ad_id", us.alias("us"), F.expr(f"unix_micros(arrival_ts) div {SWITCH_US}").alias("span"))
-        found = _with_facts(clicks.groupBy(*clicks.columns).agg(F.count("*").alias("n")), SWITCH_US, 2, out_dir, batch_id)
+        found = _with_facts(new.groupBy("user_id", "ad_id", "us", "span").agg(F.count("*").alias("n")), SWITCH_US, 2, out_dir, batch_id)
         if found is None:
             return
         added, facts = found
@@ -93,7 +108,7 @@ def start_fast_switches(records: DataFrame, out_dir: str, checkpoint: str, trigg
         rows = fast_clicks(near).join(_changed(added, "user_id", range(-1, 2)), ["user_id", "span"], "left_semi")
         _put(rows, out_dir, batch_id)
 
-    return _started(records, each_record_once(update, checkpoint + "-offsets"), checkpoint, trigger, available_now)
+    return _started(records, each_record_once(update, checkpoint + "-offsets", clicks_of), checkpoint, trigger, available_now)
 
 
 def fast_switches(spark: SparkSession, out_dir: str) -> DataFrame:

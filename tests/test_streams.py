@@ -10,6 +10,7 @@ from clicktally.session import scratch_dir
 from clicktally.sources.lines import stream_line_log
 from clicktally.sources.topic import TOPIC_SCHEMA, stream_topic_log
 from clicktally.streaming import lines as LN
+from clicktally.streaming.offsets import RECORD, each_record_once
 
 START = datetime(2021, 6, 1, 12)
 
@@ -64,3 +65,16 @@ def test_records_land_once_from_a_lagging_partition(spark, replay):
         finish(LN.land_records_once(stream_topic_log(spark, log), out, checkpoint, available_now=True))
     landed = spark.read.parquet(out).select(TOPIC_SCHEMA.names).collect()
     assert len(landed) == 5 and set(map(tuple, landed)) == set(first + late)
+
+
+def test_records_of_a_micro_batch_are_reduced_before_they_are_shuffled_and_never_cached(spark):
+    record = lambda offset: ("clicks", 0, offset, START, None, "made up " * 9)
+    seen, taken = [], scratch_dir(spark, "taken")
+
+    def apply(new, batch_id):
+        seen.append((new.columns, sorted(r.record_offset for r in new.collect()), "InMemoryRelation" in new._jdf.queryExecution().toString()))
+
+    batch = each_record_once(apply, taken, lambda records: records.select(*RECORD))
+    for number, offsets in enumerate(([1, 1, 2], [2, 3, 3, 4])):
+        batch(spark.createDataFrame([record(o) for o in offsets], TOPIC_SCHEMA), number)
+    assert seen == [(RECORD, [1, 2], False), (RECORD, [3, 4], False)]

@@ -61,3 +61,13 @@ def test_a_micro_batch_works_only_on_the_spans_near_its_clicks(spark):
         rows = spark.createDataFrame([(1, span, 3)], "ad_id int, span long, clicks long")
         _, facts = TR._with_facts(rows, TR.MINUTE_US, 2, out, batch)
     assert sorted(r.span for r in facts.collect()) == [500, 502]
+
+
+def test_hours_follow_running_sums_and_only_near_added_minutes(spark):
+    minutes = {0: (2, 0), 1: (3, 1), 59: (4, 0), 60: (5, 0), 61: (6, 0), 119: (7, 0), 120: (8, 0), 121: (9, 0), 400: (1, 1)}
+    rows = [(1, span, clicks, added) for span, (clicks, added) in minutes.items()]
+    hours = TR._hours(spark.createDataFrame(rows, "ad_id int, span long, clicks long, added long"))
+    total = lambda first, last: sum(clicks for span, (clicks, _) in minutes.items() if first <= span <= last)
+    want = [(1, m, minutes[m][0], total(m - 59, m), total(m - 119, m - 60)) for m in minutes if any(added and s <= m < s + 120 for s, (_, added) in minutes.items())]
+    assert sorted(map(tuple, hours.collect())) == want and [m for _, m, *_ in want] == [1, 59, 60, 61, 119, 120, 400]
+    assert "Generate" not in hours._jdf.queryExecution().toString()
