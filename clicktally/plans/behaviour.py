@@ -61,7 +61,8 @@ def ad_daily_billable_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_ads(spark: SparkSession, folder: str) -> DataFrame:
     """For each ad the ten others whose users overlap most with its own, to recommend ads and plan campaigns."""
-    return audiences.related_ads(_clicks(spark, folder, "user_id", "ad_id"))
+    tasks = C.task_count(read_table(spark, folder, "ad_click_records"))
+    return audiences.related_ads(_clicks(spark, folder, "user_id", "ad_id"), tasks=tasks)
 
 
 def blacklist_by_area(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import random
 import statistics
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clicktally.operators import audiences, medians, visits
 from clicktally.plans import behaviour as B
@@ -91,3 +95,21 @@ def test_related_ads_ignore_repeats_and_rank_ties_by_ad(spark):
     clicks = spark.createDataFrame([(u, ad) for ad, users in reach.items() for u in users for _ in range(ad)], "user_id long, ad_id int")
     got = [tuple(r) for r in audiences.related_ads(clicks, 2).orderBy("ad_id", "rank").collect()]
     assert got == [(1, 1, 5, 4, 1.0), (1, 2, 2, 2, 0.5), (2, 1, 1, 2, 0.5), (2, 2, 5, 2, 0.5), (3, 1, 1, 2, 0.5), (3, 2, 5, 2, 0.5), (5, 1, 1, 4, 1.0), (5, 2, 2, 2, 0.5)]
+
+
+def test_users_of_two_ads_equal_a_count_of_all_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    ads = [-(2**31), -7, -1, 0, 2**31 - 1, *range(1, 60)]
+    reach = {user: rng.sample(ads, rng.randrange(1, len(ads))) for user in range(80)}
+    want = Counter(pair for some in reach.values() for pair in itertools.combinations(sorted(some), 2))
+    reached = spark.createDataFrame([(user, ad) for user, some in reach.items() for ad in some], "user_id long, ad_id int")
+    assert {(r.ad_id, r.other): r.common_users for r in audiences.common_users(reached, 70).collect()} == want
+    # The same with room for only a few pairs at a time.
+    monkeypatch.setattr(audiences, "HELD_PAIRS", 40)
+    lists = [sorted(some) for some in reach.values()]
+    batch = pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.int32())) for x in (lists, lists)], ["own", "ads"])
+    got = Counter()
+    for rows in audiences._counted(iter([batch.slice(0, 30), batch.slice(30)])):
+        for ad, other, users in zip(*(c.to_pylist() for c in rows.columns)):
+            got[ad, other] += users
+    assert got == want
