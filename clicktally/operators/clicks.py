@@ -69,15 +69,15 @@ def window_counts(clicks: DataFrame, length: str = "10 seconds", slide: str | No
     )
 
 
-def slot_counts(clicks: DataFrame, slot: str = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:
-    """Clicks per (user, ad, slot start) in tumbling slots, partially aggregated."""
-    w = F.window(time_col, slot)
-    return clicks.groupBy(*KEYS, w.start.alias("slot_start")).agg(F.count(F.lit(1)).alias("cnt"))
+def slot_counts(clicks: DataFrame, tasks: int, slot: str = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:
+    """Clicks per (user, ad, slot start) in tumbling slots, which are dealt out to ``tasks`` tasks. A hot pair spreads over them by its slots."""
+    slots = clicks.select(*KEYS, F.window(time_col, slot).start.alias("slot_start")).repartition(tasks, *KEYS, "slot_start")
+    return slots.groupBy(*KEYS, "slot_start").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def pair_slots(clicks: DataFrame, tasks: int, slot: str = "5 seconds", time_col: str = "arrival_ts") -> DataFrame:
     """``slot_counts`` with all slots of a (user, ad) in the same one of ``tasks`` tasks."""
-    return slot_counts(clicks, slot, time_col).repartition(tasks, *KEYS)
+    return slot_counts(clicks, tasks, slot, time_col).repartition(tasks, *KEYS)
 
 
 def slot_window_counts(slots: DataFrame, slot_seconds: int = 5, slots_per_window: int = 2) -> DataFrame:

@@ -32,8 +32,8 @@ def _priors(spark: SparkSession, folder: str) -> DataFrame:
     return C.prior_totals(read_table(spark, folder, "ad_click_totals"))
 
 
-def _sliding(spark: SparkSession, folder: str) -> DataFrame:
-    return C.window_counts(C.distinct_valid_clicks(_records(spark, folder)), "10 seconds", "5 seconds")
+def _windows(counts: DataFrame, start: str, end: str) -> DataFrame:
+    return counts.select(F.expr(start).alias("window_start"), F.expr(end).alias("window_end"), *C.KEYS, "cnt")
 
 
 def _pair_slots(spark: SparkSession, folder: str, slot: str = "5 seconds") -> DataFrame:
@@ -80,12 +80,14 @@ def topic_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per (user, ad) in 10 s windows sliding every 5 s of arrival time."""
-    return _sliding(spark, folder)
+    return _windows(C.slot_window_counts(_pair_slots(spark, folder)), "window_end - INTERVAL 10 SECONDS", "window_end")
 
 
 def tumbling_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per (user, ad) in 5 s tumbling windows of arrival time."""
-    return C.window_counts(C.distinct_valid_clicks(_records(spark, folder)), "5 seconds", None)
+    records = _records(spark, folder)
+    slots = C.slot_counts(C.distinct_valid_clicks(records), C.task_count(records))
+    return _windows(slots, "slot_start", "slot_start + INTERVAL 5 SECONDS")
 
 
 def pair_click_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,3 +74,10 @@ def test_no_task_folds_many_more_pairs_than_its_share(spark, medium, monkeypatch
     steps = P.C.fold_steps(windows, P._priors(spark, medium))
     tasks = steps.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     assert tasks[0] < 2500 < tasks[1] / 10
+
+
+@pytest.mark.parametrize("job", [P.tumbling_pair_counts, P.sliding_pair_counts])
+def test_no_task_counts_many_more_windows_than_its_share(spark, medium, monkeypatch, job):
+    monkeypatch.setattr(P.C, "TASK_RECORDS", 500)
+    tasks = job(spark, medium).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert tasks[0] < 2500 < tasks[1] / 10
