@@ -43,18 +43,21 @@ def _turns(rows: DataFrame, order: Window, point: Column, same: Column, name: st
     return rows.withColumn(name, F.last(starts, ignorenulls=True).over(order).getField("row"))
 
 
-def previous_on_other_ad(clicks: DataFrame, span_ms: int = HOUR_MS) -> DataFrame:
+def previous_on_other_ad(clicks: DataFrame, span_ms: int = HOUR_MS, tasks: int | None = None) -> DataFrame:
     """Adds to each click the same user's latest earlier click on another ad: ``prev_ad_id`` and ``prev_event_ms``, null if there is none.
 
     Needs ``user_id``, ``ad_id`` and ``event_ms``. Of several ads at that time, the smallest counts; clicks at the same time are not earlier.
 
     A moment needs no more than its two smallest ads. The moment before a click answers it, unless it only has the click's own ad; then the one before that
     ad's run does. Each span of time is looked through on its own, and what a span leaves behind is passed on to the later ones in the same way.
+
+    Clicks are dealt out to ``tasks`` tasks by user and span, and every step up to the end of a span finds its rows there.
     """
-    ads = clicks.select("user_id", "event_ms", "ad_id").distinct()
-    place = F.row_number().over(Window.partitionBy("user_id", "event_ms").orderBy("ad_id"))
-    moments = ads.withColumn("place", place).where("place <= 2").groupBy("user_id", "event_ms")
-    moments = moments.agg(F.min("ad_id").alias("ad"), F.max(F.when(F.col("place") == 2, F.col("ad_id"))).alias("other")).withColumn("span", span_of("event_ms", span_ms))
+    tasks = tasks or clicks.sparkSession.sparkContext.defaultParallelism
+    ads = clicks.select("user_id", span_of("event_ms", span_ms).alias("span"), "event_ms", "ad_id").repartition(tasks, "user_id", "span").distinct()
+    place = F.row_number().over(Window.partitionBy("user_id", "span", "event_ms").orderBy("ad_id"))
+    moments = ads.withColumn("place", place).where("place <= 2").groupBy("user_id", "span", "event_ms")
+    moments = moments.agg(F.min("ad_id").alias("ad"), F.max(F.when(F.col("place") == 2, F.col("ad_id"))).alias("other"))
 
     inside = Window.partitionBy("user_id", "span").orderBy("event_ms")
     same = F.expr("other IS NULL AND before.other IS NULL AND ad = before.ad")
@@ -62,16 +65,18 @@ def previous_on_other_ad(clicks: DataFrame, span_ms: int = HOUR_MS) -> DataFrame
     moments = moments.withColumn("further", F.lag("turn").over(inside))
 
     last = F.max_by(F.struct(F.struct("event_ms", "ad", "other").alias("end"), "turn"), "event_ms")
-    spans = moments.groupBy("user_id", "span").agg(last.alias("left")).select("user_id", "span", "left.*")
+    spans = moments.groupBy("user_id", "span").agg(last.alias("left")).select("user_id", "span", "left.*").repartition(tasks, "user_id")
     by_user = Window.partitionBy("user_id").orderBy("span")
     one_ad = "{0}turn IS NULL AND {0}end.other IS NULL"
     same = F.expr(f"{one_ad.format('')} AND {one_ad.format('before.')} AND end.ad = before.end.ad")
     spans = _turns(spans, by_user, F.struct("end", "turn"), same, "far")
     far = F.lag("far").over(by_user)
     spans = spans.select("user_id", "span", F.array("before.end", "before.turn", far.getField("end"), far.getField("turn")).alias("carried"))
+    spans = spans.repartition(tasks, "user_id", "span")
 
     seen = moments.join(spans, ["user_id", "span"]).select("user_id", "event_ms", F.concat(F.array("before", "further"), "carried").alias("seen"))
     found = F.get(F.filter("seen", lambda m: m.isNotNull() & ((m.ad != F.col("ad_id")) | m.other.isNotNull())), F.lit(0))
-    joined = clicks.join(seen, ["user_id", "event_ms"]).withColumn("found", found)
+    at = tasks, "user_id", "event_ms"
+    joined = clicks.repartition(*at).join(seen.repartition(*at), ["user_id", "event_ms"]).withColumn("found", found)
     prev = F.when(F.col("found.ad") != F.col("ad_id"), F.col("found.ad")).otherwise(F.col("found.other"))
     return joined.select(*(clicks[c] for c in clicks.columns), prev.alias("prev_ad_id"), F.col("found.event_ms").alias("prev_event_ms"))

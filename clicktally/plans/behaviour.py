@@ -27,7 +27,8 @@ def user_click_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def previous_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct valid click with the same user's latest earlier click on another ad."""
-    return visits.previous_on_other_ad(_clicks(spark, folder, "user_id", "ad_id", "event_ms"))
+    tasks = C.task_count(read_table(spark, folder, "ad_click_records"))
+    return visits.previous_on_other_ad(_clicks(spark, folder, "user_id", "ad_id", "event_ms"), tasks=tasks)
 
 
 def ad_audience_reach(spark: SparkSession, folder: str) -> DataFrame:

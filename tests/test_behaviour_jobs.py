@@ -113,3 +113,10 @@ def test_users_of_two_ads_equal_a_count_of_all_pairs(spark, monkeypatch):
         for ad, other, users in zip(*(c.to_pylist() for c in rows.columns)):
             got[ad, other] += users
     assert got == want
+
+
+def test_no_task_looks_for_earlier_ads_among_many_more_clicks_than_its_share(spark):
+    clicks = spark.range(100_000).select((F.col("id") % 50).alias("user_id"), (F.col("id") % 7).cast("int").alias("ad_id"), (F.col("id") * 60_000).alias("event_ms"))
+    found = visits.previous_on_other_ad(clicks, tasks=40)
+    tasks = found.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert tasks[0] < 5000 and tasks[1] == 100_000
