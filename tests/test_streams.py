@@ -9,6 +9,7 @@ import pytest
 from clicktally.session import scratch_dir
 from clicktally.sources.lines import stream_line_log
 from clicktally.sources.topic import TOPIC_SCHEMA, stream_topic_log
+from clicktally.streaming import blacklist as BL
 from clicktally.streaming import lines as LN
 from clicktally.streaming.offsets import RECORD, each_record_once
 
@@ -78,3 +79,15 @@ def test_records_of_a_micro_batch_are_reduced_before_they_are_shuffled_and_never
     for number, offsets in enumerate(([1, 1, 2], [2, 3, 3, 4])):
         batch(spark.createDataFrame([record(o) for o in offsets], TOPIC_SCHEMA), number)
     assert seen == [(RECORD, [1, 2], False), (RECORD, [3, 4], False)]
+
+
+def test_totals_in_a_folder_change_once_however_often_windows_are_applied(spark):
+    store = BL.TotalsLog(scratch_dir(spark, "totals"))
+    store.create(spark)
+    store.load(spark.createDataFrame([(1, 1, 15), (2, 1, None), (3, 1, 4)], "user_id bigint, ad_id int, click_count bigint"))
+    ends = [START + timedelta(seconds=5 * i) for i in range(4)]
+    windows = lambda *rows: spark.createDataFrame(rows, "user_id bigint, ad_id int, window_end timestamp, cnt bigint")
+    first = windows((1, 1, ends[0], 4), (1, 1, ends[1], 3), (1, 1, ends[2], 9), (2, 1, ends[0], 2), (4, 1, ends[0], 1))
+    assert [BL.apply_windows(first, store) for _ in range(2)] == [3, 0]
+    assert BL.apply_windows(windows((1, 1, ends[3], 5), (2, 1, ends[3], 6)), store) == 1
+    assert sorted(map(tuple, store.read(spark).collect())) == [(1, 1, 22, ends[1]), (2, 1, 8, ends[3]), (3, 1, 4, None), (4, 1, 1, ends[0])]
