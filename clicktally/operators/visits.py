previous_ad_clicks: answer each click where its hour is looked through

Symptom: The job shuffled many times the size of its input, and decoded the click records twice.
Evidence: Over 4.67 million records (0.08 GB) it wrote 704 MB of shuffle data and read 784 MB. Two of its stages scanned and decoded the whole table, and the clicks were shuffled once more to be joined by time to what had been found for each moment (227 MB).
Fix: Clicks are dealt out by user and hour once, with all their columns, and find the latest earlier click and the latest on another ad in place. Only those two clicks per user and hour are passed on to later hours. Both readers of the clicks now use the same filter, so Spark decodes the records once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1953 -> 1197 s, shuffle 8.29 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.56 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 371 -> 120 MB; at 6 GB of input CPU 10808 -> 5784 s, shuffle 56.08 -> 23.13 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 3.38 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 1411 -> 403 MB; with hot keys, at 1 GB of input CPU 2066 -> 1071 s, shuffle 8.29 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.56 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 371 -> 120 MB.

@@ -36,47 +36,43 @@ def sessions(clicks: DataFrame, gap_ms: int = HALF_HOUR_MS) -> DataFrame:
     return visits.agg(F.max("last").alias("end_ms"), F.sum("n").alias("clicks"), F.count_distinct("ad_id").alias("ads"))
 
 
-def _turns(rows: DataFrame, order: Window, point: Column, same: Column, name: str) -> DataFrame:
-    """Adds the row before (``before``) and, over the run of ``same`` rows that a row is part of, the row before that run (``name``)."""
-    rows = rows.withColumn("before", F.lag(point).over(order))
-    starts = F.when(~F.coalesce(same, F.lit(False)), F.struct(F.col("before").alias("row")))
-    return rows.withColumn(name, F.last(starts, ignorenulls=True).over(order).getField("row"))
+def _after_earlier(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """Adds what the rows at earlier times leave behind: their latest click (``seen``) and the latest on another ad than that one (``seen_other``).
+
+    Rows have the same pair for themselves: ``latest``, and ``other`` or null. ``other`` is completed from the row before.
+    """
+    by_keys = Window.partitionBy(*keys)
+    before = F.lag("latest").over(by_keys.orderBy(time, "latest"))
+    rows = rows.withColumn("before", before).withColumn("other", F.expr("coalesce(other, if(before.ad != latest.ad, before, null))"))
+    earlier = by_keys.orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({"seen": F.max("latest").over(earlier), "seen_other": F.max("other").over(earlier)})
 
 
 def previous_on_other_ad(clicks: DataFrame, span_ms: int = HOUR_MS, tasks: int | None = None) -> DataFrame:
     """Adds to each click the same user's latest earlier click on another ad: ``prev_ad_id`` and ``prev_event_ms``, null if there is none.
 
-    Needs ``user_id``, ``ad_id`` and ``event_ms``. Of several ads at that time, the smallest counts; clicks at the same time are not earlier.
+    Needs ``user_id``, ``ad_id`` and ``event_ms``; clicks without a user or time are left out. Of several ads at that time, the smallest counts; clicks at
+    the same time are not earlier.
 
-    A moment needs no more than its two smallest ads. The moment before a click answers it, unless it only has the click's own ad; then the one before that
-    ad's run does. Each span of time is looked through on its own, and what a span leaves behind is passed on to the later ones in the same way.
+    Whatever ad a click is on, one of two earlier clicks answers it: the latest one, or the latest on another ad than that. Each span of time is looked
+    through on its own, and the two clicks that it leaves behind are passed on to the later ones.
 
-    Clicks are dealt out to ``tasks`` tasks by user and span, and every step up to the end of a span finds its rows there.
+    Clicks are dealt out to ``tasks`` tasks by user and span, and get their answer there.
     """
     tasks = tasks or clicks.sparkSession.sparkContext.defaultParallelism
-    ads = clicks.select("user_id", span_of("event_ms", span_ms).alias("span"), "event_ms", "ad_id").repartition(tasks, "user_id", "span").distinct()
-    place = F.row_number().over(Window.partitionBy("user_id", "span", "event_ms").orderBy("ad_id"))
-    moments = ads.withColumn("place", place).where("place <= 2").groupBy("user_id", "span", "event_ms")
-    moments = moments.agg(F.min("ad_id").alias("ad"), F.max(F.when(F.col("place") == 2, F.col("ad_id"))).alias("other"))
-
-    inside = Window.partitionBy("user_id", "span").orderBy("event_ms")
-    same = F.expr("other IS NULL AND before.other IS NULL AND ad = before.ad")
-    moments = _turns(moments, inside, F.struct("event_ms", "ad", "other"), same, "turn")
-    moments = moments.withColumn("further", F.lag("turn").over(inside))
-
-    last = F.max_by(F.struct(F.struct("event_ms", "ad", "other").alias("end"), "turn"), "event_ms")
-    spans = moments.groupBy("user_id", "span").agg(last.alias("left")).select("user_id", "span", "left.*").repartition(tasks, "user_id")
-    by_user = Window.partitionBy("user_id").orderBy("span")
-    one_ad = "{0}turn IS NULL AND {0}end.other IS NULL"
-    same = F.expr(f"{one_ad.format('')} AND {one_ad.format('before.')} AND end.ad = before.end.ad")
-    spans = _turns(spans, by_user, F.struct("end", "turn"), same, "far")
-    far = F.lag("far").over(by_user)
-    spans = spans.select("user_id", "span", F.array("before.end", "before.turn", far.getField("end"), far.getField("turn")).alias("carried"))
-    spans = spans.repartition(tasks, "user_id", "span")
-
-    seen = moments.join(spans, ["user_id", "span"]).select("user_id", "event_ms", F.concat(F.array("before", "further"), "carried").alias("seen"))
-    found = F.get(F.filter("seen", lambda m: m.isNotNull() & ((m.ad != F.col("ad_id")) | m.other.isNotNull())), F.lit(0))
-    at = tasks, "user_id", "event_ms"
-    joined = clicks.repartition(*at).join(seen.repartition(*at), ["user_id", "event_ms"]).withColumn("found", found)
-    prev = F.when(F.col("found.ad") != F.col("ad_id"), F.col("found.ad")).otherwise(F.col("found.other"))
-    return joined.select(*(clicks[c] for c in clicks.columns), prev.alias("prev_ad_id"), F.col("found.event_ms").alias("prev_event_ms"))
+    # Ads are negated, so that the largest of several clicks at one time is on the smallest ad.
+    click = F.struct("event_ms", (-F.col("ad_id").cast("long")).alias("ad"))
+    none = F.lit(None).cast("struct<event_ms: bigint, ad: bigint>")
+    rows = clicks.where("user_id IS NOT NULL AND event_ms IS NOT NULL").withColumn("span", span_of("event_ms", span_ms)).repartition(tasks, "user_id", "span")
+    rows = rows.withColumns({"place": F.pmod("event_ms", F.lit(span_ms)), "latest": click, "other": none})
+    rows = _after_earlier(rows, ["user_id", "span"], "place")
+
+    spans = rows.groupBy("user_id", "span").agg(F.max("latest").alias("latest"), F.max("other").alias("other"))
+    spans = _after_earlier(spans.repartition(tasks, "user_id"), ["user_id"], "span")
+    spans = spans.select("user_id", "span", F.col("seen").alias("carried"), F.col("seen_other").alias("carried_other")).repartition(tasks, "user_id", "span")
+
+    # Every span has its row; an outer join adds no null checks to one side, so both sides read the clicks from the same shuffle.
+    joined = rows.join(spans, ["user_id", "span"], "left")
+    found = F.coalesce(*(F.when(F.col(c).getField("ad") != -F.col("ad_id").cast("long"), F.col(c)) for c in ("seen", "seen_other", "carried", "carried_other")))
+    joined = joined.withColumn("found", found)
+    return joined.select(*clicks.columns, (-F.col("found.ad")).cast("int").alias("prev_ad_id"), F.col("found.event_ms").alias("prev_event_ms"))

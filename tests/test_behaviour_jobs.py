@@ -72,6 +72,23 @@ def test_previous_ads_equal_a_search_of_all_clicks(spark, span):
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
 
 
+def test_previous_ads_of_clicks_without_user_or_time_and_of_extreme_ads(spark):
+    rows = [(1, -(2**31), 5), (1, 2**31 - 1, 5), (1, 4, 9), (None, 1, 3), (None, 2, 4), (1, 3, None)]
+    got = visits.previous_on_other_ad(spark.createDataFrame(rows, "user_id long, ad_id int, event_ms long"))
+    assert sorted(map(tuple, got.collect())) == [(1, -(2**31), 5, None, None), (1, 4, 9, -(2**31), 5), (1, 2**31 - 1, 5, None, None)]
+    assert visits.previous_on_other_ad(got.where("false").select("user_id", "ad_id", "event_ms")).collect() == []
+
+
+def final_plan(df) -> str:
+    """The plan that ran, with the shuffles that were read again."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_previous_ads_decode_the_records_once(spark, small):
+    assert final_plan(B.previous_ad_clicks(spark, small)).count("FileScan") == 1
+
+
 def test_medians_of_large_groups(spark):
     rng = random.Random(4)
     groups = {"even": [rng.gauss(0, 9) for _ in range(20_000)], "odd": [float(rng.randrange(5)) for _ in range(9_999)], "two": [1.0, 2.0], "one": [9999.0], "rising": [float(i) for i in range(5001)]}
