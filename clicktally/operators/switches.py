fast_ad_switches_stream: work out fast clicks in one pass over the stored counts

Symptom: Each micro-batch read the counts it had just stored six times and shuffled them again and again.
Evidence: Over 4.67 million records (0.08 GB) the job read 65.1 million rows and wrote 1,025 MB of shuffle data. For each of six micro-batches, five stages scanned the same stored counts, each for another side of the joins between ten-second spans, and the largest task held 525 MB.
Fix: Clicks are dealt out by user and ten-minute block, with the few clicks near an edge in both blocks. One pass along each block finds the nearest click on another ad and which rows new clicks can have changed. Only the users and blocks of the new clicks are still looked up first, so a late click does not make whole days be worked out again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3264 -> 1723 s, shuffle 11.29 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 5.83 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1319 -> 470 MB; at 6 GB of input CPU 15812 -> 7039 s, shuffle 69.71 -> 39.15 GB, spill 5.94 -> 1.74 GB, read 49.94 -> 36.54 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 1227 -> 1074 MB; with hot keys, at 1 GB of input CPU 3127 -> 1801 s, shuffle 11.39 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 5.85 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1319 -> 470 MB.

@@ -1,34 +1,44 @@
 """Clicks made shortly before or after the same user's click on another ad.
 
-Time is cut into spans as long as the limit. Clicks in one span are always near one another, so where a span has clicks on two ads, all of
-them are fast. Only in spans with a single ad do times matter, and there only the nearest click on another ad in the span before and after.
-No user's clicks are sorted, and no clicks are paired with one another.
+Time is cut into spans as long as the limit, and these into blocks of ten minutes. A block also gets the clicks of the span before and after it, so each
+block is worked out on its own, in one pass along its clicks. No user's clicks are sorted in one task, and no clicks are paired with one another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktally.operators.visits import with_latest_clicks
+
 SWITCH_US = 10_000_000
+#: Spans in a block: one click in thirty is near its edge and lies in two blocks.
+BLOCK_SPANS = 60
+
+
+def in_blocks(clicks: DataFrame) -> DataFrame:
+    """The clicks with each ``block`` that has a span no more than one away from their own ``span``."""
+    blocks = F.array(*(F.expr(f"(span {side} 1) div {BLOCK_SPANS}") for side in "-+"))
+    return clicks.withColumn("block", F.explode(F.array_distinct(blocks)))
 
 
-def fast_clicks(clicks: DataFrame) -> DataFrame:
+def fast_clicks(clicks: DataFrame, new: Column | None = None) -> DataFrame:
     """Per user, ad and span: ``clicks`` and ``fast_clicks``, those within ten seconds of one on another ad.
 
-    Needs ``user_id``, ``ad_id``, the time ``us`` in microseconds, its ``span`` (``us div SWITCH_US``) and ``n``, the number of clicks a row stands for.
+    Needs ``user_id``, ``ad_id``, the time ``us`` in microseconds, its ``span`` (``us div SWITCH_US``), ``n``, the number of clicks a row stands for, and the
+    ``block`` from ``in_blocks``. Where ``new`` marks some clicks, only rows that have a click within ten seconds of a marked one are returned.
+
+    Up to ten seconds after a click, either the latest click is on another ad, or the latest on another ad than that one is the nearest that counts.
     """
-    ads = clicks.groupBy("user_id", "span", "ad_id").agg(F.min("us").alias("first"), F.max("us").alias("last"))
-    spans = ads.groupBy("user_id", "span").agg((F.count("*") > 1).alias("several"), F.min("ad_id").alias("only"))
-    none = F.lit(None).cast("long")
-    sides = F.array(
-        F.struct((F.col("span") + 1).alias("span"), F.col("last").alias("before"), none.alias("after")),
-        F.struct((F.col("span") - 1).alias("span"), none.alias("before"), F.col("first").alias("after")),
+    keys = ["user_id", "block"]
+    rows = clicks.withColumns({"new_us": F.when(F.lit(True) if new is None else new, F.col("us")), "latest": F.struct("us", F.col("ad_id").alias("ad"))})
+    rows = with_latest_clicks(rows.withColumn("other", F.lit(None).cast(rows.schema["latest"].dataType)), keys, "us", SWITCH_US)
+    upto = Window.partitionBy(*keys).orderBy("us").rangeBetween(Window.unboundedPreceding, SWITCH_US)
+    rows = rows.withColumn("new_us", F.max("new_us").over(upto)).where(F.expr(f"block = span div {BLOCK_SPANS}"))
+
+    since = F.col("us") - SWITCH_US
+    fast = (F.col("seen.ad") != F.col("ad_id")) | F.coalesce(F.col("seen_other.us") >= since, F.lit(False))
+    found = rows.groupBy(*keys, "ad_id", "span").agg(
+        F.sum(F.when(fast, F.col("n")).otherwise(0)).alias("fast_clicks"), F.sum("n").alias("clicks"), F.bool_or(F.col("new_us") >= since).alias("changed")
     )
-    beside = ads.select("user_id", F.col("ad_id").alias("other"), F.inline(sides))
-    beside = beside.join(spans.where("NOT several"), ["user_id", "span"]).where("other != only")
-    beside = beside.groupBy("user_id", "span").agg(F.max("before").alias("before"), F.min("after").alias("after"))
-    near = F.coalesce(F.col("us") - F.col("before") <= SWITCH_US, F.lit(False)) | F.coalesce(F.col("after") - F.col("us") <= SWITCH_US, F.lit(False))
-    marked = clicks.join(spans, ["user_id", "span"]).join(beside, ["user_id", "span"], "left")
-    fast = F.sum(F.when(F.col("several") | near, F.col("n")).otherwise(0))
-    return marked.groupBy("user_id", "ad_id", "span").agg(fast.alias("fast_clicks"), F.sum("n").alias("clicks"))
+    return found.where("changed").select("user_id", "ad_id", "span", "fast_clicks", "clicks")

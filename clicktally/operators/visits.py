@@ -36,16 +36,17 @@ def sessions(clicks: DataFrame, gap_ms: int = HALF_HOUR_MS) -> DataFrame:
     return visits.agg(F.max("last").alias("end_ms"), F.sum("n").alias("clicks"), F.count_distinct("ad_id").alias("ads"))
 
 
-def _after_earlier(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
-    """Adds what the rows at earlier times leave behind: their latest click (``seen``) and the latest on another ad than that one (``seen_other``).
+def with_latest_clicks(rows: DataFrame, keys: list[str], time: str, until: int = -1) -> DataFrame:
+    """Adds the latest click (``seen``) of the rows with the same ``keys`` up to ``until`` after a row's own time, and the latest on another ad than that
+    one (``seen_other``).
 
-    Rows have the same pair for themselves: ``latest``, and ``other`` or null. ``other`` is completed from the row before.
+    Rows have the same pair for themselves: ``latest``, a time and an ``ad``, and ``other`` or null. ``other`` is completed from the row before.
     """
     by_keys = Window.partitionBy(*keys)
     before = F.lag("latest").over(by_keys.orderBy(time, "latest"))
     rows = rows.withColumn("before", before).withColumn("other", F.expr("coalesce(other, if(before.ad != latest.ad, before, null))"))
-    earlier = by_keys.orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({"seen": F.max("latest").over(earlier), "seen_other": F.max("other").over(earlier)})
+    upto = by_keys.orderBy(time).rangeBetween(Window.unboundedPreceding, until)
+    return rows.withColumns({"seen": F.max("latest").over(upto), "seen_other": F.max("other").over(upto)})
 
 
 def previous_on_other_ad(clicks: DataFrame, span_ms: int = HOUR_MS, tasks: int | None = None) -> DataFrame:
@@ -65,10 +66,10 @@ def previous_on_other_ad(clicks: DataFrame, span_ms: int = HOUR_MS, tasks: int |
     none = F.lit(None).cast("struct<event_ms: bigint, ad: bigint>")
     rows = clicks.where("user_id IS NOT NULL AND event_ms IS NOT NULL").withColumn("span", span_of("event_ms", span_ms)).repartition(tasks, "user_id", "span")
     rows = rows.withColumns({"place": F.pmod("event_ms", F.lit(span_ms)), "latest": click, "other": none})
-    rows = _after_earlier(rows, ["user_id", "span"], "place")
+    rows = with_latest_clicks(rows, ["user_id", "span"], "place")
 
     spans = rows.groupBy("user_id", "span").agg(F.max("latest").alias("latest"), F.max("other").alias("other"))
-    spans = _after_earlier(spans.repartition(tasks, "user_id"), ["user_id"], "span")
+    spans = with_latest_clicks(spans.repartition(tasks, "user_id"), ["user_id"], "span")
     spans = spans.select("user_id", "span", F.col("seen").alias("carried"), F.col("seen_other").alias("carried_other")).repartition(tasks, "user_id", "span")
 
     # Every span has its row; an outer join adds no null checks to one side, so both sides read the clicks from the same shuffle.

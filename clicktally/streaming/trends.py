@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.operators.records import decode_clicks
-from clicktally.operators.switches import SWITCH_US, fast_clicks
+from clicktally.operators.switches import SWITCH_US, fast_clicks, in_blocks
 from clicktally.streaming.offsets import RECORD, each_record_once
 
 MINUTE_US, DAY_US = 60_000_000, 86_400_000_000
@@ -42,9 +42,9 @@ def _with_facts(rows: DataFrame, length_us: int, reach: int, out_dir: str, batch
     return added, facts.where(F.col("day").between(first - 1, last + 1) & F.col("span").between(start - reach, end + reach))
 
 
-def _changed(added: DataFrame, key: str, spans: range) -> DataFrame:
-    """The keys of the added rows with the spans at these distances."""
-    return added.select(key, F.explode(F.array(*(F.col("span") + i for i in spans))).alias("span")).distinct()
+def _changed(added: DataFrame) -> DataFrame:
+    """The users of the added rows with the blocks of time in which these can change something."""
+    return in_blocks(added).select("user_id", "block").distinct()
 
 
 def _put(rows: DataFrame, out_dir: str, batch_id: int) -> None:
@@ -104,9 +104,8 @@ def start_fast_switches(records: DataFrame, out_dir: str, checkpoint: str, trigg
         if found is None:
             return
         added, facts = found
-        near = facts.join(_changed(added, "user_id", range(-2, 3)), ["user_id", "span"], "left_semi")
-        rows = fast_clicks(near).join(_changed(added, "user_id", range(-1, 2)), ["user_id", "span"], "left_semi")
-        _put(rows, out_dir, batch_id)
+        near = in_blocks(facts).join(_changed(added), ["user_id", "block"], "left_semi")
+        _put(fast_clicks(near, new=F.col("batch") == batch_id), out_dir, batch_id)
 
     return _started(records, each_record_once(update, checkpoint + "-offsets", clicks_of), checkpoint, trigger, available_now)
 

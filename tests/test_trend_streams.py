@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from clicktally.operators import switches
 from clicktally.plans import behaviour as B
 from clicktally.session import scratch_dir
 from clicktally.sources.topic import TOPIC_SCHEMA, stream_topic_log
@@ -38,6 +40,39 @@ def test_fast_switches(spark, small, cuts, slow):
     assert assert_same(TR.fast_switches(spark, replay(spark, small, TR.start_fast_switches, "fast", cuts, slow)), small, B.FAST_AD_SWITCHES_SQL) > 0
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_fast_clicks_equal_a_comparison_of_all_pairs(spark, seed):
+    """Times close to one another, exactly the limit apart and on both sides of an edge between blocks; some clicks are new."""
+    rng, edge, limit = random.Random(seed), switches.SWITCH_US * switches.BLOCK_SPANS, switches.SWITCH_US
+    times = [at + i * limit // 2 + rng.choice([-1, 0, 0, 1]) for at in (edge, 3 * edge, 5 * edge + edge // 2) for i in range(-6, 7)]
+    rows = [(rng.randrange(4), rng.choice([1, 1, 1, 2, 3]), us, us // limit, rng.randrange(1, 4), rng.random() < 0.1) for us in rng.sample(times, 30) * 2]
+    near = lambda a, b: a[0] == b[0] and abs(a[2] - b[2]) <= limit
+    want, changed = {}, set()
+    for row in rows:
+        user, ad, _, span, n, _ = row
+        fast, clicks = want.get((user, ad, span), (0, 0))
+        want[user, ad, span] = fast + n * any(near(row, o) and o[1] != ad for o in rows), clicks + n
+        if any(near(row, o) and o[5] for o in rows):
+            changed.add((user, ad, span))
+    clicks = switches.in_blocks(spark.createDataFrame(rows, "user_id long, ad_id int, us long, span long, n long, new boolean"))
+    of = lambda found: {tuple(r)[:3]: (r.fast_clicks, r.clicks) for r in found.collect()}
+    assert of(switches.fast_clicks(clicks)) == want
+    assert of(switches.fast_clicks(clicks, F.col("new"))) == {k: want[k] for k in changed} and 0 < len(changed) < len(want)
+
+
+def test_a_micro_batch_reads_its_facts_no_more_than_three_times(spark, monkeypatch):
+    """Once for the days to look at, once for the users to look at, and once with all columns; clicks are dealt out once."""
+    plans, put = [], TR._put
+    monkeypatch.setattr(TR, "_put", lambda rows, *at: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), put(rows, *at)))
+    log, out = scratch_dir(spark, "one-click-log"), scratch_dir(spark, "one-click")
+    records = spark.range(40).selectExpr("'t' AS topic", "0 AS topic_partition", "id AS record_offset", "timestamp_seconds(id * 7) AS arrival_ts", "'' AS record_key", "concat('1,a,b,1,', id % 3) AS record_value")
+    records.select([F.col(f.name).cast(f.dataType) for f in TOPIC_SCHEMA]).coalesce(1).write.parquet(log)
+    query = TR.start_fast_switches(stream_topic_log(spark, log), out, scratch_dir(spark, "one-click-ck"), available_now=True)
+    query.awaitTermination()
+    assert query.exception() is None and len(plans) == 1 and plans[0].count("FileScan") == 2 and plans[0].count("Exchange") <= 4
+    assert {(r.ad_id, r.fast_clicks, r.clicks) for r in TR.fast_switches(spark, out).collect()} == {(0, 14, 14), (1, 13, 13), (2, 13, 13)}
+
+
 @pytest.mark.parametrize("counters,share", [(20_000, 0.001), (150, 0.02)])
 def test_heaviest_pairs_stay_within_their_error(spark, small, counters, share):
     start = lambda records, out, checkpoint, available_now: TR.start_heaviest_pairs(records, out, checkpoint, counters, available_now=available_now)
