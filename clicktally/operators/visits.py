user_click_sessions: shuffle the clicks by user and half hour once

Symptom: The job shuffled seven times the size of its input and decoded the click records twice.
Evidence: Over 4.67 million records (0.08 GB) it wrote and read 549 MB of shuffle data. Two stages scanned and decoded the whole table (85 MB of shuffle data each), and the counts per half hour were shuffled again to be joined to the start of their visit.
Fix: Clicks are dealt out by user and half hour once, in tasks of a fixed size. The first and last click of each half hour and the join to the start of its visit both read that one shuffle, and the records are decoded once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1215 -> 888 s, shuffle 5.98 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.56 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 6045 -> 4002 s, shuffle 38.38 -> 19.89 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 3.38 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 1130 -> 920 s, shuffle 5.98 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.56 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -18,22 +18,30 @@ def span_of(time_col: str, length: int) -> Column:
     return F.expr(f"{time_col} div {length} - if({time_col} % {length} < 0, 1, 0)")
 
 
-def sessions(clicks: DataFrame, gap_ms: int = HALF_HOUR_MS) -> DataFrame:
+def sessions(clicks: DataFrame, gap_ms: int = HALF_HOUR_MS, tasks: int | None = None) -> DataFrame:
     """Each user's visits: clicks no more than ``gap_ms`` apart.
 
-    Needs ``user_id``, ``ad_id`` and ``event_ms``, one row per click. Clicks in the same span of ``gap_ms`` always share a visit, so they count as
-    one row with the first and last of them; visits are put together from these.
+    Needs ``user_id``, ``ad_id`` and ``event_ms``, one row per click; clicks without a user or time are left out. Clicks in the same span of ``gap_ms`` always
+    share a visit, so visits are put together from the first and last click of each span.
+
+    Clicks are dealt out once to ``tasks`` tasks by user and span, where they also get the start of their visit.
     """
-    spans = clicks.withColumn("span", span_of("event_ms", gap_ms)).groupBy("user_id", "span", "ad_id")
-    spans = spans.agg(F.min("event_ms").alias("first"), F.max("event_ms").alias("last"), F.count("*").alias("n"))
-    merged = spans.groupBy("user_id", "span").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    tasks = tasks or clicks.sparkSession.sparkContext.defaultParallelism
+    clicks = clicks.where("user_id IS NOT NULL AND event_ms IS NOT NULL").select("user_id", span_of("event_ms", gap_ms).alias("span"), "ad_id", "event_ms")
+    clicks = clicks.repartition(tasks, "user_id", "span")
+    # The first click of each span, with the time of the last. The order by ad makes it one row, and needs the columns that the join below needs: Spark then
+    # shuffles the clicks once for both.
+    by_span = Window.partitionBy("user_id", "span")
+    spans = clicks.withColumns({"place": F.row_number().over(by_span.orderBy("event_ms", "ad_id")), "last": F.max("event_ms").over(by_span)})
+    spans = spans.where("place = 1").select("user_id", "span", F.col("event_ms").alias("first"), "last")
     by_user = Window.partitionBy("user_id").orderBy("span")
     # No earlier span, or one so far back that the difference leaves 64 bits: a new visit.
     starts = F.coalesce(F.try_subtract("first", F.lag("last").over(by_user)) > gap_ms, F.lit(True))
-    merged = merged.withColumn("starts", starts)
-    merged = merged.select("user_id", "span", F.max(F.when(F.col("starts"), F.col("first"))).over(by_user).alias("start_ms"))
-    visits = spans.join(merged, ["user_id", "span"]).groupBy("user_id", "start_ms")
-    return visits.agg(F.max("last").alias("end_ms"), F.sum("n").alias("clicks"), F.count_distinct("ad_id").alias("ads"))
+    spans = spans.withColumn("starts", starts)
+    spans = spans.select("user_id", "span", F.max(F.when(F.col("starts"), F.col("first"))).over(by_user).alias("start_ms")).repartition(tasks, "user_id", "span")
+    # Every span has its row; an outer join adds no null checks to one side, which would keep the sides from sharing that shuffle.
+    visits = clicks.join(spans, ["user_id", "span"], "left").groupBy("user_id", "start_ms")
+    return visits.agg(F.max("event_ms").alias("end_ms"), F.count("*").alias("clicks"), F.count_distinct("ad_id").alias("ads"))
 
 
 def with_latest_clicks(rows: DataFrame, keys: list[str], time: str, until: int = -1) -> DataFrame:

@@ -21,7 +21,8 @@ def _clicks(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 def user_click_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's visits, separated by more than half an hour without a click."""
-    found = visits.sessions(_clicks(spark, folder, "event_ms", "user_id", "ad_id"))
+    tasks = C.task_count(read_table(spark, folder, "ad_click_records"))
+    found = visits.sessions(_clicks(spark, folder, "event_ms", "user_id", "ad_id"), tasks=tasks)
     return found.select("user_id", "start_ms", "end_ms", "clicks", "ads")
 
 

@@ -89,6 +89,15 @@ def test_previous_ads_decode_the_records_once(spark, small):
     assert final_plan(B.previous_ad_clicks(spark, small)).count("FileScan") == 1
 
 
+def test_sessions_deal_out_the_clicks_once_and_skip_those_without_user_or_time(spark, small):
+    plan = final_plan(B.user_click_sessions(spark, small))
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    rows = [(1, 7, 5), (1, None, 6), (1, 8, 7), (None, 7, 5), (1, 7, None)]
+    clicks = spark.createDataFrame(rows, "user_id long, ad_id int, event_ms long")
+    assert [tuple(r) for r in visits.sessions(clicks).collect()] == [(1, 5, 7, 3, 2)]
+    assert visits.sessions(clicks.where("false")).collect() == []
+
+
 def test_medians_of_large_groups(spark):
     rng = random.Random(4)
     groups = {"even": [rng.gauss(0, 9) for _ in range(20_000)], "odd": [float(rng.randrange(5)) for _ in range(9_999)], "two": [1.0, 2.0], "one": [9999.0], "rising": [float(i) for i in range(5001)]}
